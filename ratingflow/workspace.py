@@ -11,6 +11,7 @@ first job that needs the split of a given input writes it, later jobs read it.
 
 from __future__ import annotations
 
+import tempfile
 import threading
 import uuid
 
@@ -21,15 +22,21 @@ _MEMO: dict[tuple, object] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, from the session.
+
+    On a cluster the folder must be set (``spark.checkpoint.dir``). A local-mode
+    session without one (a single machine, e.g. a notebook or a test) gets a fresh
+    folder of its own.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: ratingflow jobs write their tables under "
+                "the cluster's shared checkpoint folder"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ratingflow-"))
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: ratingflow jobs write their tables under "
-            "the cluster's shared checkpoint folder"
-        )
     return base.rstrip("/")
 
 
