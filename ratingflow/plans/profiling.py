@@ -270,3 +270,310 @@ def rating_density(spark: SparkSession, tables_dir: str) -> DataFrame:
         "centre", "n", "density",
         normal_density(F.col("centre"), moments["mean"], moments["sd"]).alias("normal"),
     )
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views by name, each stating
+# independently what the job above of the same name returns.
+
+# The star scale, white space as Unicode defines it, and the final year group.
+VALID_RATING_LIST = "(0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
+WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+YEAR_GROUP_PATTERN = r"(?s)^(.*) \(([0-9 \-]*)\)$"
+
+FILMS_SQL = f"""
+films AS (
+  SELECT item_id, title, genres, trimmed,
+         CASE WHEN regexp_matches(trimmed, '{YEAR_GROUP_PATTERN}')
+              THEN regexp_extract(trimmed, '{YEAR_GROUP_PATTERN}', 1) ELSE trimmed END AS name,
+         CASE WHEN regexp_matches(trimmed, '{YEAR_GROUP_PATTERN}')
+              THEN regexp_extract(trimmed, '{YEAR_GROUP_PATTERN}', 2) END AS year_text,
+         CASE WHEN genres = '(no genres listed)' THEN NULL ELSE genres END AS genres_clean
+  FROM (SELECT *, regexp_replace(title, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g') AS trimmed
+        FROM movies)
+), film_years AS (
+  SELECT *, TRY_CAST(CASE WHEN length(year_text) > 4 THEN split_part(year_text, '-', 1) ELSE year_text END
+                     AS INTEGER) AS release_year
+  FROM films
+)"""
+
+FEATURES_SQL = f"""
+{FILMS_SQL}, features AS (
+  SELECT r.user_id, r.item_id, r.rating, f.release_year, f.genres_clean AS genres,
+         CAST(year(DATE '1970-01-01' + CAST(floor(r.ts / 86400) AS INTEGER)) AS INTEGER) AS rating_year,
+         CAST(year(DATE '1970-01-01' + CAST(floor(r.ts / 86400) AS INTEGER)) - f.release_year AS INTEGER) AS age
+  FROM ratings r LEFT JOIN film_years f USING (item_id)
+  WHERE r.rating IN {VALID_RATING_LIST}
+)"""
+
+WEEK_OF_TS = "(DATE '1970-01-01' + CAST(floor((ts + 43200) / 604800) * 7 + 3 AS INTEGER))"
+
+ENRICH_RATINGS_SQL = """
+SELECT r.user_id, r.item_id, r.rating, r.ts, m.title, m.genres
+FROM ratings r LEFT JOIN movies m USING (item_id)
+"""
+
+PARSE_TITLES_SQL = f"WITH {FILMS_SQL.strip()}, y AS (SELECT * FROM film_years) SELECT item_id, name, release_year FROM y"
+
+UNPARSED_TITLES_SQL = f"""
+WITH {FILMS_SQL.strip()}
+SELECT item_id, title, year_text,
+       CASE WHEN year_text IS NULL THEN 'no_year'
+            WHEN release_year IS NULL THEN 'bad_year'
+            ELSE 'range' END AS problem
+FROM film_years
+WHERE year_text IS NULL OR release_year IS NULL OR length(year_text) > 4
+"""
+
+PREPARE_FEATURES_SQL = f"WITH {FEATURES_SQL.strip()} SELECT * FROM features"
+
+TIME_FEATURES_SQL = f"""
+SELECT user_id, item_id, ts, make_timestamp(ts * 1000000) AS rated_at,
+       CAST(year(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)) AS INTEGER) AS rating_year,
+       {WEEK_OF_TS} AS week
+FROM ratings
+"""
+
+GENRE_FLAGS_SQL = """
+SELECT r.user_id, r.item_id, r.rating, r.ts,
+       CASE WHEN contains(m.genres, 'Drama') THEN 1 ELSE 0 END AS drama,
+       CASE WHEN contains(m.genres, 'Comedy') THEN 1 ELSE 0 END AS comedy,
+       CASE WHEN contains(m.genres, 'Romance') THEN 1 ELSE 0 END AS romance,
+       CASE WHEN contains(m.genres, 'Thriller') THEN 1 ELSE 0 END AS thriller
+FROM ratings r LEFT JOIN movies m USING (item_id)
+"""
+
+EXPLODE_GENRES_SQL = """
+WITH base AS (
+  SELECT r.user_id, r.item_id, r.rating, r.ts,
+         CASE WHEN m.genres = '(no genres listed)' THEN NULL ELSE m.genres END AS g
+  FROM ratings r LEFT JOIN movies m USING (item_id)
+)
+SELECT user_id, item_id, rating, ts, CAST(p AS INTEGER) AS position, string_split(g, '|')[p] AS genre
+FROM base, LATERAL (SELECT unnest(range(1, len(string_split(g, '|')) + 1)) AS p)
+WHERE g IS NOT NULL
+UNION ALL
+SELECT user_id, item_id, rating, ts, 1, NULL FROM base WHERE g IS NULL
+"""
+
+DATASET_PROFILE_SQL = """
+WITH e AS (SELECT r.*, m.genres FROM ratings r LEFT JOIN movies m USING (item_id))
+SELECT count(*) AS n_rows, 6 AS n_columns, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT item_id) AS n_items,
+       count(DISTINCT genres) + max(CASE WHEN genres IS NULL THEN 1 ELSE 0 END) AS n_genre_combos
+FROM e
+"""
+
+RATING_VALUE_COUNTS_SQL = """
+SELECT v.value, count(r.rating) AS n
+FROM (VALUES (0.0), (3.0)) v(value) LEFT JOIN ratings r ON r.rating = v.value
+GROUP BY v.value
+"""
+
+RATING_MOMENTS_SQL = f"""
+SELECT count(*) AS n, avg(rating) AS mean, stddev_samp(rating) AS sd
+FROM ratings WHERE rating IN {VALID_RATING_LIST}
+"""
+
+NUMERIC_SUMMARY_SQL = f"""
+WITH {FEATURES_SQL.strip()}, long AS (
+  SELECT 'rating' AS variable, CAST(rating AS DOUBLE) AS x FROM features
+  UNION ALL SELECT 'release_year', CAST(release_year AS DOUBLE) FROM features
+  UNION ALL SELECT 'rating_year', CAST(rating_year AS DOUBLE) FROM features
+)
+SELECT variable, count(x) AS n, count(*) - count(x) AS n_null, min(x) AS min,
+       quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, avg(x) AS mean,
+       quantile_cont(x, 0.75) AS q3, max(x) AS max
+FROM long GROUP BY variable
+"""
+
+USER_ACTIVITY_SQL = "SELECT user_id, count(*) AS n FROM ratings GROUP BY user_id"
+ITEM_ACTIVITY_SQL = "SELECT item_id, count(*) AS n FROM ratings GROUP BY item_id"
+
+RATING_DISTRIBUTION_SQL = """
+SELECT rating, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM ratings WHERE rating IS NOT NULL GROUP BY rating
+"""
+
+TOP_RATING_VALUES_SQL = """
+SELECT rating, n FROM (
+  SELECT rating, count(*) AS n, rank() OVER (ORDER BY count(*) DESC) AS r
+  FROM ratings WHERE rating IS NOT NULL GROUP BY rating
+) WHERE r <= 5
+"""
+
+ITEM_POPULARITY_SQL = """
+SELECT item_id, title, n, row_number() OVER (ORDER BY n DESC, item_id) AS rank FROM (
+  SELECT r.item_id, m.title, count(*) AS n FROM ratings r LEFT JOIN movies m USING (item_id)
+  GROUP BY r.item_id, m.title
+)
+"""
+
+MOST_RATED_ITEMS_SQL = f"SELECT rank, item_id, title, n FROM ({ITEM_POPULARITY_SQL}) WHERE rank <= 10"
+
+ITEM_TITLES_SQL = """
+SELECT DISTINCT r.item_id, m.title FROM ratings r LEFT JOIN movies m USING (item_id)
+"""
+
+ITEM_LOOKUP_SQL = """
+WITH top AS (SELECT item_id FROM ratings GROUP BY item_id ORDER BY count(*) DESC, item_id LIMIT 1)
+SELECT r.item_id, m.title FROM ratings r JOIN top USING (item_id) LEFT JOIN movies m USING (item_id)
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT r.user_id, r.item_id, r.rating, r.ts, m.title, m.genres
+FROM ratings r LEFT JOIN movies m USING (item_id)
+ORDER BY r.user_id NULLS LAST, r.ts NULLS LAST, r.item_id NULLS LAST, r.rating NULLS LAST
+LIMIT 6
+"""
+
+MEAN_BY_AGE_SQL = f"WITH {FEATURES_SQL.strip()} SELECT age, count(*) AS n, avg(rating) AS mean_rating FROM features GROUP BY age"
+
+MEAN_BY_USER_SQL = f"""
+SELECT user_id, count(*) AS n, avg(rating) AS mean_rating FROM ratings
+WHERE rating IN {VALID_RATING_LIST} GROUP BY user_id
+"""
+
+MEAN_BY_ITEM_SQL = f"""
+SELECT item_id, count(*) AS n, avg(rating) AS mean_rating FROM ratings
+WHERE rating IN {VALID_RATING_LIST} GROUP BY item_id
+"""
+
+ACTIVE_USER_MEANS_SQL = f"SELECT * FROM ({MEAN_BY_USER_SQL}) WHERE n >= 100"
+ACTIVE_ITEM_MEANS_SQL = f"SELECT * FROM ({MEAN_BY_ITEM_SQL}) WHERE n >= 100"
+
+MEAN_BY_WEEK_SQL = f"""
+SELECT {WEEK_OF_TS} AS week, count(*) AS n, avg(rating) AS mean_rating
+FROM ratings WHERE rating IN {VALID_RATING_LIST} GROUP BY 1
+"""
+
+WHOLE_STAR_SHARE_SQL = f"""
+SELECT count(*) AS n, count(*) FILTER (WHERE rating % 1 = 0) AS n_whole,
+       CASE WHEN count(*) = 0 THEN NULL ELSE count(*) FILTER (WHERE rating % 1 = 0) / count(*) END AS share
+FROM ratings WHERE rating IN {VALID_RATING_LIST}
+"""
+
+GENRE_COUNTS_SQL = f"SELECT genre, count(*) AS n FROM ({EXPLODE_GENRES_SQL}) GROUP BY genre"
+
+DISTINCT_GENRES_SQL = f"""
+WITH {FEATURES_SQL.strip()}, singles AS (
+  SELECT unnest(string_split(genres, '|')) AS genre FROM features WHERE genres IS NOT NULL
+  UNION ALL SELECT NULL FROM features WHERE genres IS NULL
+)
+SELECT count(DISTINCT genre) + max(CASE WHEN genre IS NULL THEN 1 ELSE 0 END) AS n_genres,
+       bool_or(genre IS NULL) AS has_null
+FROM singles
+"""
+
+GENRE_FLAG_TOTALS_SQL = f"""
+SELECT sum(drama) AS drama, sum(comedy) AS comedy, sum(romance) AS romance, sum(thriller) AS thriller
+FROM ({GENRE_FLAGS_SQL})
+"""
+
+MEAN_BY_GENRE_SQL = f"""
+WITH {FEATURES_SQL.strip()}, singles AS (
+  SELECT unnest(string_split(genres, '|')) AS genre, rating FROM features WHERE genres IS NOT NULL
+  UNION ALL SELECT NULL, rating FROM features WHERE genres IS NULL
+)
+SELECT genre, count(*) AS n, avg(rating) AS mean_rating FROM singles GROUP BY genre
+"""
+
+TOP_GENRE_COMBOS_SQL = f"""
+WITH {FEATURES_SQL.strip()}, g AS (
+  SELECT genres, avg(rating) AS mean_rating, median(rating) AS median_rating, count(*) AS n
+  FROM features GROUP BY genres
+)
+SELECT CAST(row_number() OVER (ORDER BY mean_rating DESC, n DESC, genres ASC NULLS LAST) AS INTEGER) AS rank,
+       genres, mean_rating, median_rating, n
+FROM g ORDER BY rank LIMIT 10
+"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT item_id, count(*) AS n_rows, count(DISTINCT user_id) AS n_users, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ratings WHERE item_id NOT IN (SELECT item_id FROM movies) GROUP BY item_id
+"""
+
+DUPLICATE_RATING_REPORT_SQL = """
+SELECT user_id, item_id, count(*) AS n_rows, count(DISTINCT (rating, ts)) AS n_distinct,
+       count(*) - count(DISTINCT (rating, ts)) AS n_copies, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ratings GROUP BY user_id, item_id HAVING count(*) > 1
+"""
+
+QUIZ_ANSWERS_SQL = f"""
+WITH e AS (SELECT r.*, m.genres FROM ratings r LEFT JOIN movies m USING (item_id)),
+singles AS (SELECT unnest(string_split(genres, '|')) AS genre FROM e
+            WHERE genres IS NOT NULL AND genres <> '(no genres listed)'),
+tg AS (SELECT genre, count(*) AS n FROM singles GROUP BY genre ORDER BY n DESC, genre LIMIT 1),
+ti AS (SELECT item_id, count(*) AS n FROM e GROUP BY item_id ORDER BY n DESC, item_id LIMIT 1),
+tr AS (SELECT list(rating ORDER BY n DESC, rating DESC) AS top_ratings FROM ({TOP_RATING_VALUES_SQL}))
+SELECT (SELECT count(*) FROM e) AS n_rows, 6 AS n_columns,
+       (SELECT count(*) FROM e WHERE rating = 0) AS n_zero,
+       (SELECT count(*) FROM e WHERE rating = 3) AS n_three,
+       (SELECT count(DISTINCT item_id) FROM e) AS n_items,
+       (SELECT count(DISTINCT user_id) FROM e) AS n_users,
+       (SELECT genre FROM tg) AS top_genre, (SELECT n FROM tg) AS top_genre_n,
+       (SELECT item_id FROM ti) AS top_item_id, (SELECT n FROM ti) AS top_item_n,
+       (SELECT top_ratings FROM tr) AS top_ratings
+"""
+
+APPROX_TOP_ITEMS_SQL = """
+SELECT item_id, count(*) AS n_est FROM ratings GROUP BY item_id
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM ratings)
+"""
+
+HISTOGRAM_WIDTH_SQL = f"""
+WITH {FEATURES_SQL.strip()},
+vals AS (
+  SELECT 'rating' AS variable, rating AS x, 0.5 AS w FROM ratings WHERE rating IN {VALID_RATING_LIST}
+  UNION ALL SELECT 'age', CAST(age AS DOUBLE), 5.0 FROM features WHERE age IS NOT NULL
+),
+binned AS (SELECT variable, w, CAST(ceil(x / w - 0.5) AS BIGINT) AS bin FROM vals),
+counts AS (SELECT variable, w, bin, count(*) AS n FROM binned GROUP BY variable, w, bin),
+span AS (SELECT variable, w, min(bin) AS lo, max(bin) AS hi, sum(n) AS total FROM counts GROUP BY variable, w),
+grid AS (SELECT variable, w, total, unnest(range(lo, hi + 1)) AS bin FROM span)
+SELECT g.variable, g.bin, g.bin * g.w AS centre, (g.bin - 0.5) * g.w AS lo, (g.bin + 0.5) * g.w AS hi,
+       coalesce(c.n, 0) AS n, coalesce(c.n, 0) / (g.total * g.w) AS density
+FROM grid g LEFT JOIN counts c USING (variable, bin)
+"""
+
+
+def _bins_sql(values_sql: str, bins: int, variable: str | None = None) -> str:
+    """Fixed-bin-count histogram over ``values_sql`` (a query with a column ``x``)."""
+    var = f"'{variable}' AS variable, " if variable else ""
+    return f"""
+    SELECT {var}bin, centre, lo, hi, n, density FROM (
+      WITH v AS (SELECT CAST(x AS DOUBLE) AS x FROM ({values_sql}) WHERE x IS NOT NULL),
+      s AS (SELECT min(x) AS mn, max(x) AS mx, count(*) AS total, (max(x) - min(x)) / ({bins} - 1) AS w FROM v),
+      c AS (SELECT CAST(ceil((v.x - s.mn) / s.w - 0.5) AS BIGINT) AS bin, count(*) AS n
+            FROM v, s WHERE s.mx > s.mn GROUP BY 1),
+      g AS (SELECT unnest(range(0, {bins})) AS bin FROM s WHERE s.mx > s.mn)
+      SELECT g.bin, s.mn + g.bin * s.w AS centre, s.mn + g.bin * s.w - s.w / 2 AS lo,
+             s.mn + g.bin * s.w + s.w / 2 AS hi, coalesce(c.n, 0) AS n,
+             coalesce(c.n, 0) / (s.total * s.w) AS density
+      FROM g CROSS JOIN s LEFT JOIN c USING (bin)
+      UNION ALL
+      SELECT 0, mn, mn, mn, total, CAST(NULL AS DOUBLE) FROM s WHERE total > 0 AND mx = mn
+    )"""
+
+
+HISTOGRAM_BINS_SQL = f"""
+WITH {FEATURES_SQL.strip()}
+{_bins_sql("SELECT release_year AS x FROM features", 30)}
+"""
+
+HISTOGRAM_LOG_SQL = (
+    _bins_sql("SELECT log10(count(*)) AS x FROM ratings GROUP BY user_id", 30, "user")
+    + " UNION ALL "
+    + _bins_sql("SELECT log10(count(*)) AS x FROM ratings GROUP BY item_id", 30, "item")
+)
+
+RATING_DENSITY_SQL = f"""
+WITH v AS (SELECT rating FROM ratings WHERE rating IN {VALID_RATING_LIST}),
+m AS (SELECT avg(rating) AS mean, stddev_samp(rating) AS sd, count(*) AS total FROM v),
+c AS (SELECT CAST(ceil(rating / 0.5 - 0.5) AS BIGINT) AS bin, count(*) AS n FROM v GROUP BY 1),
+g AS (SELECT unnest(range((SELECT min(bin) FROM c), (SELECT max(bin) FROM c) + 1)) AS bin)
+SELECT g.bin * 0.5 AS centre, coalesce(c.n, 0) AS n, coalesce(c.n, 0) / (m.total * 0.5) AS density,
+       CASE WHEN m.sd IS NULL OR m.sd = 0 THEN NULL
+            ELSE exp(-pow(g.bin * 0.5 - m.mean, 2) / (2 * m.sd * m.sd)) / (m.sd * sqrt(2 * pi())) END AS normal
+FROM g CROSS JOIN m LEFT JOIN c USING (bin)
+"""
