@@ -385,3 +385,258 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     board = write_table(leaderboard(spark, rows), f"{out}/leaderboard")
     return board.select("rank", "method", "lambda", "rmse").orderBy("rank")
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements stating what the jobs above return, built from small pieces:
+# the draw (quartile strata, MD5 order, ceil(n p) per stratum), the coverage rule,
+# the sequential effects (one row per key and penalty) and the test-set scoring.
+
+from ratingflow.plans.profiling import FILMS_SQL, VALID_RATING_LIST, WEEK_OF_TS  # noqa: E402
+
+_UTC_YEAR = "year(DATE '1970-01-01' + CAST(floor(r.ts / 86400) AS INTEGER))"
+_COLUMNS = {"item": "item_id", "user": "user_id", "age": "age", "week": "week", "genres": "genres"}
+
+
+def _sides_sql(p: str, seed: int, keys: list[str], cold: str) -> str:
+    """CTEs ending in ``sides``: modelling rows with ``drawn`` and ``side``."""
+    covered = " AND ".join(
+        f"EXISTS (SELECT 1 FROM undrawn u WHERE u.{k} IS NOT DISTINCT FROM m.{k})" for k in keys
+    )
+    cold_side = "'train'" if cold == "train" else "'dropped'"
+    return f"""
+{FILMS_SQL.strip()}, valid AS (
+  SELECT r.user_id, r.item_id, r.rating, r.ts, f.title, f.genres, f.release_year,
+         {WEEK_OF_TS} AS week, CAST({_UTC_YEAR} - f.release_year AS INTEGER) AS age
+  FROM ratings r LEFT JOIN film_years f USING (item_id)
+  WHERE r.rating IN {VALID_RATING_LIST}
+), qs AS (
+  SELECT min(rating) AS lo, max(rating) AS hi, quantile_cont(rating, 0.25) AS q1,
+         quantile_cont(rating, 0.5) AS q2, quantile_cont(rating, 0.75) AS q3
+  FROM valid
+), breaks AS (
+  SELECT DISTINCT b FROM (SELECT q1 AS b FROM qs UNION ALL SELECT q2 FROM qs UNION ALL SELECT q3 FROM qs), qs
+  WHERE b > lo AND b < hi
+), strat AS (
+  SELECT v.*, CAST(1 + (SELECT count(*) FROM breaks WHERE v.rating > breaks.b) AS INTEGER) AS stratum,
+         md5(concat_ws('|', '{seed}', CAST(v.user_id AS VARCHAR), CAST(v.item_id AS VARCHAR),
+                       CAST(v.ts AS VARCHAR), CAST(CAST(v.rating * 2 AS INTEGER) AS VARCHAR))) AS h
+  FROM valid v
+), marked AS (
+  SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY h)
+            <= ceil(count(*) OVER (PARTITION BY stratum) * {p}) AS drawn
+  FROM strat
+), undrawn AS (SELECT * FROM marked WHERE NOT drawn
+), sides AS (
+  SELECT * FROM (
+    SELECT m.*, CASE WHEN NOT m.drawn THEN 'train' WHEN {covered} THEN 'test' ELSE {cold_side} END AS side
+    FROM marked m
+  ) WHERE side <> 'dropped'
+), train AS (SELECT * FROM sides WHERE side = 'train'
+), test AS (SELECT * FROM sides WHERE side = 'test'
+)"""
+
+
+_MAIN = _sides_sql("0.1", 1, ["user_id", "item_id"], "train")
+_FOUR_KEY = _sides_sql("0.1", 1, ["user_id", "item_id", "week", "genres"], "train")
+_EXERCISE = _sides_sql("0.2", 755, ["user_id", "item_id", "week", "genres"], "drop")
+
+_GRID = "lams AS (SELECT i * 0.25 AS lam FROM range(41) t(i))"
+
+
+def _fixed(lam: float) -> str:
+    return f"lams AS (SELECT CAST({lam} AS DOUBLE) AS lam)"
+
+
+def _fit_sql(effects: list[str]) -> str:
+    """CTEs ``mu`` and ``e1 .. em``: effects per key value and penalty, in order."""
+    parts = [
+        "mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM train)",
+        "r0 AS (SELECT t.*, l.lam, t.rating - mu.mu AS resid FROM train t CROSS JOIN lams l CROSS JOIN mu)",
+    ]
+    for j, name in enumerate(effects, start=1):
+        col = _COLUMNS[name]
+        parts.append(
+            f"e{j} AS (SELECT {col} AS k, lam, sum(resid) / (count(*) + lam) AS b, count(*) AS n "
+            f"FROM r{j - 1} GROUP BY {col}, lam)"
+        )
+        parts.append(
+            f"r{j} AS (SELECT r.* REPLACE (r.resid - e.b AS resid) FROM r{j - 1} r "
+            f"JOIN e{j} e ON r.{col} IS NOT DISTINCT FROM e.k AND r.lam = e.lam)"
+        )
+    return ",\n".join(parts)
+
+
+def _score_sql(effects: list[str], snapped: bool = False) -> str:
+    """CTEs ``scored`` (test rows x penalties with a prediction) and ``curve``."""
+    joins, terms = [], []
+    for j, name in enumerate(effects, start=1):
+        col = "snapped_age" if (name == "age" and snapped) else _COLUMNS[name]
+        joins.append(f"LEFT JOIN e{j} ON s.{col} IS NOT DISTINCT FROM e{j}.k AND e{j}.lam = l.lam")
+        terms.append(f"coalesce(e{j}.b, 0)")
+    snap_cte = ""
+    source = "test"
+    if snapped:
+        snap_cte = (
+            "test_ages AS (SELECT DISTINCT age FROM test WHERE age IS NOT NULL), "
+            "train_ages AS (SELECT DISTINCT age FROM train WHERE age IS NOT NULL), "
+            "snap AS (SELECT a.age, first(t.age ORDER BY abs(t.age - a.age), t.age) AS snapped_age "
+            "FROM test_ages a CROSS JOIN train_ages t GROUP BY a.age), "
+            "snapped AS (SELECT test.*, snap.snapped_age FROM test LEFT JOIN snap USING (age)), "
+        )
+        source = "snapped"
+    pred = " + ".join(["mu.mu"] + terms)
+    return (
+        snap_cte
+        + f"scored AS (SELECT s.*, l.lam, {pred} AS prediction FROM {source} s CROSS JOIN lams l CROSS JOIN mu "
+        + " ".join(joins)
+        + "), curve AS (SELECT lam AS \"lambda\", sqrt(avg(pow(prediction - rating, 2))) AS rmse "
+        "FROM scored GROUP BY lam)"
+    )
+
+
+def _effects_rows(effects: list[str], where: str = "") -> str:
+    """The long model table from ``mu`` and ``e1 .. em``."""
+    selects = ["SELECT 'mu' AS effect, CAST(NULL AS VARCHAR) AS key_value, mu AS b, n FROM mu"]
+    for j, name in enumerate(effects, start=1):
+        selects.append(f"SELECT '{name}', CAST(k AS VARCHAR), b, n FROM e{j} {where}")
+    return " UNION ALL ".join(selects)
+
+
+def _model_sql(split: str, effects: list[str], lam: float) -> str:
+    return f"WITH {split.strip()}, {_fixed(lam)}, {_fit_sql(effects)} {_effects_rows(effects)}"
+
+
+def _sweep_sql(split: str, effects: list[str], snapped: bool = False) -> str:
+    return f"WITH {split.strip()}, {_GRID}, {_fit_sql(effects)}, {_score_sql(effects, snapped)} SELECT * FROM curve"
+
+
+def _best_sql(split: str, effects: list[str], snapped: bool = False) -> str:
+    return (f"WITH {split.strip()}, {_GRID}, {_fit_sql(effects)}, {_score_sql(effects, snapped)}, "
+            "best AS (SELECT \"lambda\", rmse FROM curve ORDER BY rmse, \"lambda\" LIMIT 1)")
+
+
+HOLDOUT_SPLIT_SQL = f"""WITH {_MAIN.strip()}
+SELECT user_id, item_id, rating, ts, title, genres, side = 'test' AS is_test FROM sides"""
+
+HOLDOUT_SPLIT_4KEY_SQL = f"""WITH {_FOUR_KEY.strip()}
+SELECT user_id, item_id, rating, ts, title, genres, week, side = 'test' AS is_test FROM sides"""
+
+HOLDOUT_SPLIT_DROP_SQL = f"""WITH {_EXERCISE.strip()}
+SELECT user_id, item_id, rating, ts, title, genres, week, side FROM sides"""
+
+STRATIFIED_SPLIT_SQL = f"""WITH {_MAIN.strip()}
+SELECT user_id, item_id, rating, ts, stratum, drawn FROM marked"""
+
+COLD_TEST_ROWS_SQL = f"""WITH {_MAIN.strip()}, flags AS (
+  SELECT m.user_id, m.item_id, m.rating, m.ts,
+         NOT EXISTS (SELECT 1 FROM undrawn u WHERE u.user_id = m.user_id) AS cold_user,
+         NOT EXISTS (SELECT 1 FROM undrawn u WHERE u.item_id = m.item_id) AS cold_item
+  FROM marked m WHERE m.drawn
+)
+SELECT * FROM flags WHERE cold_user OR cold_item"""
+
+MODEL_MEAN_SQL = f"""WITH {_MAIN.strip()}
+SELECT 'mu' AS effect, CAST(NULL AS VARCHAR) AS key_value, avg(rating) AS b, count(*) AS n FROM train"""
+
+MODEL_ITEM_SQL = _model_sql(_MAIN, ["item"], 0.0)
+MODEL_USER_SQL = _model_sql(_MAIN, ["user"], 0.0)
+MODEL_ITEM_USER_SQL = _model_sql(_MAIN, ["item", "user"], 0.0)
+MODEL_ITEM_USER_AGE_SQL = _model_sql(_MAIN, ["item", "user", "age"], 0.0)
+MODEL_REG_ITEM_SQL = _model_sql(_EXERCISE, ["item"], 3.0)
+MODEL_REG_FOUR_EFFECT_SQL = _model_sql(_FOUR_KEY, ["item", "user", "week", "genres"], 5.5)
+
+SWEEP_ITEM_USER_SQL = _sweep_sql(_MAIN, ["item", "user"])
+SWEEP_ITEM_USER_AGE_SQL = _sweep_sql(_MAIN, ["item", "user", "age"], snapped=True)
+SWEEP_FOUR_EFFECT_SQL = _sweep_sql(_EXERCISE, ["item", "user", "week", "genres"])
+
+BEST_LAMBDA_SQL = _best_sql(_MAIN, ["item", "user", "age"], snapped=True) + " SELECT * FROM best"
+
+MODEL_REG_ITEM_USER_SQL = (
+    _best_sql(_MAIN, ["item", "user"])
+    + " " + _effects_rows(["item", "user"], "WHERE lam = (SELECT \"lambda\" FROM best)")
+    + " UNION ALL SELECT 'lambda', NULL, \"lambda\", NULL FROM best"
+)
+
+MODEL_REG_ITEM_USER_AGE_SQL = (
+    _best_sql(_MAIN, ["item", "user", "age"], snapped=True)
+    + " " + _effects_rows(["item", "user", "age"], "WHERE lam = (SELECT \"lambda\" FROM best)")
+    + " UNION ALL SELECT 'lambda', NULL, \"lambda\", NULL FROM best"
+)
+
+NEAREST_KEY_JOIN_SQL = f"""WITH {_MAIN.strip()},
+test_ages AS (SELECT DISTINCT age FROM test WHERE age IS NOT NULL),
+train_ages AS (SELECT DISTINCT age FROM train WHERE age IS NOT NULL)
+SELECT a.age, first(t.age ORDER BY abs(t.age - a.age), t.age) AS snapped_age
+FROM test_ages a CROSS JOIN train_ages t GROUP BY a.age"""
+
+PREDICT_RATINGS_SQL = (
+    _best_sql(_MAIN, ["item", "user", "age"], snapped=True)
+    + " SELECT user_id, item_id, ts, rating, age, snapped_age, prediction FROM scored"
+    " WHERE lam = (SELECT \"lambda\" FROM best)"
+)
+
+EVALUATE_PREDICTIONS_SQL = (
+    _best_sql(_MAIN, ["item", "user", "age"], snapped=True)
+    + " SELECT count(*) AS n, count(*) - count(prediction) AS n_missing,"
+    " sqrt(avg(pow(prediction - rating, 2))) AS rmse, avg(abs(prediction - rating)) AS mae"
+    " FROM scored WHERE lam = (SELECT \"lambda\" FROM best)"
+)
+
+TOP_ITEM_EFFECTS_SQL = f"""WITH {_MAIN.strip()}, {_fixed(0.0)}, {_fit_sql(["item"])}
+SELECT CAST(row_number() OVER (ORDER BY e1.b DESC, e1.k) AS INTEGER) AS rank, e1.k AS item_id, m.title, e1.b, e1.n
+FROM e1 LEFT JOIN movies m ON m.item_id = e1.k
+ORDER BY rank LIMIT 10"""
+
+FOUR_EFFECT_REPORT_SQL = f"""WITH {_FOUR_KEY.strip()}, {_fixed(5.5)},
+{_fit_sql(["item", "user", "week", "genres"])}, {_score_sql(["item", "user", "week", "genres"])}
+SELECT (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n_test,
+       (SELECT mu FROM mu) AS mu, (SELECT rmse FROM curve) AS rmse"""
+
+
+def _rmse_at(split: str, effects: list[str], lam: float, snapped: bool = False) -> str:
+    if not effects:
+        return (f"(WITH {split.strip()}, mu AS (SELECT avg(rating) AS mu FROM train) "
+                "SELECT sqrt(avg(pow(mu.mu - rating, 2))) FROM test CROSS JOIN mu)")
+    return (f"(WITH {split.strip()}, {_fixed(lam)}, {_fit_sql(effects)}, {_score_sql(effects, snapped)} "
+            "SELECT rmse FROM curve)")
+
+
+def _best_of(split: str, effects: list[str], snapped: bool = False) -> str:
+    return f"({_best_sql(split, effects, snapped)} SELECT struct_pack(lam := \"lambda\", rmse := rmse) FROM best)"
+
+
+MAIN_MODEL_REPORT_SQL = f"""
+SELECT 1 AS rank, 'Just the average' AS method, {_rmse_at(_MAIN, [], 0.0)} AS rmse
+UNION ALL SELECT 2, 'Movie Effect Model', {_rmse_at(_MAIN, ["item"], 0.0)}
+UNION ALL SELECT 3, 'User Effect Model', {_rmse_at(_MAIN, ["user"], 0.0)}
+UNION ALL SELECT 4, 'Movie + User Effects Model', {_rmse_at(_MAIN, ["item", "user"], 0.0)}
+UNION ALL SELECT 5, 'Movie + User + Age Effects Model', {_rmse_at(_MAIN, ["item", "user", "age"], 0.0, True)}
+UNION ALL SELECT 6, 'Regularized Movie + User + age Effect Model',
+  {_best_of(_MAIN, ["item", "user", "age"], True)}.rmse
+"""
+
+MODEL_LADDER_REPORT_SQL = f"""
+SELECT 1 AS rank, 'Just the average' AS method, 0.0 AS "lambda", {_rmse_at(_EXERCISE, [], 0.0)} AS rmse
+UNION ALL SELECT 2, 'Movie Effect Model', 0.0, {_rmse_at(_EXERCISE, ["item"], 0.0)}
+UNION ALL SELECT 3, 'Movie + User Effects Model', 0.0, {_rmse_at(_EXERCISE, ["item", "user"], 0.0)}
+UNION ALL SELECT 4, 'Regularized Movie Effect Model', 3.0, {_rmse_at(_EXERCISE, ["item"], 3.0)}
+UNION ALL SELECT 5, 'Regularized Movie + User + time + genre Effect Model',
+  {_best_of(_EXERCISE, ["item", "user", "week", "genres"])}.lam,
+  {_best_of(_EXERCISE, ["item", "user", "week", "genres"])}.rmse
+"""
+
+MODEL_LEADERBOARD_SQL = f"""
+SELECT 1 AS rank, 'Just the average' AS method, 0.0 AS "lambda", {_rmse_at(_MAIN, [], 0.0)} AS rmse
+UNION ALL SELECT 2, 'Movie Effect Model', 0.0, {_rmse_at(_MAIN, ["item"], 0.0)}
+UNION ALL SELECT 3, 'User Effect Model', 0.0, {_rmse_at(_MAIN, ["user"], 0.0)}
+UNION ALL SELECT 4, 'Movie + User Effects Model', 0.0, {_rmse_at(_MAIN, ["item", "user"], 0.0)}
+UNION ALL SELECT 5, 'Movie + User + Age Effects Model', 0.0, {_rmse_at(_MAIN, ["item", "user", "age"], 0.0, True)}
+UNION ALL SELECT 6, 'Regularized Movie Effect Model', 3.0, {_rmse_at(_MAIN, ["item"], 3.0)}
+UNION ALL SELECT 7, 'Regularized Movie + User Effect Model',
+  {_best_of(_MAIN, ["item", "user"])}.lam, {_best_of(_MAIN, ["item", "user"])}.rmse
+UNION ALL SELECT 8, 'Regularized Movie + User + age Effect Model',
+  {_best_of(_MAIN, ["item", "user", "age"], True)}.lam, {_best_of(_MAIN, ["item", "user", "age"], True)}.rmse
+UNION ALL SELECT 9, 'Regularized Movie + User + time + genre Effect Model', 5.5,
+  {_rmse_at(_MAIN, ["item", "user", "week", "genres"], 5.5)}
+"""
