@@ -14,6 +14,8 @@ from ratingflow.operators.effects import AdditiveModel, fit_additive
 from ratingflow.operators.features import feature_rows, film_dimension
 from ratingflow.operators.joins import broadcast_if_small
 from ratingflow.operators.nearest import snap
+from ratingflow.plans.modelling import _fit_sql, _effects_rows
+from ratingflow.plans.profiling import VALID_RATING_LIST, WEEK_OF_TS, WHITE_SPACE_CLASS, films_sql
 from ratingflow.sources import feed
 from ratingflow.sources.catalog import upsert_catalog as merge_catalog
 from ratingflow.sources.tables import read_movie_lines, read_movies, read_rating_lines, read_ratings, table_path
@@ -150,3 +152,137 @@ def score_new_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapped = snap(aged, fitted_ages, "age")
     scored = model.predict(snapped, {"age": "snapped_age"})
     return scored.select("line_id", "user_id", "item_id", "rating", "prediction")
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements stating what the jobs above return.
+
+_TRIM = "regexp_replace({x}, '^{ws}+|{ws}+$', '', 'g')"
+
+
+def _trimmed(x: str) -> str:
+    return _TRIM.format(x=x, ws=WHITE_SPACE_CLASS)
+
+
+FEED_PARSE_SQL = f"""
+parts AS (
+  SELECT *, string_split(line, '::') AS f FROM rating_lines
+), fields AS (
+  SELECT *, {_trimmed("f[1]")} AS u, {_trimmed("f[2]")} AS i, {_trimmed("f[3]")} AS r, {_trimmed("f[4]")} AS t
+  FROM parts
+), parsed AS (
+  SELECT line_id, batch, arrived_at, line,
+         CASE WHEN regexp_full_match(u, '[0-9]+') THEN TRY_CAST(u AS BIGINT) END AS user_id,
+         CASE WHEN regexp_full_match(i, '[0-9]+') THEN TRY_CAST(i AS BIGINT) END AS item_id,
+         CASE WHEN regexp_full_match(r, '[0-9]+(\\.[0-9]+)?') AND TRY_CAST(r AS DOUBLE) IN {VALID_RATING_LIST}
+              THEN TRY_CAST(r AS DOUBLE) END AS rating,
+         CASE WHEN regexp_full_match(t, '[0-9]+') THEN TRY_CAST(t AS BIGINT) END AS ts,
+         len(f) AS n_fields
+  FROM fields
+), checked AS (
+  SELECT *, coalesce(n_fields = 4 AND user_id IS NOT NULL AND item_id IS NOT NULL
+                     AND rating IS NOT NULL AND ts IS NOT NULL, false) AS valid
+  FROM parsed
+), kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_id, rating, ts ORDER BY line_id) AS copy_no
+    FROM checked WHERE valid
+  ) WHERE copy_no = 1
+)"""
+
+INGEST_RATING_LINES_SQL = f"WITH {FEED_PARSE_SQL.strip()} SELECT line_id, arrived_at, user_id, item_id, rating, ts FROM kept"
+STREAM_RATING_FEED_SQL = INGEST_RATING_LINES_SQL
+
+REJECTED_RATING_LINES_SQL = f"WITH {FEED_PARSE_SQL.strip()} SELECT line_id, batch, arrived_at, line FROM checked WHERE NOT valid"
+
+_LATE = "epoch_us(arrived_at) > (ts + 172800) * 1000000"
+_FUTURE = "ts * 1000000 > epoch_us(arrived_at)"
+
+FEED_QUALITY_BY_BATCH_SQL = f"""WITH {FEED_PARSE_SQL.strip()}
+SELECT c.batch, count(*) AS n_lines,
+       count(k.line_id) AS n_valid,
+       count(*) FILTER (WHERE NOT c.valid) AS n_rejected,
+       count(*) FILTER (WHERE c.valid) - count(k.line_id) AS n_replays,
+       count(*) FILTER (WHERE k.line_id IS NOT NULL AND {_LATE.replace('arrived_at', 'k.arrived_at').replace('ts', 'k.ts')}) AS n_late,
+       count(*) FILTER (WHERE k.line_id IS NOT NULL AND {_FUTURE.replace('arrived_at', 'k.arrived_at').replace('ts', 'k.ts')}) AS n_future
+FROM checked c LEFT JOIN kept k USING (line_id)
+GROUP BY c.batch"""
+
+STREAM_ITEM_STATS_SQL = f"""WITH {FEED_PARSE_SQL.strip()}
+SELECT item_id, count(*) AS n, avg(rating) AS mean_rating FROM kept GROUP BY item_id"""
+
+STREAM_LATE_RATINGS_SQL = f"""WITH {FEED_PARSE_SQL.strip()}
+SELECT {WEEK_OF_TS} AS week, count(*) AS n,
+       count(*) FILTER (WHERE {_LATE}) AS n_late, count(*) FILTER (WHERE {_FUTURE}) AS n_future
+FROM kept GROUP BY 1"""
+
+APPEND_RATING_FEED_SQL = f"""WITH {FEED_PARSE_SQL.strip()}
+SELECT user_id, item_id, rating, ts FROM ratings
+UNION ALL
+SELECT DISTINCT k.user_id, k.item_id, k.rating, k.ts FROM kept k
+WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = k.user_id AND r.item_id = k.item_id
+                  AND r.rating = k.rating AND r.ts = k.ts)"""
+
+MOVIE_PARSE_SQL = f"""
+clean AS (
+  SELECT line_no, line, regexp_replace(line, '\\r$', '') AS s FROM movie_lines
+), cut AS (
+  SELECT *, strpos(s, '::') AS p1 FROM clean
+), cut2 AS (
+  SELECT *, CASE WHEN p1 = 0 THEN s ELSE substr(s, 1, p1 - 1) END AS id_text,
+            CASE WHEN p1 = 0 THEN NULL ELSE substr(s, p1 + 2) END AS rest
+  FROM cut
+), movie_parsed AS (
+  SELECT line_no, line,
+         CASE WHEN regexp_full_match({_trimmed("id_text")}, '[0-9]+')
+              THEN TRY_CAST({_trimmed("id_text")} AS BIGINT) END AS item_id,
+         CASE WHEN rest IS NULL THEN '' WHEN strpos(rest, '::') = 0 THEN rest
+              ELSE substr(rest, 1, strpos(rest, '::') - 1) END AS title,
+         CASE WHEN rest IS NULL OR strpos(rest, '::') = 0 THEN ''
+              ELSE substr(rest, strpos(rest, '::') + 2) END AS genres
+  FROM cut2
+)"""
+
+INGEST_MOVIE_LINES_SQL = f"WITH {MOVIE_PARSE_SQL.strip()} SELECT line_no, item_id, title, genres FROM movie_parsed WHERE item_id IS NOT NULL"
+
+REJECTED_MOVIE_LINES_SQL = f"WITH {MOVIE_PARSE_SQL.strip()} SELECT line_no, line FROM movie_parsed WHERE item_id IS NULL"
+
+UPSERT_CATALOG_SQL = f"""WITH {MOVIE_PARSE_SQL.strip()}, latest AS (
+  SELECT item_id, title, genres FROM (
+    SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY line_no DESC) AS rn
+    FROM movie_parsed WHERE item_id IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT item_id, title, genres FROM movies WHERE item_id NOT IN (SELECT item_id FROM latest)
+UNION ALL SELECT item_id, title, genres FROM latest"""
+
+_NIGHTLY_TRAIN = f"""{FEED_PARSE_SQL.strip()}, {MOVIE_PARSE_SQL.strip()},
+history AS ({APPEND_RATING_FEED_SQL.replace("WITH " + FEED_PARSE_SQL.strip(), "")}),
+catalog AS ({UPSERT_CATALOG_SQL.replace("WITH " + MOVIE_PARSE_SQL.strip() + ",", "WITH")}),
+{films_sql("catalog").strip()},
+train AS (
+  SELECT h.user_id, h.item_id, h.rating,
+         CAST(year(DATE '1970-01-01' + CAST(floor(h.ts / 86400) AS INTEGER)) - f.release_year AS INTEGER) AS age
+  FROM history h LEFT JOIN film_years f USING (item_id)
+  WHERE h.rating IN {VALID_RATING_LIST}
+),
+lams AS (SELECT CAST(5.5 AS DOUBLE) AS lam),
+{_fit_sql(["item", "user", "age"])}"""
+
+NIGHTLY_REFIT_SQL = f"WITH {_NIGHTLY_TRAIN} {_effects_rows(['item', 'user', 'age'])}"
+
+SCORE_NEW_RATINGS_SQL = f"""WITH {_NIGHTLY_TRAIN},
+new_rows AS (
+  SELECT k.line_id, k.user_id, k.item_id, k.rating,
+         CAST(year(DATE '1970-01-01' + CAST(floor(k.ts / 86400) AS INTEGER)) - f.release_year AS INTEGER) AS age
+  FROM kept k LEFT JOIN film_years f USING (item_id)
+),
+fitted_ages AS (SELECT DISTINCT k AS age FROM e3 WHERE k IS NOT NULL),
+snap AS (SELECT a.age, first(t.age ORDER BY abs(t.age - a.age), t.age) AS snapped_age
+         FROM (SELECT DISTINCT age FROM new_rows WHERE age IS NOT NULL) a CROSS JOIN fitted_ages t GROUP BY a.age)
+SELECT n.line_id, n.user_id, n.item_id, n.rating,
+       mu.mu + coalesce(e1.b, 0) + coalesce(e2.b, 0) + coalesce(e3.b, 0) AS prediction
+FROM new_rows n LEFT JOIN snap USING (age) CROSS JOIN mu
+LEFT JOIN e1 ON e1.k = n.item_id
+LEFT JOIN e2 ON e2.k = n.user_id
+LEFT JOIN e3 ON e3.k IS NOT DISTINCT FROM snap.snapped_age"""

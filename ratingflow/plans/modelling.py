@@ -22,6 +22,7 @@ from ratingflow.plans.common import (
     marked_draw,
     sides_with_flag,
 )
+from ratingflow.plans.profiling import FILMS_SQL, VALID_RATING_LIST, WEEK_OF_TS, bins_sql
 from ratingflow.sources.tables import read_movies
 from ratingflow.workspace import memo_get, memoized, run_dir, write_table
 
@@ -392,8 +393,6 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 # the draw (quartile strata, MD5 order, ceil(n p) per stratum), the coverage rule,
 # the sequential effects (one row per key and penalty) and the test-set scoring.
 
-from ratingflow.plans.profiling import FILMS_SQL, VALID_RATING_LIST, WEEK_OF_TS  # noqa: E402
-
 _UTC_YEAR = "year(DATE '1970-01-01' + CAST(floor(r.ts / 86400) AS INTEGER))"
 _COLUMNS = {"item": "item_id", "user": "user_id", "age": "age", "week": "week", "genres": "genres"}
 
@@ -640,3 +639,6 @@ UNION ALL SELECT 8, 'Regularized Movie + User + age Effect Model',
 UNION ALL SELECT 9, 'Regularized Movie + User + time + genre Effect Model', 5.5,
   {_rmse_at(_MAIN, ["item", "user", "week", "genres"], 5.5)}
 """
+
+EFFECT_HISTOGRAM_SQL = f"""WITH {_MAIN.strip()}, {_fixed(0.0)}, {_fit_sql(["item"])}
+{bins_sql("SELECT b AS x FROM e1", 10)}"""

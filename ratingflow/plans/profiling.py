@@ -281,7 +281,9 @@ VALID_RATING_LIST = "(0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"
 WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 YEAR_GROUP_PATTERN = r"(?s)^(.*) \(([0-9 \-]*)\)$"
 
-FILMS_SQL = f"""
+def films_sql(source: str = "movies") -> str:
+    """CTEs ``films`` and ``film_years``: parsed titles of the catalog ``source``."""
+    return f"""
 films AS (
   SELECT item_id, title, genres, trimmed,
          CASE WHEN regexp_matches(trimmed, '{YEAR_GROUP_PATTERN}')
@@ -290,13 +292,16 @@ films AS (
               THEN regexp_extract(trimmed, '{YEAR_GROUP_PATTERN}', 2) END AS year_text,
          CASE WHEN genres = '(no genres listed)' THEN NULL ELSE genres END AS genres_clean
   FROM (SELECT *, regexp_replace(title, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g') AS trimmed
-        FROM movies)
+        FROM {source})
 ), film_years AS (
   SELECT *, TRY_CAST(CASE WHEN length(year_text) > 4 THEN split_part(year_text, '-', 1) ELSE year_text END
                      AS INTEGER) AS release_year
   FROM films
 )"""
 
+
+FILMS_SQL = films_sql("movies")
+
 FEATURES_SQL = f"""
 {FILMS_SQL}, features AS (
   SELECT r.user_id, r.item_id, r.rating, f.release_year, f.genres_clean AS genres,
@@ -313,6 +318,8 @@ SELECT r.user_id, r.item_id, r.rating, r.ts, m.title, m.genres
 FROM ratings r LEFT JOIN movies m USING (item_id)
 """
 
+LOAD_RATINGS_TABLE_SQL = ENRICH_RATINGS_SQL
+
 PARSE_TITLES_SQL = f"WITH {FILMS_SQL.strip()}, y AS (SELECT * FROM film_years) SELECT item_id, name, release_year FROM y"
 
 UNPARSED_TITLES_SQL = f"""
@@ -537,7 +544,7 @@ FROM grid g LEFT JOIN counts c USING (variable, bin)
 """
 
 
-def _bins_sql(values_sql: str, bins: int, variable: str | None = None) -> str:
+def bins_sql(values_sql: str, bins: int, variable: str | None = None) -> str:
     """Fixed-bin-count histogram over ``values_sql`` (a query with a column ``x``)."""
     var = f"'{variable}' AS variable, " if variable else ""
     return f"""
@@ -558,13 +565,13 @@ def _bins_sql(values_sql: str, bins: int, variable: str | None = None) -> str:
 
 HISTOGRAM_BINS_SQL = f"""
 WITH {FEATURES_SQL.strip()}
-{_bins_sql("SELECT release_year AS x FROM features", 30)}
+{bins_sql("SELECT release_year AS x FROM features", 30)}
 """
 
 HISTOGRAM_LOG_SQL = (
-    _bins_sql("SELECT log10(count(*)) AS x FROM ratings GROUP BY user_id", 30, "user")
+    bins_sql("SELECT log10(count(*)) AS x FROM ratings GROUP BY user_id", 30, "user")
     + " UNION ALL "
-    + _bins_sql("SELECT log10(count(*)) AS x FROM ratings GROUP BY item_id", 30, "item")
+    + bins_sql("SELECT log10(count(*)) AS x FROM ratings GROUP BY item_id", 30, "item")
 )
 
 RATING_DENSITY_SQL = f"""
