@@ -139,8 +139,8 @@ def stratified_draw(rows: DataFrame, p: float, seed: int, stage_path: str, label
         F.when(F.col("state") == "part", F.col("rest")).alias("rest"),
         F.when(F.col("state") == "part", F.lit("open")).otherwise(F.lit("decided")).alias("draw_state"),
     )
-    write_table(labelled, stage_path, partition_by=["draw_state"], max_records_per_file=STAGE_ROWS_PER_FILE)
-    staged = spark.read.parquet(stage_path)
+    staged = write_table(labelled, stage_path, partition_by=["draw_state"],
+                         max_records_per_file=STAGE_ROWS_PER_FILE)
 
     open_rows = (
         staged.where(F.col("draw_state") == "open")

@@ -54,7 +54,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Read back with the written schema: an empty partitioned table has no files.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def memo_get(spark: SparkSession, key: tuple):
