@@ -12,12 +12,17 @@ the draw works on counts instead:
 1. count rows per (stratum, first 16 bits of the hash) -- a table of at most
    4 x 65536 rows after map-side combining -- and take running sums over it;
 2. every row whose 16-bit bucket lies wholly before or after the cut is decided by
-   one broadcast join; the rows are written once, the undecided bucket apart;
-3. the undecided rows (about 1/65536 of the table) are resolved the same way on the
-   next 16 bits, then on the whole hash, then on their position in the written
+   one broadcast join with that small table;
+3. the undecided rows (about 1/65536 of the table) are ranked directly when their
+   number is small (checked first); otherwise they are resolved the same way on
+   the next 16 bits, then on the whole hash, then on their position in the written
    table, so even a huge group of identical copies straddling the cut is split
    across files and never ranked in one task.
 
+The rows are hashed and written once; counts, quartile breaks and the cut come
+from two columns of that table, and every reader labels rows by a broadcast join
+with the cut.
+
 Identical rows hash alike and are interchangeable, so which copies are drawn does
 not change the result.
 """
@@ -112,42 +117,45 @@ def _resolve(rows: DataFrame, groups: list[str], need: DataFrame, levels: list[s
     return out
 
 
+def weighted_breaks(counts: DataFrame, label: str, weight: str = "c") -> list[float]:
+    """Quartile breaks from a table of (label value, count): exact, interpolated."""
+    row = counts.agg(
+        F.min(label).alias("lo"),
+        F.percentile(F.col(label), [0.25, 0.5, 0.75], F.col(weight)).alias("q"),
+        F.max(label).alias("hi"),
+    ).first()
+    if row is None or row["lo"] is None:
+        return []
+    return sorted({float(row["lo"]), *(float(q) for q in row["q"]), float(row["hi"])})
+
+
 def stratified_draw(rows: DataFrame, p: float, seed: int, stage_path: str, label: str = "rating",
                     breaks: list[float] | None = None) -> DataFrame:
     """Mark the seeded stratified sample: adds ``stratum`` and ``drawn`` to every row.
 
-    ``rows`` must hold user_id, item_id, ts and the label. The rows are written once
-    under ``stage_path``; the result reads them back.
+    ``rows`` must hold user_id, item_id, ts and the label. The rows are hashed and
+    written once under ``stage_path``; the counts, the quartile breaks and the cut
+    are computed from two columns of that table, and the result reads it back with
+    the cut broadcast (one row per stratum and 16-bit bucket).
     """
-    if breaks is None:
-        breaks = quartile_breaks(rows, label)
-    spark = rows.sparkSession
     keep = rows.columns
-    hashed = rows.withColumns({
-        "stratum": stratum_of(label, breaks),
-        "draw_hash": draw_hash(seed),
-    }).withColumn("hash_hi", hex_prefix_int("draw_hash", 1))
-
-    counts = hashed.groupBy("stratum", "hash_hi").agg(F.count(F.lit(1)).alias("c"))
-    cut = F.broadcast(_cut(counts, ["stratum"], "hash_hi", None, p))
-    labelled = hashed.join(cut, ["stratum", "hash_hi"]).select(
-        *keep,
-        "stratum",
-        "draw_hash",
-        "hash_hi",
-        F.when(F.col("state") == "all", True).when(F.col("state") == "none", False).alias("drawn"),
-        F.when(F.col("state") == "part", F.col("rest")).alias("rest"),
-        F.when(F.col("state") == "part", F.lit("open")).otherwise(F.lit("decided")).alias("draw_state"),
-    )
-    staged = write_table(labelled, stage_path, partition_by=["draw_state"],
-                         max_records_per_file=STAGE_ROWS_PER_FILE)
-
-    open_rows = (
-        staged.where(F.col("draw_state") == "open")
-        .select("*", F.xxhash64(F.col("_metadata.file_path")).alias("stage_file"),
-                F.col("_metadata.row_index").alias("stage_row"))
-        .withColumn("hash_lo", hex_prefix_int("draw_hash", 5))
+    hashed = rows.withColumn("draw_hash", draw_hash(seed)).withColumn("hash_hi", hex_prefix_int("draw_hash", 1))
+    stage = write_table(hashed, stage_path, max_records_per_file=STAGE_ROWS_PER_FILE)
+
+    by_value = stage.groupBy(label, "hash_hi").agg(F.count(F.lit(1)).alias("c"))
+    if breaks is None:
+        breaks = weighted_breaks(by_value, label)
+    stratum = stratum_of(label, breaks)
+    counts = by_value.groupBy(stratum.alias("stratum"), "hash_hi").agg(F.sum("c").alias("c"))
+    cut = write_table(_cut(counts, ["stratum"], "hash_hi", None, p), f"{stage_path}_cut")
+
+    positioned = stage.select(
+        "*",
+        F.xxhash64(F.col("_metadata.file_path")).alias("stage_file"),
+        F.col("_metadata.row_index").alias("stage_row"),
     )
+    labelled = positioned.withColumn("stratum", stratum).join(F.broadcast(cut), ["stratum", "hash_hi"])
+    open_rows = labelled.where(F.col("state") == "part").withColumn("hash_lo", hex_prefix_int("draw_hash", 5))
     cols = keep + ["stratum", "drawn"]
     if open_rows.count() <= OPEN_RANK_LIMIT:
         order = Window.partitionBy("stratum", "hash_hi").orderBy("draw_hash", "stage_file", "stage_row")
@@ -155,7 +163,7 @@ def stratified_draw(rows: DataFrame, p: float, seed: int, stage_path: str, label
     else:
         need = open_rows.groupBy("stratum", "hash_hi").agg(F.first("rest").alias("need"))
         resolved = _resolve(
-            open_rows.drop("rest", "drawn"),
+            open_rows.drop("rest", "state"),
             ["stratum", "hash_hi"],
             need,
             ["hash_lo", "draw_hash", "stage_file"],
@@ -163,8 +171,8 @@ def stratified_draw(rows: DataFrame, p: float, seed: int, stage_path: str, label
             bounded={"hash_lo"},
         )
     resolved = write_table(resolved.select(*cols), f"{stage_path}_resolved")
-    done = staged.where(F.col("draw_state") == "decided")
-    return done.select(*cols).unionByName(resolved)
+    decided = labelled.where(F.col("state") != "part").withColumn("drawn", F.col("state") == "all")
+    return decided.select(*cols).unionByName(resolved)
 
 
 def _covered_by(drawn: DataFrame, undrawn: DataFrame, key: str, flag: str) -> DataFrame:

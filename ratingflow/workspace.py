@@ -12,6 +12,7 @@ first job that needs the split of a given input writes it, later jobs read it.
 from __future__ import annotations
 
 import tempfile
+from contextlib import contextmanager
 import threading
 import uuid
 
@@ -45,15 +46,42 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ratingflow/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings for the duration of a block, then restore them."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+# Open writers per task for a table partitioned on a few values (e.g. train/test):
+# rows go straight to their partition's file instead of being sorted first.
+FEW_PARTITION_WRITERS = "4"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 max_records_per_file: int | None = None) -> DataFrame:
-    """Write ``df`` as parquet at ``path`` and return a DataFrame reading it back."""
+    """Write ``df`` as parquet at ``path`` and return a DataFrame reading it back.
+
+    ``partition_by`` is meant for columns with a handful of values (sides of a
+    split, draw states); each task then keeps one open file per value.
+    """
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
-    w.parquet(path)
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": FEW_PARTITION_WRITERS} if partition_by else {}
+    with session_conf(df.sparkSession, settings):
+        w.parquet(path)
     # Read back with the written schema: an empty partitioned table has no files.
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -78,3 +106,11 @@ def memoized(spark: SparkSession, key: tuple, build):
     value = build()
     memo_put(spark, key, value)
     return value
+
+
+def forget(spark: SparkSession) -> None:
+    """Drop every cached split, fit and count of this Spark application."""
+    app = spark.sparkContext.applicationId
+    with _LOCK:
+        for key in [k for k in _MEMO if k[0] == app]:
+            del _MEMO[key]
