@@ -154,6 +154,14 @@ def cold_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def warm_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drawn rows of the main hold-out whose user and film both occur among undrawn rows."""
+    spec = HOLDOUTS["main"]
+    marked = marked_draw(spark, tables_dir, spec.p, spec.seed)
+    flagged = coverage_flags(marked, ["user_id", "item_id"])
+    return flagged.where(F.col("covered_user_id") & F.col("covered_item_id")).select(*RATING_COLUMNS)
+
+
 # ---------------------------------------------------------------------- models
 
 def model_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -535,6 +543,9 @@ COLD_TEST_ROWS_SQL = f"""WITH {_MAIN.strip()}, flags AS (
 )
 SELECT * FROM flags WHERE cold_user OR cold_item"""
 
+WARM_TEST_ROWS_SQL = f"""WITH {_MAIN.strip()}
+SELECT user_id, item_id, rating, ts FROM test"""
+
 MODEL_MEAN_SQL = f"""WITH {_MAIN.strip()}
 SELECT 'mu' AS effect, CAST(NULL AS VARCHAR) AS key_value, avg(rating) AS b, count(*) AS n FROM train"""
 

@@ -117,3 +117,25 @@ def test_schema_check_names_the_column(spark):
 
     with pytest.raises(SchemaMismatch, match="item_id"):
         check_columns(missing, RATINGS_COLUMNS, "ratings")
+
+
+def test_text_files_round_trip(spark, small_tables, scratch):
+    from ratingflow.sources.tables import read_ratings
+    from ratingflow.sources.text import read_items_text, read_ratings_text, write_ratings_text
+
+    ratings = read_ratings(spark, small_tables).where("rating IN (0.5,1,1.5,2,2.5,3,3.5,4,4.5,5)")
+    write_ratings_text(ratings, f"{scratch}/ratings")
+    typed, rejected = read_ratings_text(spark, f"{scratch}/ratings")
+    key = lambda t: tuple(str(x) for x in t)
+    assert sorted((tuple(r) for r in typed.collect()), key=key) == sorted((tuple(r) for r in ratings.collect()), key=key)
+    assert rejected.count() == 0
+
+    with open(f"{scratch}/items.dat", "w", encoding="utf-8") as fh:  # a made-up catalog drop
+        fh.write("3::A::B (2000)::Comedy\n9::Older (1990)::Drama\nbad::X (1999)::Drama\n9::Newer (1990)::Drama\n")
+    items, bad = read_items_text(spark, f"{scratch}/items.dat")
+    rows = sorted(((r["item_id"], r["title"], r["genres"], r["line_no"]) for r in items.collect()),
+                  key=lambda t: (t[0], t[3]))
+    assert [r[:3] for r in rows] == [(3, "A", "B (2000)::Comedy"), (9, "Older (1990)", "Drama"),
+                                     (9, "Newer (1990)", "Drama")]
+    assert rows[2][3] > rows[1][3]
+    assert [r["line"] for r in bad.collect()] == ["bad::X (1999)::Drama"]
