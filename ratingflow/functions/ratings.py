@@ -10,9 +10,12 @@ VALID_RATINGS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
 
 
 def is_valid_rating(col: str | Column = "rating") -> Column:
-    """True when the rating is one of 0.5, 1, ..., 5; false for null or off-scale values."""
+    """True when the rating is one of 0.5, 1, ..., 5; false for null or off-scale values.
+
+    Written as ``IS NOT NULL AND IN (...)`` so that both predicates reach the parquet scan.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.isin(VALID_RATINGS), F.lit(False))
+    return c.isNotNull() & c.isin(VALID_RATINGS)
 
 
 def rating_half_steps(col: str | Column = "rating") -> Column:
