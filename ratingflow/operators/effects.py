@@ -115,6 +115,10 @@ class AdditiveModel:
         ])
         return row.select(F.inline(pairs))
 
+    def prefix(self, k: int) -> "AdditiveModel":
+        """The model of the first ``k`` effects: a sequential fit's stages are its prefixes' fits."""
+        return AdditiveModel(self.mu, self.n_train, self.lambdas, self.stages[:k], self.label)
+
     # ----------------------------------------------------------------- output
     def effects(self, slot: int = 0) -> DataFrame:
         """Long form: ('mu', null, mu, n_train), then (effect, key_value, b, n) per key value."""
@@ -149,11 +153,13 @@ def key_text(dtype: T.DataType, col: Column) -> Column:
 
 
 def fit_additive(train: DataFrame, effects: list[tuple[str, str]], lambdas: list[float] | float,
-                 out_dir: str, label: str = "rating") -> AdditiveModel:
+                 out_dir: str, label: str = "rating", start: AdditiveModel | None = None) -> AdditiveModel:
     """Fit effects in order on ``train`` for one or many penalties.
 
     ``effects`` lists ``(name, key column)`` pairs in fitting order. Effect tables
     are written under ``out_dir/<name>``. Rows with a null label are rejected.
+    ``start`` is an already fitted model of the first effects on the same rows and
+    penalties; only the remaining effects are then fitted.
     """
     if isinstance(lambdas, (int, float)):
         lambdas = [float(lambdas)]
@@ -162,16 +168,24 @@ def fit_additive(train: DataFrame, effects: list[tuple[str, str]], lambdas: list
         raise ValueError(f"at most {MAX_SLOTS} penalties per fit; fit larger grids in chunks")
     keys = [k for _, k in effects]
     rows = train.select(label, *dict.fromkeys(keys))
-    stats = rows.agg(F.avg(label).alias("mu"), F.count(F.lit(1)).alias("n"),
-                     F.count(label).alias("n_label")).first()
-    if stats["n"] == 0:
-        raise ValueError("cannot fit on an empty training table")
-    if stats["n_label"] != stats["n"]:
-        raise ValueError(f"training table has {stats['n'] - stats['n_label']} null labels")
-    mu = float(stats["mu"])
-    model = AdditiveModel(mu=mu, n_train=int(stats["n"]), lambdas=lambdas, stages=[], label=label)
-    base_resid = F.col(label) - F.lit(mu)
+    if start is not None:
+        done = [(st.name, st.key) for st in start.stages]
+        if done != effects[:len(done)] or start.lambdas != lambdas:
+            raise ValueError("start must fit the leading effects at the same penalties")
+        model = start.prefix(len(done))
+    else:
+        stats = rows.agg(F.avg(label).alias("mu"), F.count(F.lit(1)).alias("n"),
+                         F.count(label).alias("n_label")).first()
+        if stats["n"] == 0:
+            raise ValueError("cannot fit on an empty training table")
+        if stats["n_label"] != stats["n"]:
+            raise ValueError(f"training table has {stats['n'] - stats['n_label']} null labels")
+        model = AdditiveModel(mu=float(stats["mu"]), n_train=int(stats["n"]), lambdas=lambdas, stages=[],
+                              label=label)
+    base_resid = F.col(label) - F.lit(model.mu)
     for j, (name, key) in enumerate(effects):
+        if j < len(model.stages):
+            continue
         joined = model._attach(rows, None) if model.stages else rows
         sums = []
         for i in range(len(lambdas)):
@@ -184,7 +198,7 @@ def fit_additive(train: DataFrame, effects: list[tuple[str, str]], lambdas: list
         table = agg.select(F.col(key).alias(f"k_{j}"), F.col("n").alias(f"n_{j}"), b.alias(f"b_{j}"))
         written = write_table(table, f"{out_dir}/{name}")
         n_rows = written.count()
-        model.stages.append(Stage(name=name, key=key, table=written, rows=n_rows, index=j))
+        model.stages = model.stages + [Stage(name=name, key=key, table=written, rows=n_rows, index=j)]
     return model
 
 

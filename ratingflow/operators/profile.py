@@ -281,8 +281,12 @@ def duplicate_ratings(ratings: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ sketches
 
-def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact row count and HyperLogLog++ estimates of distinct users, films and pairs."""
+def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.0075) -> DataFrame:
+    """Exact row count and HyperLogLog++ estimates of distinct users, films and pairs.
+
+    The default relative standard deviation (32 768 registers, about 0.6 %) keeps each
+    estimate well inside 2 % of the exact count while the sketch stays small.
+    """
     return ratings.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("user_id", rsd).alias("n_users"),

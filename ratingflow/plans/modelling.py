@@ -40,17 +40,44 @@ AGE_LOOKUP = {"age": "snapped_age"}
 
 # --------------------------------------------------------------------- fitting
 
+# Effect orders fitted by the jobs; a fit of a prefix reuses a longer fit's stages.
+FIT_ORDERS = [[ITEM, USER, AGE], [ITEM, USER, WEEK, GENRES], [USER]]
+
+
 def fitted(spark: SparkSession, tables_dir: str, kind: str, effects: list[tuple[str, str]],
            lambdas: list[float]) -> AdditiveModel:
-    """The model fitted on the named hold-out's train side, fitted once per application."""
+    """The model fitted on the named hold-out's train side, fitted once per application.
+
+    A sequential fit's first stages are the fits of its prefixes, so a request for
+    a prefix of an existing fit (same hold-out, same penalties) is answered from it,
+    and a longer request extends the longest existing prefix.
+    """
+    base = tables_dir.rstrip("/")
+
+    def key(effs):
+        return ("fit", base, kind, tuple(effs), tuple(lambdas))
+
+    hit = memo_get(spark, key(effects))
+    if hit is not None:
+        return hit
+    for order in FIT_ORDERS:
+        if order[:len(effects)] == effects and len(order) > len(effects):
+            for n in range(len(order), len(effects), -1):
+                longer = memo_get(spark, key(order[:n]))
+                if longer is not None:
+                    return longer.prefix(len(effects))
+    start = None
+    for n in range(len(effects) - 1, 0, -1):
+        start = memo_get(spark, key(effects[:n]))
+        if start is not None:
+            break
 
     def build():
         train, _ = holdout_sides(spark, tables_dir, kind)
         out = run_dir(spark, f"fit_{kind}_{'_'.join(n for n, _ in effects)}")
-        return fit_additive(train, effects, lambdas, out)
+        return fit_additive(train, effects, lambdas, out, start=start)
 
-    key = ("fit", tables_dir.rstrip("/"), kind, tuple(effects), tuple(lambdas))
-    return memoized(spark, key, build)
+    return memoized(spark, key(effects), build)
 
 
 def scored_test(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
@@ -90,12 +117,24 @@ def _best(curve: DataFrame) -> tuple[float, float]:
     return float(row["lambda"]), float(row["rmse"])
 
 
+def _grid_fit_covering(spark: SparkSession, tables_dir: str, kind: str, effects) -> AdditiveModel | None:
+    base = tables_dir.rstrip("/")
+    for order in [effects] + [o for o in FIT_ORDERS if o[:len(effects)] == effects]:
+        for n in range(len(order), len(effects) - 1, -1):
+            hit = memo_get(spark, ("fit", base, kind, tuple(order[:n]), tuple(LAMBDA_GRID)))
+            if hit is not None and n >= len(effects):
+                return hit.prefix(len(effects))
+    return None
+
+
 def fitted_at(spark: SparkSession, tables_dir: str, kind: str, effects: list[tuple[str, str]],
               lam: float) -> tuple[AdditiveModel, int]:
-    """A model at one penalty: the slot of an existing grid fit, else a one-penalty fit."""
-    key = ("fit", tables_dir.rstrip("/"), kind, tuple(effects), tuple(LAMBDA_GRID))
-    if lam in LAMBDA_GRID and memo_get(spark, key) is not None:
-        return memo_get(spark, key), LAMBDA_GRID.index(lam)
+    """A model at one penalty: the slot of an existing grid fit (or of one whose
+    leading effects these are), else a one-penalty fit."""
+    if lam in LAMBDA_GRID:
+        grid = _grid_fit_covering(spark, tables_dir, kind, effects)
+        if grid is not None:
+            return grid, LAMBDA_GRID.index(lam)
     return fitted(spark, tables_dir, kind, effects, [lam]), 0
 
 
