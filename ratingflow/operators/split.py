@@ -139,7 +139,8 @@ def stratified_draw(rows: DataFrame, p: float, seed: int, stage_path: str, label
     the cut broadcast (one row per stratum and 16-bit bucket).
     """
     keep = rows.columns
-    hashed = rows.withColumn("draw_hash", draw_hash(seed)).withColumn("hash_hi", hex_prefix_int("draw_hash", 1))
+    # Only the hash's first 16 bits are stored; the few undecided rows recompute it all.
+    hashed = rows.withColumn("hash_hi", hex_prefix_int(draw_hash(seed), 1))
     stage = write_table(hashed, stage_path, max_records_per_file=STAGE_ROWS_PER_FILE)
 
     by_value = stage.groupBy(label, "hash_hi").agg(F.count(F.lit(1)).alias("c"))
@@ -155,7 +156,11 @@ def stratified_draw(rows: DataFrame, p: float, seed: int, stage_path: str, label
         F.col("_metadata.row_index").alias("stage_row"),
     )
     labelled = positioned.withColumn("stratum", stratum).join(F.broadcast(cut), ["stratum", "hash_hi"])
-    open_rows = labelled.where(F.col("state") == "part").withColumn("hash_lo", hex_prefix_int("draw_hash", 5))
+    open_rows = (
+        labelled.where(F.col("state") == "part")
+        .withColumn("draw_hash", draw_hash(seed))
+        .withColumn("hash_lo", hex_prefix_int("draw_hash", 5))
+    )
     cols = keep + ["stratum", "drawn"]
     if open_rows.count() <= OPEN_RANK_LIMIT:
         order = Window.partitionBy("stratum", "hash_hi").orderBy("draw_hash", "stage_file", "stage_row")

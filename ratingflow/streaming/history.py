@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.operators.joins import MAX_BROADCAST_ROWS, row_count
 from ratingflow.sources.feed import REJECTED_FEED_COLUMNS, parse_rating_lines
 from ratingflow.streaming.batches import read_batches, write_batch
 from ratingflow.streaming.feed import _run, read_feed_stream
@@ -26,9 +27,16 @@ APPENDED_SCHEMA = "user_id bigint, item_id bigint, rating double, ts bigint"
 
 
 def new_ratings(history: DataFrame, feed_rows: DataFrame) -> DataFrame:
-    """Distinct feed ratings whose four values do not occur together in ``history``."""
+    """Distinct feed ratings whose four values do not occur together in ``history``.
+
+    A micro-batch's candidates are few next to the history: when their count is
+    small they are broadcast, the history is only scanned (not shuffled) for rows
+    matching them, and the anti-join then runs between two small sets.
+    """
     candidates = feed_rows.select(*RATING_KEY).distinct()
     known = history.select(*RATING_KEY).where(F.col("rating").isNotNull())
+    if row_count(candidates) <= MAX_BROADCAST_ROWS:
+        known = known.join(F.broadcast(candidates), RATING_KEY, "left_semi")
     return candidates.join(known, RATING_KEY, "left_anti")
 
 
