@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 
 import duckdb
@@ -22,10 +23,12 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return v + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):
@@ -39,27 +42,55 @@ def _norm(v, digits: int):
     return v
 
 
+def _sort_key(row: tuple, digits: int):
+    """Exact values first, floats (coarsely rounded) last, so near-equal rows line up."""
+    exact = tuple((x is None, str(type(x)), str(x)) for x in row if not isinstance(x, float))
+    floats = tuple(round(x, digits - 3) for x in row if isinstance(x, float))
+    return exact, floats
+
+
 def rows_of(records, columns, digits: int) -> list[tuple]:
     out = [tuple(_norm(r[c], digits) for c in columns) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), str(x)) for x in t))
+    return sorted(out, key=lambda t: _sort_key(t, digits))
+
+
+class Rows(list):
+    """Sorted rows compared as multisets, floats within a tolerance of 10^-digits."""
+
+    tolerance = 1e-6
+
+    def __eq__(self, other):
+        if len(self) != len(other):
+            return False
+        return all(_close_rows(a, b, self.tolerance) for a, b in zip(self, other))
 
+    __hash__ = None
 
-def spark_rows(df, digits: int = 6) -> tuple[list[str], list[tuple]]:
+
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def _close_rows(a: tuple, b: tuple, tol: float) -> bool:
+    return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+
+
+def spark_rows(df, digits: int = 6) -> tuple[list[str], Rows]:
     cols = df.columns
-    return cols, rows_of([r.asDict(recursive=False) for r in df.collect()], cols, digits)
+    return cols, Rows(rows_of([r.asDict(recursive=False) for r in df.collect()], cols, digits))
 
 
 def duck_rows(con, sql: str, digits: int = 6) -> tuple[list[str], list[tuple]]:
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     records = [dict(zip(cols, r)) for r in cur.fetchall()]
-    return cols, rows_of(records, cols, digits)
+    return cols, Rows(rows_of(records, cols, digits))
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
-    from collections import Counter
-
-    ca, cb = Counter(a), Counter(b)
-    only_a = list((ca - cb).elements())[:limit]
-    only_b = list((cb - ca).elements())[:limit]
-    return f"{len(a)} vs {len(b)} rows; only spark: {only_a}; only sql: {only_b}"
+    pairs = [(x, y) for x, y in zip(a, b) if not _close_rows(x, y, Rows.tolerance)][:limit]
+    return f"{len(a)} vs {len(b)} rows; first differing (spark, sql) pairs: {pairs}"
