@@ -14,7 +14,7 @@ from ratingflow.operators.effects import AdditiveModel, fit_additive
 from ratingflow.operators.features import feature_rows, film_dimension
 from ratingflow.operators.joins import broadcast_if_small
 from ratingflow.operators.nearest import snap
-from ratingflow.plans.modelling import _fit_sql, _effects_rows
+from ratingflow.plans.modelling import effects_rows_sql, fit_sql
 from ratingflow.plans.profiling import VALID_RATING_LIST, WEEK_OF_TS, WHITE_SPACE_CLASS, films_sql
 from ratingflow.sources import feed
 from ratingflow.sources.catalog import upsert_catalog as merge_catalog
@@ -267,9 +267,9 @@ train AS (
   WHERE h.rating IN {VALID_RATING_LIST}
 ),
 lams AS (SELECT CAST(5.5 AS DOUBLE) AS lam),
-{_fit_sql(["item", "user", "age"])}"""
+{fit_sql(["item", "user", "age"])}"""
 
-NIGHTLY_REFIT_SQL = f"WITH {_NIGHTLY_TRAIN} {_effects_rows(['item', 'user', 'age'])}"
+NIGHTLY_REFIT_SQL = f"WITH {_NIGHTLY_TRAIN} {effects_rows_sql(['item', 'user', 'age'])}"
 
 SCORE_NEW_RATINGS_SQL = f"""WITH {_NIGHTLY_TRAIN},
 new_rows AS (

@@ -494,7 +494,7 @@ def _fixed(lam: float) -> str:
     return f"lams AS (SELECT CAST({lam} AS DOUBLE) AS lam)"
 
 
-def _fit_sql(effects: list[str]) -> str:
+def fit_sql(effects: list[str]) -> str:
     """CTEs ``mu`` and ``e1 .. em``: effects per key value and penalty, in order."""
     parts = [
         "mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM train)",
@@ -541,7 +541,7 @@ def _score_sql(effects: list[str], snapped: bool = False) -> str:
     )
 
 
-def _effects_rows(effects: list[str], where: str = "") -> str:
+def effects_rows_sql(effects: list[str], where: str = "") -> str:
     """The long model table from ``mu`` and ``e1 .. em``."""
     selects = ["SELECT 'mu' AS effect, CAST(NULL AS VARCHAR) AS key_value, mu AS b, n FROM mu"]
     for j, name in enumerate(effects, start=1):
@@ -550,15 +550,15 @@ def _effects_rows(effects: list[str], where: str = "") -> str:
 
 
 def _model_sql(split: str, effects: list[str], lam: float) -> str:
-    return f"WITH {split.strip()}, {_fixed(lam)}, {_fit_sql(effects)} {_effects_rows(effects)}"
+    return f"WITH {split.strip()}, {_fixed(lam)}, {fit_sql(effects)} {effects_rows_sql(effects)}"
 
 
 def _sweep_sql(split: str, effects: list[str], snapped: bool = False) -> str:
-    return f"WITH {split.strip()}, {_GRID}, {_fit_sql(effects)}, {_score_sql(effects, snapped)} SELECT * FROM curve"
+    return f"WITH {split.strip()}, {_GRID}, {fit_sql(effects)}, {_score_sql(effects, snapped)} SELECT * FROM curve"
 
 
 def _best_sql(split: str, effects: list[str], snapped: bool = False) -> str:
-    return (f"WITH {split.strip()}, {_GRID}, {_fit_sql(effects)}, {_score_sql(effects, snapped)}, "
+    return (f"WITH {split.strip()}, {_GRID}, {fit_sql(effects)}, {_score_sql(effects, snapped)}, "
             "best AS (SELECT \"lambda\", rmse FROM curve ORDER BY rmse, \"lambda\" LIMIT 1)")
 
 
@@ -603,13 +603,13 @@ BEST_LAMBDA_SQL = _best_sql(_MAIN, ["item", "user", "age"], snapped=True) + " SE
 
 MODEL_REG_ITEM_USER_SQL = (
     _best_sql(_MAIN, ["item", "user"])
-    + " " + _effects_rows(["item", "user"], "WHERE lam = (SELECT \"lambda\" FROM best)")
+    + " " + effects_rows_sql(["item", "user"], "WHERE lam = (SELECT \"lambda\" FROM best)")
     + " UNION ALL SELECT 'lambda', NULL, \"lambda\", NULL FROM best"
 )
 
 MODEL_REG_ITEM_USER_AGE_SQL = (
     _best_sql(_MAIN, ["item", "user", "age"], snapped=True)
-    + " " + _effects_rows(["item", "user", "age"], "WHERE lam = (SELECT \"lambda\" FROM best)")
+    + " " + effects_rows_sql(["item", "user", "age"], "WHERE lam = (SELECT \"lambda\" FROM best)")
     + " UNION ALL SELECT 'lambda', NULL, \"lambda\", NULL FROM best"
 )
 
@@ -632,13 +632,13 @@ EVALUATE_PREDICTIONS_SQL = (
     " FROM scored WHERE lam = (SELECT \"lambda\" FROM best)"
 )
 
-TOP_ITEM_EFFECTS_SQL = f"""WITH {_MAIN.strip()}, {_fixed(0.0)}, {_fit_sql(["item"])}
+TOP_ITEM_EFFECTS_SQL = f"""WITH {_MAIN.strip()}, {_fixed(0.0)}, {fit_sql(["item"])}
 SELECT CAST(row_number() OVER (ORDER BY e1.b DESC, e1.k) AS INTEGER) AS rank, e1.k AS item_id, m.title, e1.b, e1.n
 FROM e1 LEFT JOIN movies m ON m.item_id = e1.k
 ORDER BY rank LIMIT 10"""
 
 FOUR_EFFECT_REPORT_SQL = f"""WITH {_FOUR_KEY.strip()}, {_fixed(5.5)},
-{_fit_sql(["item", "user", "week", "genres"])}, {_score_sql(["item", "user", "week", "genres"])}
+{fit_sql(["item", "user", "week", "genres"])}, {_score_sql(["item", "user", "week", "genres"])}
 SELECT (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n_test,
        (SELECT mu FROM mu) AS mu, (SELECT rmse FROM curve) AS rmse"""
 
@@ -647,7 +647,7 @@ def _rmse_at(split: str, effects: list[str], lam: float, snapped: bool = False)
     if not effects:
         return (f"(WITH {split.strip()}, mu AS (SELECT avg(rating) AS mu FROM train) "
                 "SELECT sqrt(avg(pow(mu.mu - rating, 2))) FROM test CROSS JOIN mu)")
-    return (f"(WITH {split.strip()}, {_fixed(lam)}, {_fit_sql(effects)}, {_score_sql(effects, snapped)} "
+    return (f"(WITH {split.strip()}, {_fixed(lam)}, {fit_sql(effects)}, {_score_sql(effects, snapped)} "
             "SELECT rmse FROM curve)")
 
 
@@ -690,5 +690,5 @@ UNION ALL SELECT 9, 'Regularized Movie + User + time + genre Effect Model', 5.5,
   {_rmse_at(_MAIN, ["item", "user", "week", "genres"], 5.5)}
 """
 
-EFFECT_HISTOGRAM_SQL = f"""WITH {_MAIN.strip()}, {_fixed(0.0)}, {_fit_sql(["item"])}
+EFFECT_HISTOGRAM_SQL = f"""WITH {_MAIN.strip()}, {_fixed(0.0)}, {fit_sql(["item"])}
 {bins_sql("SELECT b AS x FROM e1", 10)}"""
