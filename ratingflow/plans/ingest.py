@@ -40,8 +40,10 @@ def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     def build():
         out = run_dir(spark, "ingest_rating_lines")
         lines = read_rating_lines(spark, tables_dir)
-        write_table(feed.rejected_ratings(lines), f"{out}/rejected")
-        return write_table(feed.typed_ratings(lines), f"{out}/ratings")
+        # Parse every line once; both outputs read the parsed table split by validity.
+        parsed = write_table(feed.parse_rating_lines(lines), f"{out}/parsed", partition_by=["valid"])
+        write_table(parsed.where(~F.col("valid")).select(*feed.REJECTED_FEED_COLUMNS), f"{out}/rejected")
+        return write_table(feed.drop_replays(parsed.where(F.col("valid"))), f"{out}/ratings")
 
     return memoized(spark, ("ingest_rating_lines", _key(tables_dir)), build)
 
