@@ -2,7 +2,8 @@
 
 Used to look up age effects for ages never seen in training. Both sides are first
 reduced to their distinct non-null keys, so the ordered scan below runs over a key
-domain (film ages: a few hundred values), never over the fact table.
+domain, never over the fact table, and that scan is range-partitioned, so a large
+domain (e.g. timestamps for an as-of lookup) spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -13,28 +14,53 @@ from pyspark.sql import functions as F
 from ratingflow.operators.joins import broadcast_if_small
 
 
-def nearest_key_map(probe: DataFrame, reference: DataFrame, key: str, out: str | None = None) -> DataFrame:
+def nearest_key_map(probe: DataFrame, reference: DataFrame, key: str, out: str | None = None,
+                    partitions: int | None = None) -> DataFrame:
     """One row per distinct non-null probe key: ``key`` and ``out`` (the nearest reference key).
 
     Distance is the absolute difference; a tie between a smaller and a larger
     reference key picks the smaller. A key present in the reference snaps to itself.
     Null probe keys are not snapped and not listed.
+
+    The distinct keys of both sides are range-partitioned; each key finds its previous
+    and next reference key inside its partition, and the last/first reference key of
+    the neighbouring partitions (one row per partition) fills in across borders, so no
+    task ever sees more than one key range.
     """
     out = out or f"snapped_{key}"
+    spark = probe.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ref = reference.select(key).where(F.col(key).isNotNull()).distinct().withColumn("is_ref", F.lit(True))
     prb = probe.select(key).where(F.col(key).isNotNull()).distinct().withColumn("is_ref", F.lit(False))
     keys = ref.unionByName(prb).groupBy(key).agg(
         F.max("is_ref").alias("is_ref"),
         F.max((~F.col("is_ref")).cast("int")).alias("is_probe"),
     )
+    ranged = keys.repartitionByRange(n, key).withColumn("_part", F.spark_partition_id())
     ref_key = F.when(F.col("is_ref"), F.col(key))
-    before = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = Window.orderBy(key).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    scanned = keys.withColumns({
-        "prev_ref": F.last(ref_key, ignorenulls=True).over(before),
-        "next_ref": F.first(ref_key, ignorenulls=True).over(after),
-    })
-    k, lo, hi = F.col(key), F.col("prev_ref"), F.col("next_ref")
+
+    bounds = ranged.groupBy("_part").agg(F.max(ref_key).alias("_last_ref"), F.min(ref_key).alias("_first_ref"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    later = Window.orderBy("_part").rowsBetween(1, Window.unboundedFollowing)
+    carry = bounds.select(
+        "_part",
+        F.last("_last_ref", ignorenulls=True).over(earlier).alias("_carry_prev"),
+        F.first("_first_ref", ignorenulls=True).over(later).alias("_carry_next"),
+    )
+
+    before = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    scanned = (
+        ranged.where(F.col("is_ref") | (F.col("is_probe") == 1))
+        .withColumns({
+            "prev_ref": F.last(ref_key, ignorenulls=True).over(before),
+            "next_ref": F.first(ref_key, ignorenulls=True).over(after),
+        })
+        .join(F.broadcast(carry), "_part")
+    )
+    k = F.col(key)
+    lo = F.coalesce(F.col("prev_ref"), F.col("_carry_prev"))
+    hi = F.coalesce(F.col("next_ref"), F.col("_carry_next"))
     snapped = (
         F.when(lo.isNull(), hi)
         .when(hi.isNull(), lo)

@@ -224,3 +224,17 @@ def test_global_rank_is_gap_free(spark):
     got = sorted((r["rank"], -r["n"], r["item_id"]) for r in ranked)
     assert [(a, b) for _, a, b in got] == expected
     assert [r for r, _, _ in got] == list(range(1, 201))
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_nearest_key_across_partition_borders(spark, partitions):
+    import random
+
+    rng = random.Random(7)
+    train_keys = sorted(rng.sample(range(-500, 500), 40))
+    test_keys = rng.sample(range(-600, 600), 200)
+    train = spark.createDataFrame([(k,) for k in train_keys], "age int")
+    test = spark.createDataFrame([(k,) for k in test_keys] + [(None,)], "age int")
+    got = {r["age"]: r["snapped_age"] for r in nearest_key_map(test, train, "age", partitions=partitions).collect()}
+    want = {k: min(train_keys, key=lambda t: (abs(t - k), t)) for k in test_keys}
+    assert got == want
