@@ -65,8 +65,10 @@ def ingest_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     def build():
         out = run_dir(spark, "ingest_movie_lines")
         lines = read_movie_lines(spark, tables_dir)
-        write_table(feed.rejected_movies(lines), f"{out}/rejected")
-        return write_table(feed.typed_movies(lines), f"{out}/movies")
+        parsed = write_table(feed.parse_movie_lines(lines), f"{out}/parsed", partition_by=["valid"])
+        write_table(parsed.where(~F.col("valid")).select("line_no", "line"), f"{out}/rejected")
+        return write_table(parsed.where(F.col("valid")).select("line_no", "item_id", "title", "genres"),
+                           f"{out}/movies")
 
     return memoized(spark, ("ingest_movie_lines", _key(tables_dir)), build)
 
