@@ -196,17 +196,19 @@ def coverage_flags(marked: DataFrame, keys: list[str]) -> DataFrame:
     return drawn
 
 
-def holdout(marked: DataFrame, keys: list[str], cold: str, path: str) -> tuple[DataFrame, DataFrame]:
+def holdout(marked: DataFrame, keys: list[str], cold: str, path: str,
+            columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split a marked draw into train and test and write them in one pass.
 
     A drawn row is test when every key value also occurs among undrawn rows. Other
     drawn rows move to train (``cold="train"``) or are dropped (``cold="drop"``).
     The table at ``path`` is partitioned by ``side``, so ``side=train`` and
-    ``side=test`` are the two tables; the returned DataFrames read them.
+    ``side=test`` are the two tables; the returned DataFrames read them. ``columns``
+    limits what is written (default: every column but ``drawn``).
     """
     if cold not in ("train", "drop"):
         raise ValueError(f"cold must be 'train' or 'drop', not {cold!r}")
-    cols = [c for c in marked.columns if c != "drawn"]
+    cols = columns or [c for c in marked.columns if c != "drawn"]
     flagged = coverage_flags(marked, keys)
     all_covered = F.lit(True)
     for key in keys:

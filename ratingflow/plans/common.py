@@ -1,7 +1,8 @@
 """Shared inputs of the jobs: the modelling rows and the hold-out splits.
 
 Each split is drawn and written once per Spark application and input folder; every
-job that fits or scores on it reads the written train and test tables.
+job that fits or scores on it reads the written train and test tables, which hold
+the rating columns only, with film and time features joined on read.
 """
 
 from __future__ import annotations
@@ -11,7 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.operators.features import feature_rows
+from ratingflow.functions.time import nearest_sunday_week
+from ratingflow.operators.features import (
+    RATING_COLUMNS,
+    add_age,
+    add_time_features,
+    valid_ratings,
+    with_film_features,
+)
+from ratingflow.operators.joins import broadcast_if_small
 from ratingflow.operators.split import holdout, stratified_draw
 from ratingflow.sources.tables import read_movies, read_ratings
 from ratingflow.workspace import memoized, run_dir
@@ -47,31 +56,49 @@ def _key(tables_dir: str) -> str:
     return tables_dir.rstrip("/")
 
 
+def with_film_and_time(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """Rating rows with film title, genres, release year, rating year, week and age.
+
+    Film columns come from the catalog (parsed once per film, broadcast after a size
+    check), time columns from ``ts``; written tables therefore hold only the ratings.
+    """
+    return add_age(add_time_features(with_film_features(rows, movies))).select(*MODEL_ROW_COLUMNS)
+
+
 def modelling_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid ratings with film title, genres, release year, rating year, week and age."""
-    ratings = read_ratings(spark, tables_dir)
-    movies = read_movies(spark, tables_dir)
-    return feature_rows(ratings, movies).select(*MODEL_ROW_COLUMNS)
+    return with_film_and_time(valid_ratings(read_ratings(spark, tables_dir)), read_movies(spark, tables_dir))
 
 
 def marked_draw(spark: SparkSession, tables_dir: str, p: float, seed: int) -> DataFrame:
-    """Modelling rows with ``stratum`` and ``drawn`` for the seeded draw; written once."""
+    """Valid ratings with ``stratum`` and ``drawn`` for the seeded draw; written once."""
 
     def build() -> DataFrame:
         base = run_dir(spark, f"draw_p{p}_s{seed}")
-        return stratified_draw(modelling_rows(spark, tables_dir), p, seed, f"{base}/stage")
+        rows = valid_ratings(read_ratings(spark, tables_dir))
+        return stratified_draw(rows, p, seed, f"{base}/stage")
 
     return memoized(spark, ("draw", _key(tables_dir), p, seed), build)
 
 
 def holdout_sides(spark: SparkSession, tables_dir: str, kind: str) -> tuple[DataFrame, DataFrame]:
-    """The written (train, test) tables of the named hold-out."""
+    """The (train, test) sides of the named hold-out, with film and time features.
+
+    The written tables hold the four rating columns; coverage keys that are not
+    rating columns (week, genres) are derived for the split and not stored.
+    """
     spec = HOLDOUTS[kind]
 
     def build():
         base = run_dir(spark, f"holdout_{kind}")
+        movies = read_movies(spark, tables_dir)
         marked = marked_draw(spark, tables_dir, spec.p, spec.seed).drop("stratum")
-        return holdout(marked, list(spec.keys), spec.cold, f"{base}/sides")
+        if "week" in spec.keys:
+            marked = marked.withColumn("week", nearest_sunday_week("ts"))
+        if "genres" in spec.keys:
+            marked = marked.join(broadcast_if_small(movies.select("item_id", "genres")), "item_id", "left")
+        train, test = holdout(marked, list(spec.keys), spec.cold, f"{base}/sides", columns=RATING_COLUMNS)
+        return with_film_and_time(train, movies), with_film_and_time(test, movies)
 
     return memoized(spark, ("holdout", _key(tables_dir), kind), build)
 
