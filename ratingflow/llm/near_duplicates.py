@@ -8,8 +8,8 @@ arrival is later than all registers' first ones.
 
 Documents that agree in a whole band of registers are compared with the band's first
 document by the Jaccard similarity of their shingle sets. Where a band still spans several
-classes, all its pairs between different classes are compared too, so a class is exactly a
-connected component of the similar pairs that share a band. Equal texts are compared once.
+classes, their texts are compared with each other in blocks, so a class is a connected
+component of similar pairs and no link is lost. Equal texts are compared once.
 
 Defined results: texts without a word (null, empty, blank) are alone in their classes; texts
 of one to four words have a single shingle. Rows that repeat an id are one document. A null
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.llm.components import connected_components
+from ratingflow.llm.repeats import KeyExchange, group_number, text_bytes
 from ratingflow.llm.texts import PrefixHash, Texts, mix, slices
 from ratingflow.workspace import run_dir, write_table
 
@@ -34,6 +35,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # At a similarity of 0.8 a pair misses all 25 bands of 5 registers once in 20,000 times.
 BANDS, BAND_REGISTERS = 25, 5
+# What one side of a comparison within a family of related texts holds at most.
+BLOCK_TEXTS, BLOCK_BYTES = 500, 1 << 20
 
 
 def shingles(texts: Texts, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,6 +127,96 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1)], ["a", "b"]).filter(pa.array(alike))
 
 
+def _in_company(bands: DataFrame) -> DataFrame:
+    """The rows (id, band) whose band has several documents."""
+    shared = bands.groupBy("band").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x <> y").select("band")
+    return bands.join(shared, "band", "left_semi")
+
+
+def _comparable(texts: DataFrame) -> DataFrame:
+    """Ids of the texts that can be similar to another one.
+
+    Two texts of similarity s share at least s of the shingles of either. So a text with more
+    than 1 - s of its shingles found nowhere else has no partner, however many documents
+    share its bands: this sets apart the loose relatives around a large group of copies.
+    """
+    size = text_bytes(texts, "text")
+    exchange = KeyExchange(size // 5)
+    groups = texts.withColumn("part", group_number(size, "id"))
+
+    def all_shingles(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Text number and hash of each text's shingles."""
+        doc, codes, done = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+        for part in slices(rows["text"]):
+            of, code, _ = shingles(part)
+            doc.append(of + done)
+            codes.append(code)
+            done += len(part)
+        return np.concatenate(doc), np.concatenate(codes)
+
+    def choose(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        doc, codes = all_shingles(rows)
+        keys, number, count = np.unique(codes, return_inverse=True, return_counts=True)
+        alone = ~(exchange.flags(keys, answers) | (count > 1))[number]
+        few = np.bincount(doc[alone], minlength=len(rows)) <= (1 - SIMILARITY) * np.bincount(doc, minlength=len(rows)) + 1e-9
+        return rows.select(["id"]).filter(pa.array(few))
+
+    answers = exchange.shared(groups, "part", lambda rows: np.unique(all_shingles(rows)[1]))
+    return groups.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(choose, texts.select("id").schema)
+
+
+def _links_within(rows: pa.Table) -> pa.Table:
+    """Pairs of classes (a, b) that a similar pair of texts joins, one text from each side."""
+    doc, codes, done = [], [], 0
+    for texts in slices(rows["text"]):
+        of, code, _ = shingles(texts)
+        doc.append(of + done)
+        codes.append(code)
+        done += len(texts)
+    doc = np.concatenate(doc)
+    _, number, count = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+    size = np.bincount(doc, minlength=len(rows))
+    shared = count[number] > 1
+    column = np.unique(number[shared], return_inverse=True)[1]
+    doc = doc[shared]
+    order = np.argsort(column, kind="stable")
+    doc, column = doc[order], column[order]
+    left = rows["block"].to_numpy() == rows["first"][0].as_py()
+    right = ~left if not left.all() else left
+    common = np.zeros((left.sum(), right.sum()), np.float32)
+    width = 4096
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        i, j = np.searchsorted(column, [begin, begin + width])
+        has = np.zeros((len(rows), width), np.float32)
+        has[doc[i:j], column[i:j] - begin] = 1
+        common += has[left] @ has[right].T
+    either = size[left][:, None] + size[right] - common
+    x, y = np.nonzero((common >= SIMILARITY * either - 1e-6) & (common > 0))
+    classes = rows.select(["class"]).combine_chunks()["class"]
+    pairs = pa.table({"a": classes.take(pa.array(np.flatnonzero(left)[x])), "b": classes.take(pa.array(np.flatnonzero(right)[y]))})
+    return pairs.filter(pa.compute.not_equal(pairs["a"], pairs["b"])).group_by(["a", "b"]).aggregate([])
+
+
+def _links_between_classes(texts: DataFrame, unsettled: DataFrame, id_type: str) -> DataFrame:
+    """Pairs of classes (a, b) with a similar pair of texts, among ``unsettled`` (band, id, class).
+
+    Texts that share bands, directly or through others, form a family. A family is dealt to
+    blocks of bounded size, and a task compares two blocks; only links leave it, never pairs.
+    """
+    leaders = unsettled.groupBy("band").agg(F.min("id").alias("b"))
+    families = connected_components(unsettled.select("band", F.col("id").alias("a")).join(leaders, "band").select("a", "b"))
+    members = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
+    rows = texts.join(members, "id").join(unsettled.select("id", "class").distinct(), "id")
+    rows = write_table(rows.select("id", "class", "family", "text"), run_dir(texts.sparkSession, "families"))
+    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES)
+    dealt = rows.join(rows.groupBy("family").agg(F.ceil(blocks).cast("int").alias("blocks")), "family")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "class", "family", "text", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
+    )
+    return paired.groupBy("family", "first", "second").applyInArrow(_links_within, f"a {id_type}, b {id_type}")
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, class_id) for every row of ``docs``; a class is named by its smallest id."""
     base = run_dir(docs.sparkSession, "near_duplicates")
@@ -135,10 +228,12 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     # One document stands for all copies of its text.
     firsts = sketches.groupBy("copy").agg(F.min("id").alias("first"))
     bands = sketches.groupBy("copy").agg(F.min(F.struct("id", "bands")).alias("x")).select("x.id", F.explode("x.bands").alias("band"))
-    leaders = bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader <> last")
-    members = write_table(bands.join(leaders.drop("last"), "band"), f"{base}/members")
+    members = write_table(_in_company(bands), f"{base}/members")
     candidates = members.select("id").distinct()
     texts = write_table(docs.join(candidates, "id", "left_semi").dropDuplicates(["id"]), f"{base}/texts")
+    members = _in_company(members.join(_comparable(texts), "id", "left_semi"))
+    leaders = members.groupBy("band").agg(F.min("id").alias("leader"))
+    members = write_table(members.join(leaders, "band"), f"{base}/led")
 
     def similar(pairs: DataFrame) -> DataFrame:
         left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
@@ -151,16 +246,11 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     # Bands that span several classes: compare what their first documents didn't settle.
     placed = members.join(classes, members["id"] == classes["node"], "left").select(
-        "band", "leader", "id", F.coalesce("component", "id").alias("class")
+        "band", "id", F.coalesce("component", "id").alias("class")
     )
     open_bands = placed.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x <> y").select("band")
-    rest = write_table(placed.where("id <> leader").join(open_bands, "band", "left_semi").drop("leader"), f"{base}/open")
-    a, b = rest.alias("a"), rest.alias("b")
-    across = a.join(b, F.expr("a.band = b.band AND a.class < b.class")).select(
-        F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.class").alias("class_a"), F.col("b.class").alias("class_b")
-    ).distinct()
-    across = write_table(across, f"{base}/across")
-    links = similar(across.select("a", "b")).join(across, ["a", "b"]).select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+    unsettled = write_table(placed.join(open_bands, "band", "left_semi"), f"{base}/unsettled")
+    links = _links_between_classes(texts, unsettled, id_type)
     merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("merged"))
 
     final = classes.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("class"))

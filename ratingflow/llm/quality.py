@@ -103,7 +103,7 @@ def host_verdicts(judged: DataFrame, host: str, failed: str) -> DataFrame:
     hosts = judged.groupBy(host).agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum(F.col(failed).cast("long")).alias("n_failed")
     )
-    # Written, so that the join below knows its size and the texts are measured once for it.
+    # Written, so that joins know its size.
     hosts = write_table(hosts, run_dir(judged.sparkSession, "host_failures"))
     n, bad = F.col("n_docs").cast("double"), F.col("n_failed").cast("double")
     k, total, failures, squares, weights = hosts.agg(
@@ -129,15 +129,19 @@ def beta_prior(hosts: int, docs: float, failures: float, squares: float, weights
     return mean, min(max(chance / between - 1, 1.0), MAX_PRIOR_DOCS) if between > 0 else MAX_PRIOR_DOCS
 
 
-def judge_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", keep_text: bool = True) -> DataFrame:
     """``docs`` with its measures, ``base_failed``, ``rule_failed``, the host's verdict and ``kept``.
 
     A document is kept if it breaks no rule and its host isn't rejected. Columns of these
-    names are replaced.
+    names are replaced. The texts are measured once and written with the result, or left out
+    of it unless ``keep_text``.
     """
     docs = docs.drop(*ADDED)
     measure, key = unused_name(docs, "measured"), unused_name(docs, "host_key")
     judged = docs.withColumn(measure, measured(text))
+    if not keep_text:
+        docs, judged = docs.drop(text), judged.drop(text)
+    judged = write_table(judged, run_dir(docs.sparkSession, "measured"))
     failures = judged.select(F.col(host).alias(key), F.col(measure)["rule_failed"].alias("failed"))
     hosts = host_verdicts(failures, key, "failed")
     verdict = judged.join(hosts, judged[host].eqNullSafe(hosts[key]), "left").drop(key)
@@ -154,4 +158,4 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's measures and whether the rules and its host's record keep it."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "source")
     first = ["doc_id", *MEASURES, "base_failed", "kept"]
-    return judge_documents(docs).select(*first, "rule_failed", "host_failure_rate", "host_rejected")
+    return judge_documents(docs, keep_text=False).select(*first, "rule_failed", "host_failure_rate", "host_rejected")
