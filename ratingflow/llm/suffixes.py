@@ -30,7 +30,7 @@ from ratingflow.llm.texts import _BYTE_VALUE, PrefixHash, Texts, mix, slices
 WINDOW_BYTES = 400
 ANCHOR_BYTES = 100
 # Stretches sorted together come from about this much text.
-SORT_BYTES = 4 << 20
+SORT_BYTES = 1 << 20
 _PLACE_BITS = 31
 
 _SENT = "bucket int, part int, stretch int, anchor long, lead int, copied boolean, bytes binary"
@@ -119,11 +119,15 @@ def _repeated_windows(rows: pa.Table, window: int) -> pa.Table:
     _, one, number, count = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
     all_repeated = (count > 1) | (np.bincount(number, rows["copied"].to_numpy(zero_copy_only=False)) > 0)
 
-    # Windows of the distinct stretches, by anchor and distance from it.
-    windows = np.diff(bounds)[one] - window + 1
-    owner = np.repeat(np.arange(len(one)), windows)
+    # Windows of the distinct stretches, by anchor and distance from it. A stretch that is
+    # alone with its anchor has nothing to be compared with.
+    whole = np.diff(bounds)[one] - window + 1
+    group = np.unique(anchor[one], return_inverse=True)[1]
+    rivals = np.flatnonzero(np.bincount(group, minlength=1)[group] > 1)
+    windows = whole[rivals]
+    owner = np.repeat(rivals, windows)
     step = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-    group = np.unique(anchor[one], return_inverse=True)[1][owner] * (2 * window) + lead[one][owner] - step + window
+    group = group[owner] * (2 * window) + lead[one][owner] - step + window
     order = np.argsort(group, kind="stable")
     edges = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1))
     size = np.diff(edges)
@@ -132,7 +136,7 @@ def _repeated_windows(rows: pa.Table, window: int) -> pa.Table:
     end = np.repeat(np.cumsum(size), size)
     begin = end - np.repeat(size, size)
     starts = bounds[one][owner] + step
-    window_at = np.zeros(len(data), np.int64)
+    window_at = np.zeros(len(data), np.int32)
     window_at[starts] = np.arange(len(starts))
     suffixes = sort_suffixes(data, hashes, starts[order], begin, end, window)
     repeated = all_repeated[owner]
@@ -144,7 +148,9 @@ def _repeated_windows(rows: pa.Table, window: int) -> pa.Table:
         same = (data[x] == data[y]).all(axis=1)
         repeated[window_at[a[i : i + 4096][same]]] = True
         repeated[window_at[b[i : i + 4096][same]]] = True
-    bits = [np.packbits(r).tobytes() for r in np.split(repeated, np.cumsum(windows)[:-1])]
+    bits = [np.packbits(np.full(n, r)).tobytes() for n, r in zip(whole, all_repeated)]
+    for i, r in zip(rivals, np.split(repeated, np.cumsum(windows)[:-1])):
+        bits[i] = np.packbits(r).tobytes()
     return pa.table({"part": rows["part"], "stretch": rows["stretch"], "bits": pa.array(bits, pa.binary()).take(pa.array(number))})
 
 
