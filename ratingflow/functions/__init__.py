@@ -1,7 +1,7 @@
 """Column expressions shared by the operators; all run inside the JVM."""
 
 from ratingflow.functions.ratings import VALID_RATINGS, is_valid_rating, rating_half_steps
-from ratingflow.functions.time import rated_at, utc_year, nearest_sunday_week, week_key_text
+from ratingflow.functions.time import rated_at, utc_year, nearest_sunday_week
 from ratingflow.functions.titles import (
     NO_GENRES,
     TITLE_PATTERN,
@@ -22,7 +22,6 @@ __all__ = [
     "rated_at",
     "utc_year",
     "nearest_sunday_week",
-    "week_key_text",
     "NO_GENRES",
     "TITLE_PATTERN",
     "trim_unicode",

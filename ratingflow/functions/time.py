@@ -13,6 +13,7 @@ SECONDS_PER_DAY = 86400
 SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 # 1970-01-01 was a Thursday: the first Sunday 00:00 UTC is 3 days later.
 FIRST_SUNDAY_DAY = 3
+DATE_RANGE = -719162, 2932896  # days of 0001-01-01 and 9999-12-31
 HALF_WEEK_SHIFT = SECONDS_PER_WEEK // 2 - FIRST_SUNDAY_DAY * SECONDS_PER_DAY
 
 
@@ -25,9 +26,14 @@ def rated_at(ts: str | Column = "ts") -> Column:
     return F.timestamp_seconds(_c(ts))
 
 
+def _date(day: Column) -> Column:
+    """The date ``day`` days after 1970-01-01; null outside the years 1 to 9999."""
+    return F.when(day.between(*DATE_RANGE), F.date_from_unix_date(day.try_cast("int")))
+
+
 def utc_day(ts: str | Column = "ts") -> Column:
-    """The UTC calendar date of an epoch-seconds value."""
-    return F.date_from_unix_date(F.floor(_c(ts) / SECONDS_PER_DAY).cast("int"))
+    """The UTC calendar date of an epoch-seconds value; null beyond the year 9999."""
+    return _date(F.floor(_c(ts) / SECONDS_PER_DAY))
 
 
 def utc_year(ts: str | Column = "ts") -> Column:
@@ -41,9 +47,4 @@ def nearest_sunday_week(ts: str | Column = "ts") -> Column:
     An instant exactly half way (Wednesday 12:00 UTC) goes to the following Sunday.
     """
     k = F.floor((_c(ts) + HALF_WEEK_SHIFT) / SECONDS_PER_WEEK)
-    return F.date_from_unix_date((k * 7 + FIRST_SUNDAY_DAY).cast("int"))
-
-
-def week_key_text(week: str | Column = "week") -> Column:
-    """A week date as ``YYYY-MM-DD`` text."""
-    return F.date_format(_c(week), "yyyy-MM-dd")
+    return _date(k * 7 + FIRST_SUNDAY_DAY)

@@ -30,8 +30,6 @@ from ratingflow.workspace import write_table
 
 # Broadcast an effect table when its estimated size stays below this many bytes.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-# Penalties per aggregation: keeps the aggregate within whole-stage codegen limits.
-MAX_SLOTS = 48
 
 
 @dataclass
@@ -164,8 +162,6 @@ def fit_additive(train: DataFrame, effects: list[tuple[str, str]], lambdas: list
     if isinstance(lambdas, (int, float)):
         lambdas = [float(lambdas)]
     lambdas = [float(x) for x in lambdas]
-    if len(lambdas) > MAX_SLOTS:
-        raise ValueError(f"at most {MAX_SLOTS} penalties per fit; fit larger grids in chunks")
     keys = [k for _, k in effects]
     rows = train.select(label, *dict.fromkeys(keys))
     if start is not None:
@@ -187,6 +183,12 @@ def fit_additive(train: DataFrame, effects: list[tuple[str, str]], lambdas: list
         if j < len(model.stages):
             continue
         joined = model._attach(rows, None) if model.stages else rows
+        if not model.stages:
+            # From exact sums, so keys with equal mean ratings get equal effects.
+            agg = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.avg(label).alias("mean"))
+            b = F.array(*[(F.col("mean") - model.mu) * (F.col("n") / (F.col("n") + F.lit(lam))) for lam in lambdas])
+            model.stages = [_write_stage(agg, name, key, b, j, out_dir)]
+            continue
         sums = []
         for i in range(len(lambdas)):
             r = base_resid
@@ -195,13 +197,16 @@ def fit_additive(train: DataFrame, effects: list[tuple[str, str]], lambdas: list
             sums.append(F.sum(r).alias(f"s{i}"))
         agg = joined.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
         b = F.array(*[F.col(f"s{i}") / (F.col("n") + F.lit(lam)) for i, lam in enumerate(lambdas)])
-        table = agg.select(F.col(key).alias(f"k_{j}"), F.col("n").alias(f"n_{j}"), b.alias(f"b_{j}"))
-        written = write_table(table, f"{out_dir}/{name}")
-        n_rows = written.count()
-        model.stages = model.stages + [Stage(name=name, key=key, table=written, rows=n_rows, index=j)]
+        model.stages = model.stages + [_write_stage(agg, name, key, b, j, out_dir)]
     return model
 
 
+def _write_stage(agg: DataFrame, name: str, key: str, b: Column, index: int, out_dir: str) -> Stage:
+    table = agg.select(F.col(key).alias(f"k_{index}"), F.col("n").alias(f"n_{index}"), b.alias(f"b_{index}"))
+    written = write_table(table, f"{out_dir}/{name}")
+    return Stage(name=name, key=key, table=written, rows=written.count(), index=index)
+
+
 def evaluate(scored: DataFrame, prediction: str = "prediction", label: str = "rating") -> DataFrame:
     """n, n_missing (null predictions), rmse and mae over the rows with a prediction."""
     p, y = F.col(prediction), F.col(label)

@@ -13,8 +13,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIST_COLUMNS = ["bin", "centre", "lo", "hi", "n", "density"]
-
 
 def _fill(counts: DataFrame, first: int, last: int) -> DataFrame:
     spark = counts.sparkSession
@@ -44,10 +42,11 @@ def fixed_width_histogram(values: DataFrame, col: str, width: float) -> DataFram
     )
 
 
-def fixed_count_histogram(values: DataFrame, col: str, bins: int = 30) -> DataFrame:
+def fixed_count_histogram(values: DataFrame, col: str, bins: int = 30, tolerance: float = 0.0) -> DataFrame:
     """``bins`` bins centred at ``min + k * w``, ``w = (max - min) / (bins - 1)``.
 
-    All values equal give one row with null density; no values give no rows.
+    All values equal give one row with null density; no values give no rows. A value within
+    ``tolerance`` above a bin's edge counts as lying on it.
     """
     x = F.col(col).cast("double")
     vals = values.where(F.col(col).isNotNull()).select(x.alias("x"))
@@ -57,12 +56,11 @@ def fixed_count_histogram(values: DataFrame, col: str, bins: int = 30) -> DataFr
     if total == 0:
         return spark.createDataFrame([], _schema())
     lo, hi = float(stats["lo"]), float(stats["hi"])
-    if lo == hi:
+    if hi - lo <= tolerance:
         return spark.createDataFrame([(0, lo, lo, lo, total, None)], _schema())
     w = (hi - lo) / (bins - 1)
-    counts = vals.groupBy(F.ceil((F.col("x") - F.lit(lo)) / F.lit(w) - F.lit(0.5)).cast("long").alias("bin")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    place = F.ceil((F.col("x") - F.lit(lo + tolerance)) / F.lit(w) - F.lit(0.5)).cast("long")
+    counts = vals.groupBy(place.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     centre = F.lit(lo) + F.col("bin") * F.lit(w)
     return _fill(counts, 0, bins - 1).select(
         "bin",

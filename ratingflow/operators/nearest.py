@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.operators.joins import broadcast_if_small
+from ratingflow.workspace import run_dir, write_table
 
 
 def nearest_key_map(probe: DataFrame, reference: DataFrame, key: str, out: str | None = None,
@@ -36,7 +37,9 @@ def nearest_key_map(probe: DataFrame, reference: DataFrame, key: str, out: str |
         F.max("is_ref").alias("is_ref"),
         F.max((~F.col("is_ref")).cast("int")).alias("is_probe"),
     )
-    ranged = keys.repartitionByRange(n, key).withColumn("_part", F.spark_partition_id())
+    # Written, since range borders are sampled anew each time a plan runs.
+    ranged = write_table(keys.repartitionByRange(n, key).withColumn("_part", F.spark_partition_id()),
+                         run_dir(spark, "nearest_keys"))
     ref_key = F.when(F.col("is_ref"), F.col(key))
 
     bounds = ranged.groupBy("_part").agg(F.max(ref_key).alias("_last_ref"), F.min(ref_key).alias("_first_ref"))

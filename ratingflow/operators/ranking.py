@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingflow.workspace import run_dir, write_table
+
 
 def global_row_number(df: DataFrame, order: list[Column], out: str = "rank",
                       partitions: int | None = None) -> DataFrame:
@@ -22,6 +24,8 @@ def global_row_number(df: DataFrame, order: list[Column], out: str = "rank",
         .sortWithinPartitions(*order)
         .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
+    # Range borders are sampled anew each time a plan runs: both uses below need the same ones.
+    ordered = write_table(ordered, run_dir(spark, "ranked"))
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     local = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33) + 1
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

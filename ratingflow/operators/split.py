@@ -39,21 +39,6 @@ from ratingflow.workspace import write_table
 
 # Rows per file of the staged draw; bounds the last ranking step of a copy group.
 STAGE_ROWS_PER_FILE = 2_000_000
-# Undecided rows ranked directly with one window per stratum when there are at most
-# this many; beyond it they are resolved level by level on counts.
-OPEN_RANK_LIMIT = 1_000_000
-
-
-def quartile_breaks(df: DataFrame, label: str = "rating") -> list[float]:
-    """Distinct values among min, exact interpolated quartiles and max of ``label``."""
-    row = df.agg(
-        F.min(label).alias("lo"),
-        F.percentile(F.col(label), [0.25, 0.5, 0.75]).alias("q"),
-        F.max(label).alias("hi"),
-    ).first()
-    if row is None or row["lo"] is None:
-        return []
-    return sorted({float(row["lo"]), *(float(q) for q in row["q"]), float(row["hi"])})
 
 
 def stratum_of(label: str, breaks: list[float]) -> Column:
@@ -162,19 +147,15 @@ def stratified_draw(rows: DataFrame, p: float, seed: int, stage_path: str, label
         .withColumn("hash_lo", hex_prefix_int("draw_hash", 5))
     )
     cols = keep + ["stratum", "drawn"]
-    if open_rows.count() <= OPEN_RANK_LIMIT:
-        order = Window.partitionBy("stratum", "hash_hi").orderBy("draw_hash", "stage_file", "stage_row")
-        resolved = open_rows.withColumn("drawn", F.row_number().over(order) <= F.col("rest"))
-    else:
-        need = open_rows.groupBy("stratum", "hash_hi").agg(F.first("rest").alias("need"))
-        resolved = _resolve(
-            open_rows.drop("rest", "state"),
-            ["stratum", "hash_hi"],
-            need,
-            ["hash_lo", "draw_hash", "stage_file"],
-            "stage_row",
-            bounded={"hash_lo"},
-        )
+    need = open_rows.groupBy("stratum", "hash_hi").agg(F.first("rest").alias("need"))
+    resolved = _resolve(
+        open_rows.drop("rest", "state"),
+        ["stratum", "hash_hi"],
+        need,
+        ["hash_lo", "draw_hash", "stage_file"],
+        "stage_row",
+        bounded={"hash_lo"},
+    )
     resolved = write_table(resolved.select(*cols), f"{stage_path}_resolved")
     decided = labelled.where(F.col("state") != "part").withColumn("drawn", F.col("state") == "all")
     return decided.select(*cols).unionByName(resolved)

@@ -23,7 +23,7 @@ from ratingflow.operators.features import (
 from ratingflow.operators.joins import broadcast_if_small
 from ratingflow.operators.split import holdout, stratified_draw
 from ratingflow.sources.tables import read_movies, read_ratings
-from ratingflow.workspace import memoized, run_dir
+from ratingflow.workspace import input_version, memoized, run_dir
 
 # Columns of the modelling rows, as written in train and test tables.
 MODEL_ROW_COLUMNS = [
@@ -52,10 +52,6 @@ HOLDOUTS = {
 }
 
 
-def _key(tables_dir: str) -> str:
-    return tables_dir.rstrip("/")
-
-
 def with_film_and_time(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Rating rows with film title, genres, release year, rating year, week and age.
 
@@ -78,7 +74,7 @@ def marked_draw(spark: SparkSession, tables_dir: str, p: float, seed: int) -> Da
         rows = valid_ratings(read_ratings(spark, tables_dir))
         return stratified_draw(rows, p, seed, f"{base}/stage")
 
-    return memoized(spark, ("draw", _key(tables_dir), p, seed), build)
+    return memoized(spark, ("draw", input_version(spark, tables_dir), p, seed), build)
 
 
 def holdout_sides(spark: SparkSession, tables_dir: str, kind: str) -> tuple[DataFrame, DataFrame]:
@@ -100,7 +96,7 @@ def holdout_sides(spark: SparkSession, tables_dir: str, kind: str) -> tuple[Data
         train, test = holdout(marked, list(spec.keys), spec.cold, f"{base}/sides", columns=RATING_COLUMNS)
         return with_film_and_time(train, movies), with_film_and_time(test, movies)
 
-    return memoized(spark, ("holdout", _key(tables_dir), kind), build)
+    return memoized(spark, ("holdout", input_version(spark, tables_dir), kind), build)
 
 
 def sides_with_flag(train: DataFrame, test: DataFrame, columns: list[str], flag: str = "is_test") -> DataFrame:

@@ -17,21 +17,19 @@ from ratingflow.operators.nearest import snap
 from ratingflow.plans.modelling import effects_rows_sql, fit_sql
 from ratingflow.plans.profiling import VALID_RATING_LIST, WEEK_OF_TS, WHITE_SPACE_CLASS, films_sql
 from ratingflow.sources import feed
-from ratingflow.sources.catalog import upsert_catalog as merge_catalog
-from ratingflow.sources.tables import read_movie_lines, read_movies, read_rating_lines, read_ratings, table_path
+from ratingflow.sources.catalog import latest_films, upsert_catalog as merge_catalog
+from ratingflow.sources.tables import (
+    read_movie_lines, read_movies, read_rating_lines, read_ratings, read_table, table_path,
+)
 from ratingflow.streaming import feed as feed_stream
 from ratingflow.streaming import history as history_stream
-from ratingflow.workspace import memoized, run_dir, write_table
+from ratingflow.workspace import input_version, job_dir, memoized, run_dir, write_table
 
 # Penalty of the nightly model: the tuned value of the film, user and age model.
 NIGHTLY_LAMBDA = 5.5
 NIGHTLY_EFFECTS = [("item", "item_id"), ("user", "user_id"), ("age", "age")]
 
 
-def _key(tables_dir: str) -> str:
-    return tables_dir.rstrip("/")
-
-
 # ------------------------------------------------------------------- batch
 
 def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +43,7 @@ def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_table(parsed.where(~F.col("valid")).select(*feed.REJECTED_FEED_COLUMNS), f"{out}/rejected")
         return write_table(feed.drop_replays(parsed.where(F.col("valid"))), f"{out}/ratings")
 
-    return memoized(spark, ("ingest_rating_lines", _key(tables_dir)), build)
+    return memoized(spark, ("ingest_rating_lines", input_version(spark, tables_dir)), build)
 
 
 def rejected_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +68,7 @@ def ingest_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         return write_table(parsed.where(F.col("valid")).select("line_no", "item_id", "title", "genres"),
                            f"{out}/movies")
 
-    return memoized(spark, ("ingest_movie_lines", _key(tables_dir)), build)
+    return memoized(spark, ("ingest_movie_lines", input_version(spark, tables_dir)), build)
 
 
 def rejected_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,40 +85,58 @@ def upsert_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
         merged = merge_catalog(read_movies(spark, tables_dir), ingest_movie_lines(spark, tables_dir))
         return write_table(merged, f"{out}/movies")
 
-    return memoized(spark, ("upsert_catalog", _key(tables_dir)), build)
+    return memoized(spark, ("upsert_catalog", input_version(spark, tables_dir)), build)
+
+
+def read_ratings_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed ratings of the archived history file, repeated lines kept; bad lines quarantined."""
+    out = run_dir(spark, "read_ratings_text")
+    lines = read_table(spark, tables_dir, "history_lines")
+    parsed = write_table(feed.parse_history_lines(lines), f"{out}/parsed", partition_by=["valid"])
+    write_table(parsed.where(~F.col("valid")).select("line_no", "line"), f"{out}/rejected")
+    return write_table(parsed.where(F.col("valid")).select("user_id", "item_id", "rating", "ts"), f"{out}/ratings")
+
+
+def read_items_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The films of the archived catalog file, the later line winning; bad lines quarantined."""
+    out = run_dir(spark, "read_items_text")
+    lines = read_table(spark, tables_dir, "catalog_lines")
+    parsed = write_table(feed.parse_movie_lines(lines), f"{out}/parsed", partition_by=["valid"])
+    write_table(parsed.where(~F.col("valid")).select("line_no", "line"), f"{out}/rejected")
+    return write_table(latest_films(parsed.where(F.col("valid"))), f"{out}/movies")
 
 
 def append_rating_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rating history with the validated feed merged in, each rating once."""
 
     def build():
-        out = run_dir(spark, "append_rating_feed")
+        out = job_dir(spark, "append_rating_feed", tables_dir, "rating_lines", "ratings")
         history = read_ratings(spark, tables_dir)
         history_stream.append_feed_stream(spark, history, table_path(tables_dir, "rating_lines"), out)
-        return history_stream.merged_history(spark, history, out)
+        return write_table(history_stream.merged_history(spark, history, out), run_dir(spark, "merged_history"))
 
-    return memoized(spark, ("append_rating_feed", _key(tables_dir)), build)
+    return memoized(spark, ("append_rating_feed", input_version(spark, tables_dir)), build)
 
 
 # --------------------------------------------------------------- streaming
 
 def stream_rating_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed ingested as a stream: valid rows once each, bad lines quarantined."""
-    out = run_dir(spark, "stream_rating_feed")
+    out = job_dir(spark, "stream_rating_feed", tables_dir, "rating_lines")
     feed_stream.ingest_feed_stream(spark, table_path(tables_dir, "rating_lines"), out)
     return feed_stream.ingested_rows(spark, out)
 
 
 def stream_item_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per film rating count and mean, maintained over the feed stream."""
-    out = run_dir(spark, "stream_item_stats")
+    out = job_dir(spark, "stream_item_stats", tables_dir, "rating_lines")
     feed_stream.item_stats_stream(spark, table_path(tables_dir, "rating_lines"), out)
     return feed_stream.item_stats(spark, out)
 
 
 def stream_late_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed ratings per event week: all, late (over 2 days) and future-dated."""
-    out = run_dir(spark, "stream_late_ratings")
+    out = job_dir(spark, "stream_late_ratings", tables_dir, "rating_lines")
     feed_stream.lateness_stream(spark, table_path(tables_dir, "rating_lines"), out)
     return feed_stream.weekly_lateness(spark, out)
 
@@ -134,9 +150,14 @@ def nightly_model(spark: SparkSession, tables_dir: str) -> AdditiveModel:
         history = append_rating_feed(spark, tables_dir)
         catalog = upsert_catalog(spark, tables_dir)
         train = feature_rows(history, catalog)
-        return fit_additive(train, NIGHTLY_EFFECTS, NIGHTLY_LAMBDA, run_dir(spark, "nightly_refit"))
-
-    return memoized(spark, ("nightly_model", _key(tables_dir)), build)
+        out = run_dir(spark, "nightly_refit")
+        model = fit_additive(train, NIGHTLY_EFFECTS, NIGHTLY_LAMBDA, out)
+        # With the effect tables beside it, this is all that scoring needs.
+        settings = [(model.mu, NIGHTLY_LAMBDA, model.n_train)]
+        write_table(spark.createDataFrame(settings, "mu double, lambda double, n_train bigint"), f"{out}/settings")
+        return model
+
+    return memoized(spark, ("nightly_model", input_version(spark, tables_dir)), build)
 
 
 def nightly_refit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from ratingflow.plans.common import (
 )
 from ratingflow.plans.profiling import FILMS_SQL, VALID_RATING_LIST, WEEK_OF_TS, bins_sql
 from ratingflow.sources.tables import read_movies
-from ratingflow.workspace import memo_get, memoized, run_dir, write_table
+from ratingflow.workspace import input_version, memo_get, memoized, run_dir, write_table
 
 ITEM = ("item", "item_id")
 USER = ("user", "user_id")
@@ -52,7 +52,7 @@ def fitted(spark: SparkSession, tables_dir: str, kind: str, effects: list[tuple[
     a prefix of an existing fit (same hold-out, same penalties) is answered from it,
     and a longer request extends the longest existing prefix.
     """
-    base = tables_dir.rstrip("/")
+    base = input_version(spark, tables_dir)
 
     def key(effs):
         return ("fit", base, kind, tuple(effs), tuple(lambdas))
@@ -87,7 +87,7 @@ def scored_test(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
         train, test = holdout_sides(spark, tables_dir, kind)
         return snap(test, train, "age")
 
-    return memoized(spark, ("snapped_test", tables_dir.rstrip("/"), kind), build)
+    return memoized(spark, ("snapped_test", input_version(spark, tables_dir), kind), build)
 
 
 def _model_rows(model: AdditiveModel, slot: int = 0, with_lambda: bool = False) -> DataFrame:
@@ -109,7 +109,7 @@ def _curve(spark: SparkSession, tables_dir: str, kind: str, effects, lookup=None
         name = "_".join(n for n, _ in effects)
         return write_table(curve, f"{run_dir(spark, 'curve_' + name)}/curve")
 
-    return memoized(spark, ("curve", tables_dir.rstrip("/"), kind, tuple(effects)), build)
+    return memoized(spark, ("curve", input_version(spark, tables_dir), kind, tuple(effects)), build)
 
 
 def _best(curve: DataFrame) -> tuple[float, float]:
@@ -118,7 +118,7 @@ def _best(curve: DataFrame) -> tuple[float, float]:
 
 
 def _grid_fit_covering(spark: SparkSession, tables_dir: str, kind: str, effects) -> AdditiveModel | None:
-    base = tables_dir.rstrip("/")
+    base = input_version(spark, tables_dir)
     for order in [effects] + [o for o in FIT_ORDERS if o[:len(effects)] == effects]:
         for n in range(len(order), len(effects) - 1, -1):
             hit = memo_get(spark, ("fit", base, kind, tuple(order[:n]), tuple(LAMBDA_GRID)))

@@ -14,6 +14,7 @@ from ratingflow.operators import features as feat
 from ratingflow.operators import profile as prof
 from ratingflow.operators.histograms import fixed_count_histogram, fixed_width_histogram, normal_density
 from ratingflow.sources.tables import read_movies, read_ratings, read_table
+from ratingflow.workspace import run_dir, write_table
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -43,8 +44,8 @@ def load_ratings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The modelling table: valid ratings with release year, rating year, age, genres."""
-    return _features(spark, tables_dir)
+    """The modelling table, written: valid ratings with release year, rating year, age, genres."""
+    return write_table(_features(spark, tables_dir), run_dir(spark, "features"))
 
 
 def parse_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,6 +262,16 @@ def histogram_log(spark: SparkSession, tables_dir: str, bins: int = 30) -> DataF
     return out
 
 
+def group_mean_histograms(spark: SparkSession, tables_dir: str, bins: int = 30) -> DataFrame:
+    """Histograms of the mean ratings by film age, of active users and of often rated films."""
+    out = None
+    for variable, job in (("age", mean_by_age), ("user", active_user_means), ("item", active_item_means)):
+        means = job(spark, tables_dir).select(F.col("mean_rating").alias("x"))
+        h = fixed_count_histogram(means, "x", bins, tolerance=1e-9).select(F.lit(variable).alias("variable"), "*")
+        out = h if out is None else out.unionByName(h)
+    return out
+
+
 def rating_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating histogram as densities beside the fitted normal density."""
     ratings = read_ratings(spark, tables_dir)

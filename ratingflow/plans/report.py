@@ -24,6 +24,7 @@ REPORT_TABLES = [
     ("activity", profiling.histogram_log, "log histograms of user and film activity"),
     ("active_users", profiling.active_user_means, "mean rating of active users"),
     ("active_items", profiling.active_item_means, "mean rating of often rated films"),
+    ("group_means", profiling.group_mean_histograms, "histograms of mean ratings by age, user and film"),
     ("genre_combos", profiling.top_genre_combos, "best genre combinations"),
     ("distinct_genres", profiling.distinct_genres, "number of single genres"),
     ("top_item_effects", modelling.top_item_effects, "largest film effects with support"),

@@ -59,6 +59,24 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
+def parse_history_lines(lines: DataFrame) -> DataFrame:
+    """Lines of an archived history file with typed fields and ``valid``.
+
+    A history is loaded as it is: ratings outside the scale stay, and ``NA`` is a missing one.
+    """
+    parts = F.split(F.col("line"), "::", -1)
+    user, item, rating, ts = (_trim(F.get(parts, i)) for i in range(4))
+    parsed = lines.withColumns({
+        "user_id": _id(user),
+        "item_id": _id(item),
+        "rating": F.when(rating.rlike(_DECIMAL), rating.try_cast("double")),
+        "ts": _id(ts),
+    })
+    told = F.col("rating").isNotNull() | (rating == "NA")
+    valid = (F.size(parts) == 4) & F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & told & F.col("ts").isNotNull()
+    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+
+
 def drop_replays(valid_rows: DataFrame, carry: tuple[str, ...] = ("arrived_at",)) -> DataFrame:
     """Keep, for each (user, item, rating, ts), the line with the smallest line_id.
 
@@ -89,7 +107,8 @@ def event_lateness(arrived_at: str = "arrived_at", ts: str = "ts", late_after_se
                    ) -> tuple[Column, Column]:
     """(late, future) flags: arrival more than the limit after the event; event after arrival."""
     arrival = F.unix_micros(F.col(arrived_at))
-    event = F.col(ts) * F.lit(1_000_000)
+    # Decimal: a valid line may carry a time in microseconds, too large for a product of longs.
+    event = F.col(ts).cast("decimal(20,0)") * F.lit(1_000_000)
     late = arrival > event + F.lit(late_after_seconds * 1_000_000)
     future = event > arrival
     return late, future

@@ -32,6 +32,8 @@ TABLE_COLUMNS = {
     "movies": MOVIES_COLUMNS,
     "movie_lines": MOVIE_LINES_COLUMNS,
     "rating_lines": RATING_LINES_COLUMNS,
+    "history_lines": MOVIE_LINES_COLUMNS,
+    "catalog_lines": MOVIE_LINES_COLUMNS,
 }
 
 

@@ -2,9 +2,9 @@
 
 Each micro-batch writes its rows to ``<table>/batch_id=<id>/attempt=<uuid>``. A batch
 that is re-run after a failure (Spark replays it with the same data) writes a new
-attempt next to the old one; a crashed write leaves only hidden temporary files. The
-reader keeps, per batch, the smallest committed attempt, so each batch counts
-exactly once and nothing ever needs to be overwritten or removed.
+attempt next to the old one. A write that was cut short may leave some of its files but no
+success marker. The reader keeps, per batch, one attempt that has the marker, so each batch
+counts exactly once and nothing ever needs to be overwritten or removed.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from ratingflow.workspace import list_files
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -23,10 +23,13 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All rows of the table, one committed attempt per batch; ``batch_id`` kept."""
-    full = f"{schema}, batch_id bigint, attempt string"
-    try:
-        rows = spark.read.schema(full).option("basePath", table).parquet(f"{table}/batch_id=*/attempt=*")
-    except AnalysisException:
-        return spark.createDataFrame([], full).drop("attempt")
-    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(F.broadcast(chosen), ["batch_id", "attempt"]).drop("attempt")
+    full = f"{schema}, batch_id bigint"
+    finished: dict[str, str] = {}
+    for marker, _, _ in list_files(spark, f"{table}/batch_id=*/attempt=*/_SUCCESS"):
+        attempt = marker.rpartition("/")[0]
+        batch = attempt.rpartition("/")[0]
+        finished[batch] = min(attempt, finished.get(batch, attempt))
+    if not finished:
+        return spark.createDataFrame([], full)
+    rows = spark.read.schema(full).option("basePath", table).parquet(*finished.values())
+    return rows.drop("attempt")

@@ -11,6 +11,7 @@ first job that needs the split of a given input writes it, later jobs read it.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 from contextlib import contextmanager
 import threading
@@ -46,6 +47,21 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ratingflow/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, tables_dir: str, feed: str, *base: str) -> str:
+    """The folder of a streaming job over the table ``feed``: the same in every run.
+
+    A restarted job finds its checkpoint there and goes on where it stopped. New deliveries
+    are new files in the feed's folder. A feed that is a single file is a delivery of its
+    own: once it is replaced, it starts anew. So does the job if a table in ``base``, which
+    its result builds on, is replaced.
+    """
+    state: list[object] = [f"{tables_dir.rstrip('/')}/{feed}"]
+    if not list_files(spark, f"{state[0]}.parquet/*"):
+        state += list_files(spark, f"{state[0]}.parquet")
+    state += [input_version(spark, tables_dir, table) for table in base]
+    return f"{shared_dir(spark)}/ratingflow/{job}/{hashlib.md5(repr(state).encode()).hexdigest()}"
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]):
     """Apply SQL settings for the duration of a block, then restore them."""
@@ -86,6 +102,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def list_files(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of the files and folders that match ``pattern``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found]
+
+
+def input_version(spark: SparkSession, tables_dir: str, table: str = "*") -> tuple:
+    """The folder and the state of its tables' files: differs once any of them is replaced."""
+    base = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    files = list_files(spark, base) + list_files(spark, f"{base}/*")
+    return tables_dir.rstrip("/"), hashlib.md5(repr(sorted(files)).encode()).hexdigest()
+
+
 def memo_get(spark: SparkSession, key: tuple):
     app = spark.sparkContext.applicationId
     with _LOCK:

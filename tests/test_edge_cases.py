@@ -182,9 +182,7 @@ def _brute_draw(rows, p, seed):
     return sorted(drawn)
 
 
-@pytest.mark.parametrize("open_limit", [1_000_000, 0])
-def test_draw_matches_brute_force_with_copies(spark, monkeypatch, open_limit):
-    monkeypatch.setattr(split_ops, "OPEN_RANK_LIMIT", open_limit)
+def test_draw_matches_brute_force_with_copies(spark):
     rows = [(u, i, [0.5, 1.0, 3.0, 3.5, 4.0, 5.0][(u * 7 + i) % 6], 1_000_000 + u * 1000 + i)
             for u in range(1, 40) for i in range(1, 25) if (u + i) % 3]
     rows += [(7, 3, 4.0, 5)] * 300  # a large group of identical copies
