@@ -30,7 +30,9 @@ from ratingflow.llm.texts import _BYTE_VALUE, PrefixHash, Texts, mix, slices
 WINDOW_BYTES = 400
 ANCHOR_BYTES = 100
 # Stretches sorted together come from about this much text.
-SORT_BYTES = 1 << 20
+SORT_BYTES = 512 << 10
+# Anchors take many working arrays of eight bytes per byte of text, so few texts go at a time.
+TEXT_BYTES, PART_BYTES = 512 << 10, 4 << 20
 _PLACE_BITS = 31
 
 _SENT = "bucket int, part int, stretch int, anchor long, lead int, copied boolean, bytes binary"
@@ -66,6 +68,7 @@ class Stretches:
         self.lead = place[new] - self.first
         self.key = grams[place[new]]
         self.code = mix(texts.byte_hash(self.first, self.last + window) + mix(self.key + self.lead.astype(np.uint64)))
+        del texts.byte_hash  # eight times as large as the text
 
 
 def common_length(hashes: PrefixHash, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
@@ -160,7 +163,7 @@ def remove_repeated_bytes(
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every text: sizes, cuts, and the bytes left."""
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     size = text_bytes(docs, "text")
-    groups = docs.withColumn("part", group_number(size, "id", "text"))
+    groups = docs.withColumn("part", group_number(size, "id", "text", group_bytes=PART_BYTES))
     exchange = KeyExchange(size // (window - anchor) * 2)
     buckets = max(1, math.ceil(size / SORT_BYTES))
     schema = docs.selectExpr(
@@ -168,7 +171,7 @@ def remove_repeated_bytes(
     ).schema
 
     def stretches(rows: pa.Table) -> list[tuple[Texts, Stretches]]:
-        return [(texts, Stretches(texts, window, anchor)) for texts in slices(rows["text"])]
+        return [(texts, Stretches(texts, window, anchor)) for texts in slices(rows["text"], TEXT_BYTES)]
 
     def anchors(rows: pa.Table) -> np.ndarray:
         return np.unique(np.concatenate([np.zeros(0, np.uint64), *(s.key for _, s in stretches(rows))]))
