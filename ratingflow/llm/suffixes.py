@@ -66,7 +66,8 @@ class Stretches:
         self.first = starts[new]
         self.last = starts[np.append(new[1:], len(starts)) - 1] if len(new) else self.first
         self.lead = place[new] - self.first
-        self.key = grams[place[new]]
+        # Anchors are the smallest hashes: mixed again, they spread over all buckets.
+        self.key = mix(grams[place[new]])
         self.code = mix(texts.byte_hash(self.first, self.last + window) + mix(self.key + self.lead.astype(np.uint64)))
         del texts.byte_hash  # eight times as large as the text
 
