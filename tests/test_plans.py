@@ -39,5 +39,8 @@ def test_catalog_is_broadcast_not_shuffled(spark, small_tables):
 
 def test_global_rank_does_not_window_the_whole_table(spark, small_tables):
     plan = _plan(profiling.item_popularity(spark, small_tables))
-    assert "rangepartitioning" in plan.lower()
+    # The rows are ordered and written before; what the window reads is one column of part numbers.
+    below = plan[plan.index("Window"):]
+    assert "ReadSchema: struct<_part:int>" in below
+    assert "title" not in below
     assert "Window [row_number()" not in plan
