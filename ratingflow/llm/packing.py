@@ -25,6 +25,8 @@ from ratingflow.workspace import run_dir, write_table
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
+# Tokens of equally long pieces that one task numbers at a time.
+BUCKET_TOKENS = 8 << 20
 
 
 def plan_bins(counts: np.ndarray, capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -84,7 +86,9 @@ def pack(pieces: DataFrame, *identity: str, capacity: int = SEQUENCE_TOKENS, len
     counts = np.zeros(capacity + 1, np.int64)
     for row in pieces.groupBy(length).count().collect():  # at most one row per possible length
         counts[row[0]] = row[1]
-    numbered = number_rows(pieces, length, *identity, out="number", rows=int(counts.sum()))
+    # A piece may carry its ids, so buckets are measured in tokens rather than rows.
+    buckets = F.lit(counts * np.arange(capacity + 1) // BUCKET_TOKENS + 1)
+    numbered = number_rows(pieces, length, *identity, out="number", buckets=F.get(buckets, F.col(length).cast("int")))
     plan = spark.createDataFrame(plan_bins(counts, capacity), "size long, begin long, until long, first long, offset long")
     place = (F.col(length) == F.col("size")) & (F.col("number") >= F.col("begin")) & (F.col("number") < F.col("until"))
     # The plan's size is bounded by the sequence length.

@@ -12,16 +12,21 @@ from ratingflow.llm.repeats import unused_name
 ROWS_PER_BUCKET = 100_000
 
 
-def number_rows(df: DataFrame, group: str, *identity: Column | str, out: str, rows: int) -> DataFrame:
+def buckets_for(rows: int) -> int:
+    """How many buckets hold ``rows`` short rows."""
+    return math.ceil(rows / ROWS_PER_BUCKET) or 1
+
+
+def number_rows(df: DataFrame, group: str, *identity: Column | str, out: str, buckets: Column | int) -> DataFrame:
     """Add ``out``: 0, 1, ... without gaps within each value of ``group``.
 
-    A group's rows are dealt to buckets by a hash of ``identity``; each bucket is numbered
+    A group's rows are dealt to ``buckets`` by a hash of ``identity``; each bucket is numbered
     alone and begins where the buckets before it end. So a group that holds most of the
-    table is still numbered by many tasks. ``rows`` is the size of ``df``, which is read
-    twice and has to give the same rows both times.
+    table is still numbered by many tasks. ``df`` is read twice and has to give the same
+    rows both times.
     """
     bucket, before = unused_name(df, "bucket"), unused_name(df, "before")
-    dealt = df.withColumn(bucket, F.pmod(F.xxhash64(*identity), F.lit(math.ceil(rows / ROWS_PER_BUCKET) or 1)).cast("int"))
+    dealt = df.withColumn(bucket, F.pmod(F.xxhash64(*identity), F.lit(buckets)).cast("int"))
     earlier = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     sizes = dealt.groupBy(group, bucket).agg(F.count(F.lit(1)).alias("size"))
     begins = sizes.select(group, bucket, F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias(before))

@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratingflow.llm.ranking import number_rows
+from ratingflow.llm.ranking import buckets_for, number_rows
 from ratingflow.workspace import run_dir, write_table
 
 _CELL_BITS, _TEXT_BITS, _ID_BITS, _DIGIT_BITS = 20, 24, 16, 15
@@ -63,7 +63,7 @@ def kd_tree_shards(
     while n_rows and max(wanted.values()) > 1:
         level += 1
         rows, wanted = _split(rows, list(dimensions), doc_id, wanted, f"{base}/{level}")
-    return number_rows(rows, "shard", doc_id, "text_crc32", out="slot", rows=n_rows)
+    return number_rows(rows, "shard", doc_id, "text_crc32", out="slot", buckets=buckets_for(n_rows))
 
 
 def _split(rows: DataFrame, dimensions: list[str], doc_id: str, wanted: dict[int, int], path: str) -> tuple[DataFrame, dict[int, int]]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from ratingflow.llm.texts import PrefixHash, Texts, _BYTE_VALUE, mix, slices
 
 # Known runs are forgotten beyond this number, which takes about 100 MB.
 MAX_KNOWN = 3_000_000
+# The tokenizer's own results take about a kilobyte per run, so it gets few at a time.
+LEARN_RUNS = 2_000
 
 _SPACE, _ALNUM, _MARK, _OTHER = range(4)
 _KIND = np.full(256, _OTHER, np.uint8)
@@ -42,13 +45,17 @@ class Vocabulary:
         self.keys = np.zeros(0, np.uint64)
         self.at = np.zeros(0, np.int64)  # of each key's ids in self.ids
         self.length = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint16)
+        self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, runs: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch(runs, add_special_tokens=False)]
-        length = np.array([len(e) for e in encoded], np.int64)
+        ids, lengths = [self.ids], []
+        for i in range(0, len(runs), LEARN_RUNS):
+            encoded = [e.ids for e in self.tokenizer.encode_batch(runs[i : i + LEARN_RUNS], add_special_tokens=False)]
+            lengths += map(len, encoded)
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+        length = np.array(lengths, np.int64)
         at = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, np.array([i for e in encoded for i in e], np.uint32)])
+        self.ids = np.concatenate(ids)
         order = np.argsort(all_keys := np.concatenate([self.keys, keys]))
         self.keys = all_keys[order]
         self.at = np.concatenate([self.at, at])[order]
