@@ -93,16 +93,19 @@ class KeyExchange:
 
 def _count(rows: pa.Table) -> pa.Table:
     """A bucket's answer to every group: which of its keys came from several groups."""
-    sent = [_unpack(k.as_buffer()) for k in rows["keys"]]
-    keys = np.concatenate(sent)
+    ends = np.cumsum([len(k.as_buffer()) // 8 for k in rows["keys"]])
+    keys = np.empty(ends[-1], np.uint64)
+    for end, sent in zip(ends.tolist(), rows["keys"]):
+        part = _unpack(sent.as_buffer())
+        keys[end - len(part) : end] = part
     order = np.argsort(keys)
-    same = np.diff(keys[order]) == 0
+    keys = keys[order]
+    same = keys[1:] == keys[:-1]
     more = np.zeros(len(keys), bool)
     more[order[1:][same]] = True
     more[order[:-1][same]] = True
-    ends = np.cumsum([len(k) for k in sent])[:-1]
     return pa.table({
         "part": rows["part"],
         "bucket": rows["bucket"],
-        "more": pa.array([np.packbits(m).tobytes() for m in np.split(more, ends)], pa.binary()),
+        "more": pa.array([np.packbits(m).tobytes() for m in np.split(more, ends[:-1])], pa.binary()),
     })

@@ -19,9 +19,9 @@ import pyarrow.compute as pc
 # The characters between words, as a Java regular expression class.
 SPACE_CLASS = r"[ \t-\r]"
 
-# Texts are hashed in slices of about this many bytes, so working arrays stay small
-# however large a batch is. A single longer text forms a slice of its own.
-SLICE_BYTES = 2 << 20
+# Texts are hashed in slices of about this many bytes, so working arrays, which take some
+# hundred bytes per byte of text, stay small however large a batch is. A single longer text forms a slice of its own.
+SLICE_BYTES = 512 << 10
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, *range(9, 14)]] = True
