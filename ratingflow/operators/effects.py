@@ -20,7 +20,7 @@ lineage of later stages.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,8 +96,9 @@ class AdditiveModel:
         """
         if cold_start not in ("zero", "null"):
             raise ValueError("cold_start must be 'zero' or 'null'")
-        joined = self._attach(df, lookup)
-        pred = self._slot_predictions(cold_start)[slot]
+        one = self.at(slot)
+        joined = one._attach(df, lookup)
+        pred = one._slot_predictions(cold_start)[0]
         return joined.withColumn(output, pred).drop(*[st.b for st in self.stages])
 
     def rmse_curve(self, df: DataFrame, lookup: dict[str, str] | None = None) -> DataFrame:
@@ -117,6 +118,14 @@ class AdditiveModel:
         """The model of the first ``k`` effects: a sequential fit's stages are its prefixes' fits."""
         return AdditiveModel(self.mu, self.n_train, self.lambdas, self.stages[:k], self.label)
 
+    def at(self, slot: int) -> "AdditiveModel":
+        """The model at one penalty: scoring then joins one number per key, not the whole grid."""
+        stages = [
+            replace(st, table=st.table.select(st.k, st.n, F.array(F.col(st.b)[slot]).alias(st.b)))
+            for st in self.stages
+        ]
+        return AdditiveModel(self.mu, self.n_train, [self.lambdas[slot]], stages, self.label)
+
     # ----------------------------------------------------------------- output
     def effects(self, slot: int = 0) -> DataFrame:
         """Long form: ('mu', null, mu, n_train), then (effect, key_value, b, n) per key value."""

@@ -20,6 +20,7 @@ from ratingflow.plans.common import (
     LAMBDA_GRID,
     holdout_sides,
     marked_draw,
+    modelling_rows,
     sides_with_flag,
 )
 from ratingflow.plans.profiling import FILMS_SQL, VALID_RATING_LIST, WEEK_OF_TS, bins_sql
@@ -146,8 +147,7 @@ def _test_rmse(spark: SparkSession, tables_dir: str, kind: str, effects, lam: fl
         return float(test.agg(F.sqrt(F.avg(F.pow(F.lit(mu) - F.col("rating"), 2)))).first()[0])
     model, slot = fitted_at(spark, tables_dir, kind, effects, lam)
     scored = scored_test(spark, tables_dir, kind) if lookup else test
-    curve = model.rmse_curve(scored, lookup)
-    return float(curve.where(F.col("lambda") == float(model.lambdas[slot])).first()["rmse"])
+    return float(model.at(slot).rmse_curve(scored, lookup).first()["rmse"])
 
 
 # ---------------------------------------------------------------------- splits
@@ -320,6 +320,60 @@ def top_item_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def error_by_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out error by how often a test row's film occurs in train, with and without penalty.
+
+    ``min_support`` is the largest power of ten that the film's number of train rows reaches.
+    """
+    lam, _ = _best(sweep_item_user_age(spark, tables_dir))
+    model = fitted(spark, tables_dir, "main", [ITEM, USER, AGE], LAMBDA_GRID)
+    scored = scored_test(spark, tables_dir, "main")
+    for output, slot in (("plain", LAMBDA_GRID.index(0.0)), ("shrunk", LAMBDA_GRID.index(lam))):
+        scored = model.predict(scored, AGE_LOOKUP, slot=slot, output=output)
+    support = model.effect_table("item").select("item_id", F.col("n").alias("support"))
+    digits = F.length(F.col("support").cast("string"))
+    return (
+        scored.join(support, "item_id")
+        .groupBy(F.pow(F.lit(10.0), digits - 1).cast("long").alias("min_support"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            *(F.sqrt(F.avg(F.pow(F.col(p) - F.col("rating"), 2))).alias(f"rmse_{p}") for p in ("plain", "shrunk")),
+        )
+    )
+
+
+BACKTEST_LAMBDA = 5.5
+
+
+def backtest_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's ratings predicted by the film, user and age model of all earlier years.
+
+    The rows are written by year, so every fit reads only the years before its own.
+    """
+    out = run_dir(spark, "backtest_by_year")
+    rows = modelling_rows(spark, tables_dir).select("user_id", "item_id", "rating", "age", "rating_year")
+    rows = write_table(rows, f"{out}/rows", partition_by=["rating_year"])
+    years = sorted(r[0] for r in rows.select("rating_year").distinct().collect())
+    error = F.pow(F.col("prediction") - F.col("rating"), 2)
+    results = []
+    for year in years[1:]:
+        train, test = rows.where(F.col("rating_year") < year), rows.where(F.col("rating_year") == year)
+        model = fit_additive(train, [ITEM, USER, AGE], BACKTEST_LAMBDA, f"{out}/model_{year}")
+        scored = model.predict(snap(test, train, "age"), AGE_LOOKUP)
+        for name, key in (ITEM, USER):
+            known = model.effect_table(name).select(key, F.col("n").alias(f"n_{name}"))
+            scored = scored.join(known, key, "left")
+        found = scored.agg(
+            F.count(F.lit(1)), F.count_if(F.col("n_user").isNull()), F.count_if(F.col("n_item").isNull()),
+            F.sqrt(F.avg(F.pow(F.lit(model.mu) - F.col("rating"), 2))), F.sqrt(F.avg(error)),
+        ).first()
+        results.append((year, model.n_train, *found))
+    return spark.createDataFrame(
+        results,
+        "rating_year int, n_train bigint, n_test bigint, n_new_user bigint, n_new_item bigint, rmse_mean double, rmse double",
+    )
+
+
 def _rank_window():
     from pyspark.sql import Window
 
