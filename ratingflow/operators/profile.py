@@ -296,15 +296,19 @@ def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.0075) -> DataFrame
 
 
 def heavy_items(ratings: DataFrame, support: float = 0.001) -> DataFrame:
-    """Films with at least ``support`` of all rows, with their counts.
+    """Films with about ``support`` of all rows or more, with estimated counts, in one pass.
 
-    One pass of map-side-combined counting; the hash aggregate spills rather than
-    grow without bound, and the counts are exact, so every film at or above the
-    threshold is returned and none below it.
+    A frequent-items sketch of bounded size counts each film too high by at most half the
+    threshold, never too low. So every film at the threshold is returned, and none below half.
     """
-    counts = counts_by(ratings, "item_id", "n_est")
-    total = counts.agg(F.sum("n_est")).first()[0] or 0
-    return counts.where(F.col("n_est") >= F.lit(support * total))
+    # The sketch errs by 3.5 / (tracked / 0.75) of all rows at most.
+    tracked = int(6 / support)
+    row = ratings.agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(item_id, {int(2 / support)}, {tracked})").alias("top")
+    )
+    return row.select("total", F.inline("top").alias("item_id", "n_est")).where(
+        F.col("n_est") >= F.lit(support) * F.col("total")
+    ).select("item_id", "n_est")
 
 
 def quiz_answers(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from frames import duck
+from ratingflow.operators.profile import heavy_items
 from ratingflow.plans import profiling, report
 
 
@@ -49,6 +50,17 @@ def test_heavy_items_bounds(spark, data_dir):
     assert all(exact[i] >= s * total / 2 and exact[i] <= n <= exact[i] + s * total / 2 for i, n in got.items())
 
 
+def test_heavy_items_among_more_films_than_the_sketch_tracks(spark):
+    # 60,000 films with one rating each, and made-up heavy ones with 100 to 2,000.
+    heavy = {1: 2000, 2: 500, 3: 100, 4: 30}
+    rare = spark.range(1000, 61000).selectExpr("id AS item_id")
+    rows = rare.union(spark.createDataFrame([(i,) for i, n in heavy.items() for _ in range(n)], "item_id long"))
+    total = 60000 + sum(heavy.values())
+    got = {r.item_id: r.n_est for r in heavy_items(rows.repartition(8)).collect()}
+    assert set(got) == {1, 2, 3}
+    assert all(heavy[i] <= n <= heavy[i] + total / 2000 for i, n in got.items())
+
+
 def test_report_tables_are_written(spark, small_tables):
     index = report.project_report_tables(spark, small_tables).collect()
     assert [r["section"] for r in index] == list(range(1, len(report.REPORT_TABLES) + 1))
