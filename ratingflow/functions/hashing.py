@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratingflow.functions.ratings import rating_half_steps
 
 
-def draw_hash(seed: int, user: str = "user_id", item: str = "item_id", ts: str = "ts",
+def draw_hash(seed: int | str, user: str = "user_id", item: str = "item_id", ts: str = "ts",
               rating: str = "rating") -> Column:
     """Lowercase hex MD5 of ``seed|user|item|ts|rating*2``.
 

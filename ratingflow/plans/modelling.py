@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.functions.hashing import draw_hash
 from ratingflow.operators.effects import AdditiveModel, evaluate, fit_additive
 from ratingflow.operators.histograms import fixed_count_histogram
 from ratingflow.operators.nearest import nearest_key_map, snap
@@ -305,6 +306,35 @@ def best_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best_penalty(sweep_item_user_age(spark, tables_dir))
 
 
+FOLDS = 5
+
+
+def cross_validated_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final model's penalty chosen inside train, so the hold-out is scored only once.
+
+    Every train row is predicted by the models of the other folds; all penalties of a fold
+    are fitted together.
+    """
+    out = run_dir(spark, "cross_validated_tuning")
+    train, _ = holdout_sides(spark, tables_dir, "main")
+    fold = F.conv(F.substring(draw_hash("fold"), 1, 8), 16, 10).cast("long") % FOLDS
+    rows = train.select("user_id", "item_id", "rating", "age", fold.cast("int").alias("fold"))
+    rows = write_table(rows, f"{out}/rows", partition_by=["fold"])
+    squares, total = [0.0] * len(LAMBDA_GRID), 0
+    for r in rows.groupBy("fold").count().collect():
+        rest, held = rows.where(F.col("fold") != r[0]), rows.where(F.col("fold") == r[0])
+        model = fit_additive(rest, [ITEM, USER, AGE], LAMBDA_GRID, f"{out}/model_{r[0]}")
+        curve = {c[0]: c[1] for c in model.rmse_curve(snap(held, rest, "age"), AGE_LOOKUP).collect()}
+        squares = [s + r[1] * curve[lam] ** 2 for s, lam in zip(squares, LAMBDA_GRID)]
+        total += r[1]
+    errors = [(s / total) ** 0.5 for s in squares]
+    best = errors.index(min(errors))
+    score = _test_rmse(spark, tables_dir, "main", [ITEM, USER, AGE], LAMBDA_GRID[best], AGE_LOOKUP)
+    tuned = [(lam, e, i == best, score if i == best else None) for i, (lam, e) in enumerate(zip(LAMBDA_GRID, errors))]
+    tuned = spark.createDataFrame(tuned, "lambda double, cv_rmse double, chosen boolean, test_rmse double")
+    return write_table(tuned, f"{out}/curve")
+
+
 # -------------------------------------------------------------------- insights
 
 def top_item_effects(spark: SparkSession, tables_dir: str) -> DataFrame:

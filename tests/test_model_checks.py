@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from hashlib import md5
 from math import sqrt
 
 import pytest
 
 from ratingflow.plans import modelling, profiling
+from ratingflow.plans.common import holdout_sides
 
 
 def test_errors_by_support_add_up_to_the_report(spark, small_tables):
@@ -23,7 +25,10 @@ def test_errors_by_support_add_up_to_the_report(spark, small_tables):
 
 
 def expected_backtest(rows, year):
-    train, test = [r for r in rows if r.rating_year < year], [r for r in rows if r.rating_year == year]
+    return expected_errors([r for r in rows if r.rating_year < year], [r for r in rows if r.rating_year == year])
+
+
+def expected_errors(train, test):
     mu = sum(r.rating for r in train) / len(train)
     effects = {}
     for key in ("item_id", "user_id", "age"):
@@ -52,3 +57,21 @@ def test_backtest_uses_earlier_years_only(spark, small_tables):
     assert sorted(found) == sorted({r.rating_year for r in rows})[1:]
     for year, values in found.items():
         assert values == pytest.approx(expected_backtest(rows, year))
+
+
+def test_cross_validation_predicts_every_train_row_from_other_folds(spark, small_tables):
+    train, _ = holdout_sides(spark, small_tables, "main")
+    folds = defaultdict(list)
+    for r in train.select("user_id", "item_id", "rating", "ts", "age").collect():
+        text = f"fold|{r.user_id}|{r.item_id}|{r.ts}|{round(2 * r.rating)}"
+        folds[int(md5(text.encode()).hexdigest()[:8], 16) % 5].append(r)
+    squares = 0
+    for fold, held in folds.items():
+        rest = [r for other, rows in folds.items() if other != fold for r in rows]
+        squares += len(held) * expected_errors(rest, held)[-1] ** 2
+    found = modelling.cross_validated_tuning(spark, small_tables).orderBy("lambda").collect()
+    assert [r["lambda"] for r in found] == [i / 4 for i in range(41)]
+    assert found[22].cv_rmse == pytest.approx(sqrt(squares / sum(map(len, folds.values()))))
+    (chosen,) = [r for r in found if r.chosen]
+    assert chosen.cv_rmse == min(r.cv_rmse for r in found)
+    assert [r for r in found if r.test_rmse is not None] == [chosen]
