@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.llm import decontamination, near_duplicates, packing, quality, substring
+from ratingflow.llm.repeats import unused_name
 from ratingflow.workspace import run_dir, write_table
 
 
@@ -22,10 +23,19 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    others = write_table(classes.where("doc_id <> class_id").select("doc_id"), run_dir(spark, "duplicates"))
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each class of near duplicates: the one with the smallest id, or without an id if none has one.
+
+    Ids may repeat or be missing, so documents are told apart by a 64-bit hash of id and text;
+    rows that agree in both are one document.
+    """
+    row = unused_name(docs, "row")
+    marked = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    classes = near_duplicates.near_duplicate_classes(marked, row).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    firsts = classes.join(marked.select(row, "doc_id").distinct(), row).groupBy("class_id").agg(first.alias("first"))
+    firsts = write_table(firsts.select(f"first.{row}"), run_dir(spark, "firsts"))
+    once = marked.groupBy(row).agg(F.min(F.struct(*docs.columns)).alias("kept"))
+    return once.join(firsts, row, "left_semi").select("kept.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
