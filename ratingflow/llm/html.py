@@ -46,8 +46,11 @@ INLINE = {
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _UNCLOSED = {"p", "li", "dt", "dd", "tr", "td", "th", "option", "html", "body"}  # often without an end tag
 
+# A head needs no rule of its own: without these elements it has no text, and it may lack its end tag.
 _NO_TEXT = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|object|head|title)\b[^<>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>])[^<>]*/>"
+    r"|<(script|style|noscript|template|svg|math|iframe|object|title)(?=[\s/>])[^<>]*>.*?(?:</\1\s*>|\Z)",
+    re.I | re.S,
 )
 _TOKEN = re.compile(
     r"""<(/?)([a-z][^\s/<>]*)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+)>"""  # a tag, > allowed in quotes

@@ -39,6 +39,18 @@ def test_content_without_markup():
     assert main_text(page, WEIGHTS) == f"A title here {WORDS * 10}".strip()
 
 
+def test_head_without_end_tag():
+    head = "<!DOCTYPE html><html><head><meta charset=utf-8><title>Not this</title><style>p{}</style><link rel=icon href=x>"
+    for start in ("<body>", "", "</head><body>"):
+        assert main_text(f"{head}{start}<article><p>{WORDS}</p></article>", WEIGHTS) == WORDS.strip()
+
+
+def test_self_closed_drawing():
+    for drawing in ("<svg class='i'/>", "<svg><text>no</text></svg>", "<svg-icon name=i></svg-icon>"):
+        page = f"<article><p>One {drawing} two</p><p>{WORDS}</p><svg><path/></svg><p>End.</p></article>"
+        assert main_text(page, WEIGHTS) == f"One two {WORDS}End."
+
+
 def test_odd_pages_in_spark(spark):
     html = [None, "", "   ", "<", "<<<>>>", "plain text alone", "<p>a &nbsp; b", "<nav>menu", "<article>x <b", "<!-- open", "<script>x"]
     pages = spark.createDataFrame([(i, "u", h, "old") for i, h in enumerate(html)], "page_id long, url string, html string, text string")
