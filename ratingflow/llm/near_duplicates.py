@@ -6,6 +6,10 @@ keeps the shingle that arrived first. Two documents then agree in a register wit
 probability Jaccard similarity of their shingle weights. A shingle stops as soon as its next
 arrival is later than all registers' first ones.
 
+Texts that differ in how often a line repeats have much the same shingles but different
+weights, so every document also gets a signature with all weights set to one. That one
+estimates the similarity of shingle sets, by which pairs are accepted.
+
 Documents that agree in a whole band of registers are compared with the band's first
 document by the Jaccard similarity of their shingle sets. Where a band still spans several
 classes, their texts are compared with each other in blocks, so a class is a connected
@@ -33,7 +37,7 @@ from ratingflow.workspace import run_dir, write_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# At a similarity of 0.8 a pair misses all 25 bands of 5 registers once in 20,000 times.
+# At a similarity of 0.8 a pair misses all 25 bands of 5 registers of its unweighted signatures once in 20,000 times.
 BANDS, BAND_REGISTERS = 25, 5
 # What one side of a comparison within a family of related texts holds at most.
 BLOCK_TEXTS, BLOCK_BYTES = 500, 1 << 20
@@ -77,29 +81,41 @@ def signatures(doc: np.ndarray, codes: np.ndarray, weight: np.ndarray, n_docs: i
 
 def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     """One key per document and band; equal if all registers of the band agree."""
-    parts = signature.reshape(len(signature), bands, -1)
+    parts = signature.reshape(len(signature), bands, signature.shape[1] // bands)
     key = np.broadcast_to(mix(np.arange(1, bands + 1, dtype=np.uint64)), parts.shape[:2])
     for i in range(parts.shape[2]):
         key = mix(key + parts[:, :, i])
     return key.view(np.int64)
 
 
+def candidate_keys(doc: np.ndarray, codes: np.ndarray, weight: np.ndarray, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct band keys of unweighted and weighted signatures, by document, and where each document's begin."""
+    keys = band_keys(signatures(doc, codes, np.ones(len(codes)), n_docs, BANDS * BAND_REGISTERS), BANDS)
+    both = np.concatenate([keys, keys], axis=1)
+    # Without repeated shingles the two signatures are the same.
+    uneven = np.unique(doc[weight > 1])
+    some = np.isin(doc, uneven)
+    weighted = signatures(np.searchsorted(uneven, doc[some]), codes[some], weight[some], len(uneven), BANDS * BAND_REGISTERS)
+    both[uneven, BANDS:] = band_keys(weighted, BANDS)
+    new = np.concatenate([np.ones_like(keys, bool), both[:, BANDS:] != keys], axis=1)
+    return both[new], np.concatenate([[0], np.cumsum(new.sum(axis=1))])
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
         for texts in slices(batch.column(1)):
             doc, codes, weight = shingles(texts)
             some = np.unique(doc)
-            signature = signatures(np.searchsorted(some, doc), codes, weight, len(some), BANDS * BAND_REGISTERS)
+            keys, begins = candidate_keys(np.searchsorted(some, doc), codes, weight, len(some))
             bounds = texts.bounds.tolist()
             data = memoryview(np.ascontiguousarray(texts.data))
             copy = [hashlib.md5(data[bounds[i] : bounds[i + 1]]).digest() for i in some.tolist()]
-            keys = pa.array(band_keys(signature, BANDS).ravel())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(some + done)),
                     pa.array(copy, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * BANDS), keys),
+                    pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(keys)),
                 ],
                 ["id", "copy", "bands"],
             )

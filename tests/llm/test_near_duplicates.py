@@ -58,6 +58,16 @@ def test_matches_all_pairs(documents):
     assert len(found) == len(texts)
 
 
+def test_lines_repeated_more_often(documents):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(12):
+        words = [f"w{rng.randrange(99999)}" for _ in range(400)]
+        texts += [" ".join(words), " ".join(words + words[100:112] * 40)]
+    found = near_duplicate_classes(documents(texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(len(texts))}
+
+
 def test_no_rows(documents):
     assert near_duplicate_classes(documents([None]).where("false")).count() == 0
 
