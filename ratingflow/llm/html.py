@@ -30,8 +30,10 @@ WORD_LIMITS = 0.5, 2.0
 
 CONTENT = {"article", "main"}
 # Elements whose text is never part of an article.
-BOILERPLATE = {"nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu", "figcaption"}
-# The same, said by a word of the class, id or role.
+BOILERPLATE = {"nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
+# The same, said by a class or role, or by an id outside the content; an article's own sections
+# have ids such as "search". Outside the content, a word of a class is enough.
 BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
@@ -48,8 +50,11 @@ _UNCLOSED = {"p", "li", "dt", "dd", "tr", "td", "th", "option", "html", "body"}
 
 # A head needs no rule of its own: without these elements it has no text, and it may lack its end tag.
 _NO_TEXT = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>])[^<>]*/>"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|title)(?=[\s/>])[^<>]*>.*?(?:</\1\s*>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])[^<>]*/>"
+    # Formulas are text; their tags and their sources in other notations aren't.
+    r"|</?(?:math|semantics|none|m(?:i|n|o|s|text|space|row|frac|sqrt|root|style|error|padded|phantom|fenced|enclose|sub|sup|subsup"
+    r"|under|over|underover|multiscripts|prescripts|table|tr|labeledtr|td|action))(?=[\s/>])[^<>]*>"
+    r"|<(script|style|noscript|template|svg|annotation-xml|annotation|iframe|object|title)(?=[\s/>])[^<>]*>.*?(?:</\1\s*>|\Z)",
     re.I | re.S,
 )
 _TOKEN = re.compile(
@@ -57,7 +62,7 @@ _TOKEN = re.compile(
     r"""|<(/?)([a-z][^\s/<>]*)([^<>]*+)>|<[!?/][^<>]*+>|([^<]++|<)""",
     re.I,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
 
 
@@ -66,8 +71,18 @@ def _is_boilerplate(tag: str, attributes: str, in_content: bool) -> bool:
         return True
     if not attributes or tag in CONTENT or tag in ("html", "body"):
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
-    return not BOILERPLATE_NAMES.isdisjoint(re.split(r"[\s_-]+", names)) or bool(_HIDDEN.search(attributes))
+    if _HIDDEN.search(attributes):
+        return True
+    if tag in HEADINGS:
+        return False
+    for kind, *values in _NAMED.findall(attributes):
+        kind, names = kind.lower(), "".join(values).lower()
+        if in_content and kind == "id":
+            continue
+        words = names.split() if in_content or kind == "id" else re.split(r"[\s_-]+", names)
+        if not BOILERPLATE_NAMES.isdisjoint(words):
+            return True
+    return False
 
 
 def scan(page: str) -> Iterator[tuple[str, str, bool, bool]]:

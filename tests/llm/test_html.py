@@ -51,6 +51,18 @@ def test_self_closed_drawing():
         assert main_text(page, WEIGHTS) == f"One two {WORDS}End."
 
 
+def test_names_within_the_article():
+    parts = [
+        "<h2 id='related-work' class='share'>Related work</h2>", f"<section id='social-history'><p>{WORDS}</p></section>",
+        f"<p class='share-price' id='notice'>{WORDS}</p><section class='share-price' id='search'><p>{WORDS}</p></section>", "<figure><img src=x><figcaption>A caption</figcaption></figure>",
+        "<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math> holds.</p>",
+    ]
+    page = f"<body>{MENU}<article><p>{WORDS}</p>{''.join(parts)}<div class='big share'>Share</div><p>{WORDS}</p></article>{FOOTER}"
+    assert main_text(page, WEIGHTS) == f"{WORDS}Related work {WORDS * 3}A caption So x = 2 holds. {WORDS}".strip()
+    page = page.replace("article>", "div>")
+    assert f"Related work {WORDS}" in main_text(page, WEIGHTS)
+
+
 def test_odd_pages_in_spark(spark):
     html = [None, "", "   ", "<", "<<<>>>", "plain text alone", "<p>a &nbsp; b", "<nav>menu", "<article>x <b", "<!-- open", "<script>x"]
     pages = spark.createDataFrame([(i, "u", h, "old") for i, h in enumerate(html)], "page_id long, url string, html string, text string")
