@@ -4,14 +4,15 @@ An item may differ from a passage by a budget of inserted, deleted or replaced w
 into one piece more than the budget, at least one of its pieces must occur unchanged, so
 only places with an exact piece are looked at; there Myers' bit-parallel algorithm gives the
 smallest edit distance between the item and any passage around the piece. Words are compared
-in lower case and without ASCII punctuation.
+in lower case and without ASCII punctuation; in scripts without spaces, such as Chinese and
+Thai, every character counts as a word. Items of few words are searched as they are.
 
 The benchmark is read in blocks of bounded size, and each block is held against every
 document, so neither its size nor the corpus' is limited.
 
-Defined results: null and empty texts contain nothing. Items of fewer than ``MIN_ITEM_WORDS``
-words are ordinary language rather than evidence and are not searched; null items neither.
-Repeated documents and items give repeated findings.
+Defined results: null and empty texts contain nothing, and items without a word are in no
+document. Repeated documents and items give repeated findings. A very short item may be
+ordinary language: it is reported, but no reason to drop a document.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +32,24 @@ from ratingflow.llm.texts import PrefixHash, Texts, mix, plain_words
 
 # Share of an item's words that may differ.
 ERROR_RATE = 0.15
-MIN_ITEM_WORDS = 8
+# Shorter items have to occur unchanged.
+MIN_CHANGED_WORDS = 8
+# Of these shorter items, those with fewer letters (in bytes) don't make a document a leak.
+MIN_LEAK_BYTES = 24
 # Item text held in memory at a time.
 BLOCK_BYTES = 8 << 20
 
 _FILTER_BITS = 22
+# A character of a script without spaces, or punctuation used in these scripts.
+_UNSPACED = (
+    r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+    r"|[\x{3000}-\x{3003}\x{3008}-\x{3011}\x{3014}-\x{301F}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+
+
+def _compared_words(column: pa.Array) -> Iterator[Texts]:
+    """Slices of the texts as they are compared."""
+    return plain_words(pc.replace_substring_regex(column, _UNSPACED, r" \1 "))
 
 
 @dataclass
@@ -48,15 +63,18 @@ class Item:
 class PieceIndex:
     """The pieces of a block of items, looked up by their hashes."""
 
-    def __init__(self, items: pa.Array, error_rate: float = ERROR_RATE) -> None:
+    def __init__(self, items: pa.Array, error_rate: float = ERROR_RATE, min_bytes: int = 0) -> None:
+        """Items of fewer than ``MIN_CHANGED_WORDS`` words and ``min_bytes`` bytes are left out."""
         self.items: list[Item] = []
         pieces: dict[int, list[tuple[int, int, int]]] = {}
         row = 0
-        for texts in plain_words(items):
+        for texts in _compared_words(items):
+            letters = np.concatenate([[0], np.cumsum(texts.word_spans[1] - texts.word_spans[0])])
             for begin, end in zip(texts.first_word[:-1].tolist(), texts.first_word[1:].tolist()):
-                if end - begin >= MIN_ITEM_WORDS:
+                if end > begin and (end - begin >= MIN_CHANGED_WORDS or letters[end] - letters[begin] >= min_bytes):
                     self._add(row, texts.word_hashes[begin:end], error_rate, pieces)
                 row += 1
+        self.exact = np.array([item.budget == 0 for item in self.items], bool)
         # By length: piece hashes in order, the item and the piece's place in it, and a
         # table of hash prefixes that rules out nearly every other window at once.
         self.pieces = {}
@@ -68,7 +86,7 @@ class PieceIndex:
             self.pieces[length] = keys, np.array([f[1:] for f in found]), maybe
 
     def _add(self, row: int, words: np.ndarray, error_rate: float, pieces: dict) -> None:
-        budget = int(len(words) * error_rate)
+        budget = int(len(words) * error_rate) if len(words) >= MIN_CHANGED_WORDS else 0
         places: dict[int, int] = {}
         for i, word in enumerate(words.tolist()):
             places[word] = places.get(word, 0) | 1 << i
@@ -89,8 +107,14 @@ class PieceIndex:
             which = np.repeat(low - np.concatenate([[0], np.cumsum(high - low)[:-1]]), high - low) + np.arange(len(hits))
             doc = np.searchsorted(texts.first_word, hits, "right") - 1
             candidates.append(np.stack([doc, pieces[which, 0], hits - pieces[which, 1]], axis=1))
+        found = np.unique(np.concatenate(candidates), axis=0)
+        # Items that may not change are their own only piece: the first place is the match.
+        exact = self.exact[found[:, 1]]
+        whole = found[exact]
+        for doc, number, start in whole[np.diff(whole[:, :2], axis=0, prepend=-1).any(axis=1)].tolist():
+            yield doc, self.items[number].row, start - int(texts.first_word[doc]), 0
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for doc, number, start in np.unique(np.concatenate(candidates), axis=0).tolist():
+        for doc, number, start in found[~exact].tolist():
             item, known = self.items[number], best.get((doc, number))
             if known and known[0] == 0:
                 continue
@@ -150,7 +174,7 @@ def benchmark_matches(
             ids, pieces = index.value
             for batch in batches:
                 done = 0
-                for texts in plain_words(batch.column(1)):
+                for texts in _compared_words(batch.column(1)):
                     hits = np.array([*pieces.find(texts)], np.int64).reshape(-1, 4)
                     yield pa.RecordBatch.from_arrays(
                         [
@@ -168,15 +192,15 @@ def benchmark_matches(
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
+    """``docs`` without the documents that contain a benchmark item, other than a very short one."""
     at = docs.columns.index(text)
     for _, items in _blocks(benchmark, benchmark.columns[0], text):
-        index = docs.sparkSession.sparkContext.broadcast(PieceIndex(items))
+        index = docs.sparkSession.sparkContext.broadcast(PieceIndex(items, min_bytes=MIN_LEAK_BYTES))
 
         def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 stays, done = np.ones(len(batch), bool), 0
-                for texts in plain_words(batch.column(at)):
+                for texts in _compared_words(batch.column(at)):
                     stays[[done + hit[0] for hit in index.value.find(texts)]] = False
                     done += len(texts)
                 yield batch.filter(pa.array(stays))
