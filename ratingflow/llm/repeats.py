@@ -62,15 +62,15 @@ class KeyExchange:
     def _ends(self, keys: np.ndarray) -> list[int]:
         return [0, *np.searchsorted(keys, self.borders).tolist(), len(keys)]
 
-    def shared(self, groups: DataFrame, part: str, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    def shared(self, groups: DataFrame, part: str, keys_of: Callable[..., np.ndarray], told: DataFrame | None = None) -> DataFrame:
         """Ask for the groups of column ``part`` which of their keys other groups have too.
 
         ``keys_of`` turns a group's rows into its distinct keys in ascending order. The
-        result has a row (part, bucket, more) per group and bucket, read by ``flags``.
+        result has a row (part, bucket, more) per group and bucket, read by ``flags``. With
+        ``told``, ``keys_of`` also gets the rows of that table that have the group's ``part``.
         """
 
-        def send(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            keys = keys_of(rows)
+        def packed(key: tuple[pa.Scalar, ...], keys: np.ndarray) -> pa.Table:
             ends = self._ends(keys)
             sent = [(b, _pack(keys[i:j])) for b, (i, j) in enumerate(zip(ends, ends[1:])) if j > i]
             return pa.table({
@@ -79,7 +79,12 @@ class KeyExchange:
                 "keys": pa.array([k for _, k in sent], pa.binary()),
             })
 
-        return groups.groupBy(part).applyInArrow(send, _SENT).groupBy("bucket").applyInArrow(_count, _ANSWER)
+        if told is None:
+            sent = groups.groupBy(part).applyInArrow(lambda key, rows: packed(key, keys_of(rows)), _SENT)
+        else:
+            both = groups.groupBy(part).cogroup(told.groupBy("part"))
+            sent = both.applyInArrow(lambda key, rows, more: packed(key, keys_of(rows, more)), _SENT)
+        return sent.groupBy("bucket").applyInArrow(_count, _ANSWER)
 
     def flags(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
         """For each of a group's sorted keys: does another group have it too?"""

@@ -10,6 +10,10 @@ in it with the smallest hash. Equal windows have equal anchors at equal places,
 suffixes with the same anchor at the same distance need sorting, and windows whose anchor
 occurs once in the corpus need none. Equal stretches of text are sorted once.
 
+A short passage may be the anchor of very many documents that have nothing else in common. So
+the hashes of whole windows are counted first, and only text between windows whose hash
+occurs elsewhere is sorted.
+
 Defined results: a null text has no bytes; texts shorter than a window stay whole; what is
 left may end within a character, so it is returned as bytes. Repeated rows are repeated text.
 """
@@ -20,12 +24,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.llm.repeats import KeyExchange, group_number, text_bytes
 from ratingflow.llm.substring import covered, schema_table
 from ratingflow.llm.texts import _BYTE_VALUE, PrefixHash, Texts, mix, slices
+from ratingflow.workspace import run_dir, write_table
 
 WINDOW_BYTES = 400
 ANCHOR_BYTES = 100
@@ -71,6 +77,27 @@ class Stretches:
         self.code = mix(texts.byte_hash(self.first, self.last + window) + mix(self.key + self.lead.astype(np.uint64)))
         del texts.byte_hash  # eight times as large as the text
 
+    def keep(self, some: np.ndarray) -> None:
+        """Forget the other stretches."""
+        for name in ("first", "last", "lead", "key", "code"):
+            setattr(self, name, getattr(self, name)[some])
+
+    def windows(self) -> np.ndarray:
+        """Where the windows of all stretches start, in order."""
+        count = self.last - self.first + 1
+        return np.repeat(self.first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+    def trim(self, texts: Texts, marks: np.ndarray, window: int) -> None:
+        """Let each stretch begin and end with a marked window; forget those without any."""
+        at = self.windows()[marks]
+        owner = np.repeat(np.arange(len(self.key)), self.last - self.first + 1)[marks]
+        some, begin, count = np.unique(owner, return_index=True, return_counts=True)
+        self.keep(some)
+        self.lead = self.lead - (at[begin] - self.first)
+        self.first, self.last = at[begin], at[begin + count - 1]
+        self.code = mix(texts.byte_hash(self.first, self.last + window) + mix(self.key + self.lead.astype(np.uint64)))
+        del texts.byte_hash
+
 
 def common_length(hashes: PrefixHash, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes from ``a`` and from ``b`` on are equal, up to ``limit``: a binary search."""
@@ -166,6 +193,7 @@ def remove_repeated_bytes(
     size = text_bytes(docs, "text")
     groups = docs.withColumn("part", group_number(size, "id", "text", group_bytes=PART_BYTES))
     exchange = KeyExchange(size // (window - anchor) * 2)
+    window_exchange = KeyExchange(size)
     buckets = max(1, math.ceil(size / SORT_BYTES))
     schema = docs.selectExpr(
         f"id AS {doc_id}", "0L AS n_bytes", "0L AS n_removed", "0L AS n_spans", "CAST(text AS binary) AS kept"
@@ -177,21 +205,41 @@ def remove_repeated_bytes(
     def anchors(rows: pa.Table) -> np.ndarray:
         return np.unique(np.concatenate([np.zeros(0, np.uint64), *(s.key for _, s in stretches(rows))]))
 
-    def chosen(found: list[tuple[Texts, Stretches]], answers: pa.Table) -> tuple[np.ndarray, ...]:
-        """The stretches whose anchor occurs elsewhere; of equal ones, the first and their number."""
+    def anchored(rows: pa.Table, answers: pa.Table) -> tuple[list[tuple[Texts, Stretches]], np.ndarray]:
+        """The stretches whose anchor occurs elsewhere, and the hashes of their windows."""
+        found = stretches(rows)
         key = np.concatenate([np.zeros(0, np.uint64), *(s.key for _, s in found)])
         keys, number, count = np.unique(key, return_inverse=True, return_counts=True)
-        some = np.flatnonzero((exchange.flags(keys, answers) | (count > 1))[number])
-        code = np.concatenate([np.zeros(0, np.uint64), *(s.code for _, s in found)])[some]
-        return some, *np.unique(code, return_index=True, return_inverse=True, return_counts=True)[1:]
+        some = (exchange.flags(keys, answers.filter(pc.equal(answers["kind"], "anchors"))) | (count > 1))[number]
+        codes, done = [np.zeros(0, np.uint64)], 0
+        for texts, runs in found:
+            n = len(runs.key)
+            runs.keep(some[done : done + n])
+            at = runs.windows()
+            codes.append(mix(texts.byte_hash(at, at + window)))
+            del texts.byte_hash
+            done += n
+        return found, np.concatenate(codes)
+
+    def chosen(rows: pa.Table, answers: pa.Table) -> tuple:
+        """The stretches between windows that occur elsewhere; of equal ones, the first, their number and count."""
+        found, codes = anchored(rows, answers)
+        keys, number, count = np.unique(codes, return_inverse=True, return_counts=True)
+        more = (window_exchange.flags(keys, answers.filter(pc.equal(answers["kind"], "windows"))) | (count > 1))[number]
+        done = 0
+        for texts, runs in found:
+            n = int((runs.last - runs.first + 1).sum())
+            runs.trim(texts, more[done : done + n], window)
+            done += n
+        code = np.concatenate([np.zeros(0, np.uint64), *(s.code for _, s in found)])
+        return found, *np.unique(code, return_index=True, return_inverse=True, return_counts=True)[1:]
 
     def send(key: tuple[pa.Scalar, ...], rows: pa.Table, answers: pa.Table) -> pa.Table:
-        found = stretches(rows)
-        some, one, _, count = chosen(found, answers)
+        found, one, _, count = chosen(rows, answers)
         begins = np.cumsum([0, *(len(s.key) for _, s in found)])
-        which = np.searchsorted(begins, some[one], "right") - 1
+        which = np.searchsorted(begins, one, "right") - 1
         sent = []
-        for i, (s, at, copies) in enumerate(zip(which.tolist(), (some[one] - begins[which]).tolist(), count.tolist())):
+        for i, (s, at, copies) in enumerate(zip(which.tolist(), (one - begins[which]).tolist(), count.tolist())):
             texts, runs = found[s]
             code = int(runs.key[at])
             blob = texts.data[runs.first[at] : runs.last[at] + window].tobytes()
@@ -205,18 +253,15 @@ def remove_repeated_bytes(
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(rows):
             return schema_table(schema)
-        found = stretches(rows)
-        some, _, number, _ = chosen(found, answers.filter(answers["stretch"].is_null()))
-        told = answers.filter(answers["stretch"].is_valid())
-        bits = dict(zip(told["stretch"].to_pylist(), told["more"].to_pylist()))
-        stretch_of = dict(zip(some.tolist(), number.tolist()))
+        found, _, number, _ = chosen(rows, answers)
+        told = answers.filter(pc.equal(answers["kind"], "stretches"))
+        bits = dict(zip(told["bucket"].to_pylist(), told["more"].to_pylist()))
         done, columns = 0, [[], [], [], []]
         for texts, runs in found:
             starts = [np.zeros(0, np.int64)]
             for i in range(len(runs.key)):
-                if (stretch := stretch_of.get(done + i)) is not None:
-                    n = runs.last[i] - runs.first[i] + 1
-                    starts.append(runs.first[i] + np.flatnonzero(np.unpackbits(np.frombuffer(bits[stretch], np.uint8), count=n)))
+                n = runs.last[i] - runs.first[i] + 1
+                starts.append(runs.first[i] + np.flatnonzero(np.unpackbits(np.frombuffer(bits[number[done + i]], np.uint8), count=n)))
             done += len(runs.key)
             gone = covered(np.concatenate(starts), window, len(texts.data))
             opens = gone & ~np.append(False, gone[:-1])
@@ -230,12 +275,16 @@ def remove_repeated_bytes(
         counts = [pa.array(np.concatenate(c), pa.int64()) for c in columns[:3]]
         return pa.table([rows["id"], *counts, pa.array(columns[3], pa.binary())], schema.names)
 
-    shared = exchange.shared(groups, "part", anchors)
-    sent = groups.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(send, _SENT)
+    def answered(kind: str, answers: DataFrame, number: str = "bucket", bits: str = "more") -> DataFrame:
+        return answers.select("part", F.lit(kind).alias("kind"), F.col(number).alias("bucket"), F.col(bits).alias("more"))
+
+    base = run_dir(docs.sparkSession, "suffixes")
+    known = write_table(answered("anchors", exchange.shared(groups, "part", anchors)), f"{base}/anchors")
+    windows = window_exchange.shared(groups, "part", lambda rows, answers: np.unique(anchored(rows, answers)[1]), known)
+    known = known.union(write_table(answered("windows", windows), f"{base}/windows"))
+    sent = groups.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(send, _SENT)
     told = sent.groupBy("bucket").applyInArrow(lambda rows: _repeated_windows(rows, window), "part int, stretch int, bits binary")
-    answers = shared.select("part", "bucket", F.lit(None).cast("int").alias("stretch"), "more").union(
-        told.select("part", F.lit(None).cast("int"), "stretch", "bits")
-    )
+    answers = known.union(answered("stretches", told, "stretch", "bits"))
     return groups.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(cut, schema)
 
 

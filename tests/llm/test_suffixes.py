@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from ratingflow.llm import suffixes
 from ratingflow.llm.suffixes import remove_repeated_bytes, sort_suffixes
 from ratingflow.llm.texts import _BYTE_VALUE, PrefixHash
 
@@ -43,6 +44,26 @@ def test_matches_brute_force(documents):
         assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == expected[r.doc_id]
 
 
+def test_short_passage_in_many_texts(documents, monkeypatch):
+    """A passage shorter than a window brings no text together, in one group of texts or in several."""
+    rng = random.Random(4)
+    noise = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+    passage, repeated = noise(15), noise(30)
+    texts = [noise(40) + passage + noise(40) for _ in range(300)] + [noise(9) + repeated + noise(9) for _ in range(40)]
+    find = suffixes._repeated_windows
+
+    def few(rows, window):
+        assert len(rows) < 250
+        return find(rows, window)
+
+    monkeypatch.setattr(suffixes, "_repeated_windows", few)
+    expected = list(brute_force(texts, 20))
+    for size in (suffixes.PART_BYTES, 4000):
+        monkeypatch.setattr(suffixes, "PART_BYTES", size)
+        found = remove_repeated_bytes(documents(texts), window=20, anchor=6).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == dict(enumerate(expected))
+
+
 def test_sorts_suffixes_within_segments():
     rng = np.random.default_rng(3)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
