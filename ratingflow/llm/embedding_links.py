@@ -180,6 +180,7 @@ def count_links(members: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
     base = run_dir(spark, "links")
     units = write_table(members.select("row", "class", "vector").mapInArrow(_units, "row long, class long, unit array<double>"), f"{base}/units")
     means = units.groupBy("class").agg(vector_to_array(Summarizer.mean(array_to_vector("unit"))).alias("mean"))
+    means = write_table(means, f"{base}/means")  # a table of its own, so that Spark can split a large class in the join
     # Two vectors within half the angle of a third are within the angle of each other.
     half = math.cos(math.acos(min_cosine) / 2) + 1e-9
     near_mean = _dot("unit", "mean") >= half * F.sqrt(_dot("mean", "mean"))
