@@ -281,7 +281,7 @@ UPSERT_CATALOG_SQL = f"""WITH {MOVIE_PARSE_SQL.strip()}, latest AS (
 SELECT item_id, title, genres FROM movies WHERE item_id NOT IN (SELECT item_id FROM latest)
 UNION ALL SELECT item_id, title, genres FROM latest"""
 
-_NIGHTLY_TRAIN = f"""{FEED_PARSE_SQL.strip()}, {MOVIE_PARSE_SQL.strip()},
+NIGHTLY_TRAIN_SQL = f"""{FEED_PARSE_SQL.strip()}, {MOVIE_PARSE_SQL.strip()},
 history AS ({APPEND_RATING_FEED_SQL.replace("WITH " + FEED_PARSE_SQL.strip(), "")}),
 catalog AS ({UPSERT_CATALOG_SQL.replace("WITH " + MOVIE_PARSE_SQL.strip() + ",", "WITH")}),
 {films_sql("catalog").strip()},
@@ -294,9 +294,9 @@ train AS (
 lams AS (SELECT CAST(5.5 AS DOUBLE) AS lam),
 {fit_sql(["item", "user", "age"])}"""
 
-NIGHTLY_REFIT_SQL = f"WITH {_NIGHTLY_TRAIN} {effects_rows_sql(['item', 'user', 'age'])}"
+NIGHTLY_REFIT_SQL = f"WITH {NIGHTLY_TRAIN_SQL} {effects_rows_sql(['item', 'user', 'age'])}"
 
-SCORE_NEW_RATINGS_SQL = f"""WITH {_NIGHTLY_TRAIN},
+SCORE_NEW_RATINGS_SQL = f"""WITH {NIGHTLY_TRAIN_SQL},
 new_rows AS (
   SELECT k.line_id, k.user_id, k.item_id, k.rating,
          CAST(year(DATE '1970-01-01' + CAST(floor(k.ts / 86400) AS INTEGER)) - f.release_year AS INTEGER) AS age
