@@ -12,8 +12,9 @@ import pytest
 from frames import diff, duck, duck_rows, spark_rows
 from ratingflow.operators import cooccurrence
 from ratingflow.operators.cooccurrence import common_partners
+from ratingflow.operators.factors import fit_factors, inner_product
 from ratingflow.operators.recommend import top_unrated
-from ratingflow.plans import recommending
+from ratingflow.plans import modelling, recommending
 
 
 @pytest.mark.parametrize("job", ["recommend_films", "also_liked_films"])
@@ -64,3 +65,29 @@ def test_common_partners(spark, monkeypatch, block):
     frame = spark.createDataFrame([*likes, *list(likes)[:50]], "user_id long, item_id long")
     assert {tuple(r)[:4] for r in common_partners(frame, 4, 2).collect()} == expected
     assert common_partners(frame.limit(0), 4, 2).count() == 0
+
+
+def test_factors_recover_common_tastes(spark, scratch):
+    rng = random.Random(3)
+    taste = {**{("u", u): rng.choice([-1, 1]) for u in range(80)}, **{("f", f): rng.choice([-1, 1]) for f in range(60)}}
+    rows = [(u + 10**12, f, float(taste["u", u] * taste["f", f])) for u in range(80) for f in range(60) if rng.random() < 0.5]
+    rows += [(10**12, f, v) for u, f, v in rows if u == 10**12] * 20
+    frame = spark.createDataFrame(rows, "user_id long, item_id long, residual double")
+    users, films = fit_factors(frame, "residual", scratch + "/factors", rank=4, penalty=0.02)
+    assert (users.count(), films.count()) == (80, 60)
+    pairs = spark.createDataFrame([(u + 10**12, f) for u in range(80) for f in range(60)] + [(5, 5)], "user_id long, item_id long")
+    scored = pairs.join(users, "user_id", "left").join(films, "item_id", "left")
+    for r in scored.withColumn("p", inner_product("user_factors", "item_factors")).collect():
+        assert r.p == 0 if r.user_id == 5 else abs(r.p - taste["u", r.user_id - 10**12] * taste["f", r.item_id]) < 0.5
+
+
+def test_factor_model_is_near_the_baseline(spark, small_tables):
+    found = recommending.factor_model_predictions(spark, small_tables)
+    assert found.columns == ["user_id", "item_id", "ts", "rating", "prediction"]
+    rows = found.collect()
+    test = modelling.holdout_split(spark, small_tables).where("is_test").select("user_id", "item_id", "ts", "rating").collect()
+    assert Counter(r[:4] for r in rows) == Counter(map(tuple, test))
+    assert len({(r.user_id, r.item_id, r.prediction) for r in rows}) == len({(r.user_id, r.item_id) for r in rows})
+    error = sqrt(sum((r.prediction - r.rating) ** 2 for r in rows) / len(rows))
+    board = {r.method: r.rmse for r in modelling.model_leaderboard(spark, small_tables).collect()}
+    assert error <= 1.02 * board["Regularized Movie + User Effect Model"]
