@@ -30,6 +30,32 @@ from ratingflow.workspace import write_table
 
 # Broadcast an effect table when its estimated size stays below this many bytes.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# A key with at least this part of the train rows is heavy; there can't be more than 1,000 such keys.
+HEAVY_SHARE = 1e-3
+
+
+def join_effects(rows: DataFrame, column: str, effects: DataFrame, key: str, values: list[str], count: str,
+                 heavy_from: float, small: bool) -> DataFrame:
+    """Left join ``values`` of the table ``effects`` on ``column <=> key``.
+
+    A small table is broadcast. Of a large one only the heavy keys are, those whose ``count``
+    reaches ``heavy_from``; their rows are spread evenly in the shuffle that serves the others, so
+    one account with a tenth of all ratings doesn't end up in one task.
+    """
+    if small:
+        found = F.broadcast(effects.select(key, *values))
+        return rows.join(found, rows[column].eqNullSafe(found[key]), "left").drop(key)
+    heavy = effects.where(F.col(count) >= heavy_from).select(F.col(key).alias("heavy_key"), F.struct(*values).alias("heavy"))
+    out = rows.join(F.broadcast(heavy), rows[column].eqNullSafe(heavy["heavy_key"]), "left")
+    done = F.col("heavy").isNotNull()
+    out = out.withColumns({
+        "light_key": F.when(~done, F.col(column)),
+        "light_salt": F.when(done, F.spark_partition_id() + 1).otherwise(0),
+    })
+    light = effects.where(F.col(count) < heavy_from).select(key, F.lit(0).alias("salt"), F.struct(*values).alias("light"))
+    out = out.join(light, out["light_key"].eqNullSafe(light[key]) & (out["light_salt"] == light["salt"]), "left")
+    found = F.coalesce("heavy", "light")
+    return out.select(*rows.columns, *(found[v].alias(v) for v in values))
 
 
 @dataclass
@@ -69,11 +95,9 @@ class AdditiveModel:
         order = sorted(self.stages, key=lambda s: s.rows * width <= MAX_BROADCAST_BYTES)
         out = df
         for st in order:
-            tbl = st.table.select(st.k, st.b)
-            if st.rows * width <= MAX_BROADCAST_BYTES:
-                tbl = F.broadcast(tbl)
-            col = lookup.get(st.name, st.key)
-            out = out.join(tbl, out[col].eqNullSafe(tbl[st.k]), "left").drop(st.k)
+            column = lookup.get(st.name, st.key)
+            small = st.rows * width <= MAX_BROADCAST_BYTES
+            out = join_effects(out, column, st.table, st.k, [st.b], st.n, HEAVY_SHARE * self.n_train, small)
         return out
 
     def _slot_predictions(self, cold_start: str) -> list[Column]:
@@ -227,7 +251,36 @@ def evaluate(scored: DataFrame, prediction: str = "prediction", label: str = "ra
     )
 
 
-def rmse(scored: DataFrame, prediction: str = "prediction", label: str = "rating") -> DataFrame:
-    """One-row root mean squared error."""
-    p, y = F.col(prediction), F.col(label)
-    return scored.agg(F.sqrt(F.avg(F.pow(p - y, 2))).alias("rmse"))
+def predict_all(models: list[tuple[AdditiveModel, dict[str, str] | None]], rows: DataFrame) -> DataFrame:
+    """Add ``p0``, ``p1``, ...: the predictions of several models, each at its first penalty.
+
+    Each model comes with its ``lookup`` (see ``AdditiveModel.predict``). The effects that all
+    models look up by one column are put into one table first, so ``rows`` is read once and
+    joined once per column, however many models there are. Missing effects count 0.
+    """
+    columns: dict[str, list[tuple[int, Stage]]] = {}
+    for i, (model, lookup) in enumerate(models):
+        for st in model.stages:
+            columns.setdefault((lookup or {}).get(st.name, st.key), []).append((i, st))
+    terms: list[list[str]] = [[] for _ in models]
+    out = rows
+    for c, (column, parts) in enumerate(columns.items()):
+        every = None
+        for i, st in parts:
+            part = st.table.select(F.col(st.k).alias("effect_key"), F.col(st.n).alias("effect_n"), F.lit(i).alias("model"), F.col(st.b)[0].alias("b"))
+            every = part if every is None else every.unionByName(part)
+            terms[i].append(f"b_{c}_{i}")
+        names = [f"b_{c}_{i}" for i, _ in parts]
+        merged = every.groupBy("effect_key").agg(
+            F.max("effect_n").alias("effect_n"), *(F.max(F.when(F.col("model") == i, F.col("b"))).alias(n) for (i, _), n in zip(parts, names))
+        )
+        small = sum(st.rows for _, st in parts) * (8 * len(parts) + 32) <= MAX_BROADCAST_BYTES
+        heavy_from = HEAVY_SHARE * max(model.n_train for model, _ in models)
+        out = join_effects(out, column, merged, "effect_key", names, "effect_n", heavy_from, small)
+    predictions = {}
+    for i, (model, _) in enumerate(models):
+        total = F.lit(model.mu)
+        for term in terms[i]:
+            total = total + F.coalesce(F.col(term), F.lit(0.0))
+        predictions[f"p{i}"] = total
+    return out.withColumns(predictions).drop(*(t for of_model in terms for t in of_model))

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and null-safe equi-joins."""
+"""Joins whose small side is broadcast after a check of its size."""
 
 from __future__ import annotations
 
@@ -19,8 +19,3 @@ def row_count(df: DataFrame) -> int:
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after checking the row count; otherwise let Spark shuffle."""
     return F.broadcast(df) if row_count(df) <= max_rows else df
-
-
-def null_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left join on ``left_key <=> right_key``: a null key matches the null group."""
-    return left.join(right, left[left_key].eqNullSafe(right[right_key]), "left")

@@ -13,11 +13,12 @@ the draw works on counts instead:
    4 x 65536 rows after map-side combining -- and take running sums over it;
 2. every row whose 16-bit bucket lies wholly before or after the cut is decided by
    one broadcast join with that small table;
-3. the undecided rows (about 1/65536 of the table) are ranked directly when their
-   number is small (checked first); otherwise they are resolved the same way on
-   the next 16 bits, then on the whole hash, then on their position in the written
-   table, so even a huge group of identical copies straddling the cut is split
-   across files and never ranked in one task.
+3. the undecided rows (about 1/65536 of the table) are written and ranked directly
+   when they are few (checked first); otherwise they are settled the same way on the
+   next hash digits, then on the whole hash, then on the file they are written in,
+   each level writing and reading only what the one before left open. So even a huge
+   group of identical copies straddling the cut is split across files and never
+   ranked in one task.
 
 The rows are hashed and written once; counts, quartile breaks and the cut come
 from two columns of that table, and every reader labels rows by a broadcast join
@@ -39,6 +40,8 @@ from ratingflow.workspace import write_table
 
 # Rows per file of the staged draw; bounds the last ranking step of a copy group.
 STAGE_ROWS_PER_FILE = 2_000_000
+# So many undecided rows are ranked at once.
+DIRECT_ROWS = 1_000_000
 
 
 def stratum_of(label: str, breaks: list[float]) -> Column:
@@ -54,14 +57,12 @@ def _need(n: Column, p: float) -> Column:
     return F.ceil(n.cast("decimal(20,0)") * F.lit(Decimal(str(p)))).cast("long")
 
 
-def _cut(counts: DataFrame, groups: list[str], level: str, need: DataFrame | None, p: float | None) -> DataFrame:
-    """Per (groups, level value): whether all, none or part of its rows are drawn."""
+def _cut(counts: DataFrame, groups: list[str], level: str) -> DataFrame:
+    """Per (groups, level value): whether all, none or part of its rows are drawn.
+
+    ``counts`` has c (rows) and need (rows to draw from the whole group).
+    """
     w_run = Window.partitionBy(*groups).orderBy(level).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if need is None:
-        w_all = Window.partitionBy(*groups)
-        counts = counts.withColumn("need", _need(F.sum("c").over(w_all), p))
-    else:
-        counts = counts.join(need, groups)
     run = counts.withColumn("cum", F.sum("c").over(w_run))
     before = F.col("cum") - F.col("c")
     return run.select(
@@ -75,28 +76,22 @@ def _cut(counts: DataFrame, groups: list[str], level: str, need: DataFrame | Non
     )
 
 
-def _resolve(rows: DataFrame, groups: list[str], need: DataFrame, levels: list[str], last: str,
-             bounded: set[str]) -> DataFrame:
-    """Draw ``need`` rows per group in lexicographic order of ``levels`` then ``last``."""
+def _settle(rows: DataFrame, groups: list[str], levels: list[str], path: str) -> DataFrame:
+    """Draw ``rest`` rows of each group, in lexicographic order of ``levels``.
+
+    ``rows`` is a written table. Every level but the last narrows it down to the rows
+    whose values straddle the cut.
+    """
     decided = []
-    for level in levels:
-        counts = rows.groupBy(*groups, level).agg(F.count(F.lit(1)).alias("c"))
-        cut = _cut(counts, groups, level, need, None)
-        if level in bounded:
-            cut = F.broadcast(cut)
-        labelled = rows.join(cut, groups + [level])
-        decided.append(labelled.where(F.col("state") != "part").withColumn("drawn", F.col("state") == "all")
-                       .drop("state", "rest"))
-        rows = labelled.where(F.col("state") == "part").drop("state", "rest")
-        need = cut.where(F.col("state") == "part").select(*groups, level, F.col("rest").alias("need"))
+    while len(levels) > 1 and rows.count() > DIRECT_ROWS:
+        level, *levels = levels
+        counts = rows.groupBy(*groups, level).agg(F.count(F.lit(1)).alias("c"), F.first("rest").alias("need"))
+        labelled = write_table(rows.drop("rest").join(_cut(counts, groups, level), groups + [level]), f"{path}_{level}")
+        decided.append(labelled.where("state <> 'part'").withColumn("drawn", F.col("state") == "all").drop("state", "rest"))
+        rows = labelled.where("state = 'part'").drop("state")
         groups = groups + [level]
-    w = Window.partitionBy(*groups).orderBy(last)
-    final = (
-        rows.join(need, groups)
-        .withColumn("drawn", F.row_number().over(w) <= F.col("need"))
-        .drop("need")
-    )
-    out = final
+    order = Window.partitionBy(*groups).orderBy(*levels)
+    out = rows.withColumn("drawn", F.row_number().over(order) <= F.col("rest")).drop("rest")
     for d in decided:
         out = d.unionByName(out)
     return out
@@ -133,7 +128,8 @@ def stratified_draw(rows: DataFrame, p: float, seed: int, stage_path: str, label
         breaks = weighted_breaks(by_value, label)
     stratum = stratum_of(label, breaks)
     counts = by_value.groupBy(stratum.alias("stratum"), "hash_hi").agg(F.sum("c").alias("c"))
-    cut = write_table(_cut(counts, ["stratum"], "hash_hi", None, p), f"{stage_path}_cut")
+    counts = counts.withColumn("need", _need(F.sum("c").over(Window.partitionBy("stratum")), p))
+    cut = write_table(_cut(counts, ["stratum"], "hash_hi"), f"{stage_path}_cut")
 
     positioned = stage.select(
         "*",
@@ -141,22 +137,15 @@ def stratified_draw(rows: DataFrame, p: float, seed: int, stage_path: str, label
         F.col("_metadata.row_index").alias("stage_row"),
     )
     labelled = positioned.withColumn("stratum", stratum).join(F.broadcast(cut), ["stratum", "hash_hi"])
+    cols = keep + ["stratum", "drawn"]
     open_rows = (
-        labelled.where(F.col("state") == "part")
+        labelled.where(F.col("state") == "part").drop("state")
         .withColumn("draw_hash", draw_hash(seed))
         .withColumn("hash_lo", hex_prefix_int("draw_hash", 5))
     )
-    cols = keep + ["stratum", "drawn"]
-    need = open_rows.groupBy("stratum", "hash_hi").agg(F.first("rest").alias("need"))
-    resolved = _resolve(
-        open_rows.drop("rest", "state"),
-        ["stratum", "hash_hi"],
-        need,
-        ["hash_lo", "draw_hash", "stage_file"],
-        "stage_row",
-        bounded={"hash_lo"},
-    )
-    resolved = write_table(resolved.select(*cols), f"{stage_path}_resolved")
+    open_rows = write_table(open_rows, f"{stage_path}_open")
+    levels = ["hash_lo", "draw_hash", "stage_file", "stage_row"]
+    resolved = write_table(_settle(open_rows, ["stratum", "hash_hi"], levels, f"{stage_path}_open").select(*cols), f"{stage_path}_resolved")
     decided = labelled.where(F.col("state") != "part").withColumn("drawn", F.col("state") == "all")
     return decided.select(*cols).unionByName(resolved)
 

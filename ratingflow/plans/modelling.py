@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions.hashing import draw_hash
-from ratingflow.operators.effects import AdditiveModel, evaluate, fit_additive
+from ratingflow.operators.effects import AdditiveModel, evaluate, fit_additive, predict_all
 from ratingflow.operators.histograms import fixed_count_histogram
 from ratingflow.operators.nearest import nearest_key_map, snap
 from ratingflow.operators.split import coverage_flags
@@ -140,15 +140,20 @@ def fitted_at(spark: SparkSession, tables_dir: str, kind: str, effects: list[tup
     return fitted(spark, tables_dir, kind, effects, [lam]), 0
 
 
-def _test_rmse(spark: SparkSession, tables_dir: str, kind: str, effects, lam: float, lookup=None) -> float:
-    """Test RMSE of one model on the named hold-out; missing effects count 0."""
-    train, test = holdout_sides(spark, tables_dir, kind)
+def _model_and_lookup(spark: SparkSession, tables_dir: str, kind: str, effects, lam: float) -> tuple[AdditiveModel, dict | None]:
+    """A model at one penalty, with the columns of ``scored_test`` that it looks up."""
     if not effects:
-        mu = train.agg(F.avg("rating")).first()[0]
-        return float(test.agg(F.sqrt(F.avg(F.pow(F.lit(mu) - F.col("rating"), 2)))).first()[0])
+        mu, n = holdout_sides(spark, tables_dir, kind)[0].agg(F.avg("rating"), F.count(F.lit(1))).first()
+        return AdditiveModel(mu, n, [0.0], []), None
     model, slot = fitted_at(spark, tables_dir, kind, effects, lam)
-    scored = scored_test(spark, tables_dir, kind) if lookup else test
-    return float(model.at(slot).rmse_curve(scored, lookup).first()["rmse"])
+    return model.at(slot), AGE_LOOKUP if AGE in effects else None
+
+
+def _test_rmses(spark: SparkSession, tables_dir: str, kind: str, models: list[tuple[list, float]]) -> list[float]:
+    """Test RMSE of several (effects, penalty) on the named hold-out, from one pass over test."""
+    found = [_model_and_lookup(spark, tables_dir, kind, *m) for m in models]
+    scored = predict_all(found, scored_test(spark, tables_dir, kind))
+    return list(scored.agg(*(F.sqrt(F.avg(F.pow(F.col(f"p{i}") - F.col("rating"), 2))) for i in range(len(found)))).first())
 
 
 # ---------------------------------------------------------------------- splits
@@ -306,6 +311,40 @@ def best_lambda(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best_penalty(sweep_item_user_age(spark, tables_dir))
 
 
+# Each model is compared with the one before it.
+GAIN_METHODS = [
+    "Just the average",
+    "Movie Effect Model",
+    "Movie + User Effects Model",
+    "Movie + User + Age Effects Model",
+    "Regularized Movie + User + age Effect Model",
+]
+
+
+def model_gain_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each step of the model ladder lowers the squared hold-out error, and how surely.
+
+    The ratings of one account aren't independent, so the standard error is taken over accounts.
+    """
+    lam, _ = _best(sweep_item_user_age(spark, tables_dir))
+    steps = [([], 0.0), ([ITEM], 0.0), ([ITEM, USER], 0.0), ([ITEM, USER, AGE], 0.0), ([ITEM, USER, AGE], lam)]
+    models = [_model_and_lookup(spark, tables_dir, "main", *step) for step in steps]
+    scored = predict_all(models, scored_test(spark, tables_dir, "main"))
+    error = [F.pow(F.col(f"p{i}") - F.col("rating"), 2) for i in range(len(steps))]
+    users = scored.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), *(F.sum(a - b).alias(f"d{i}") for i, (a, b) in enumerate(zip(error, error[1:])))
+    )
+    users = write_table(users, f"{run_dir(spark, 'model_gain_significance')}/users")
+    total = users.agg(F.sum("n"), F.count(F.lit(1)), *(F.sum(f"d{i}") for i in range(len(steps) - 1))).first()
+    n, n_users, gains = total[0], total[1], [d / total[0] for d in total[2:]]
+    spreads = users.agg(*(F.sum(F.pow(F.col(f"d{i}") - g * F.col("n"), 2)) for i, g in enumerate(gains))).first()
+    rows = []
+    for method, before, gain, spread in zip(GAIN_METHODS[1:], GAIN_METHODS, gains, spreads):
+        gain, se = (x if abs(x) > 1e-12 else 0.0 for x in (gain, spread**0.5 / n))
+        rows.append((method, before, n, n_users, gain, se, gain / se if se else None))
+    return spark.createDataFrame(rows, "method string, compared_to string, n long, n_users long, gain double, se double, z double")
+
+
 FOLDS = 5
 
 
@@ -329,7 +368,7 @@ def cross_validated_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
         total += r[1]
     errors = [(s / total) ** 0.5 for s in squares]
     best = errors.index(min(errors))
-    score = _test_rmse(spark, tables_dir, "main", [ITEM, USER, AGE], LAMBDA_GRID[best], AGE_LOOKUP)
+    (score,) = _test_rmses(spark, tables_dir, "main", [([ITEM, USER, AGE], LAMBDA_GRID[best])])
     tuned = [(lam, e, i == best, score if i == best else None) for i, (lam, e) in enumerate(zip(LAMBDA_GRID, errors))]
     tuned = spark.createDataFrame(tuned, "lambda double, cv_rmse double, chosen boolean, test_rmse double")
     return write_table(tuned, f"{out}/curve")
@@ -438,14 +477,9 @@ def main_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     curve = sweep_item_user_age(spark, tables_dir)
     write_table(curve, f"{out}/tuning_curve")
     lam, best = _best(curve)
-    rows = [
-        (MAIN_METHODS[0], 0.0, _test_rmse(spark, tables_dir, "main", [], 0.0)),
-        (MAIN_METHODS[1], 0.0, _test_rmse(spark, tables_dir, "main", [ITEM], 0.0)),
-        (MAIN_METHODS[2], 0.0, _test_rmse(spark, tables_dir, "main", [USER], 0.0)),
-        (MAIN_METHODS[3], 0.0, _test_rmse(spark, tables_dir, "main", [ITEM, USER], 0.0)),
-        (MAIN_METHODS[4], 0.0, _test_rmse(spark, tables_dir, "main", [ITEM, USER, AGE], 0.0, AGE_LOOKUP)),
-        (MAIN_METHODS[5], lam, best),
-    ]
+    plain = [([], 0.0), ([ITEM], 0.0), ([USER], 0.0), ([ITEM, USER], 0.0), ([ITEM, USER, AGE], 0.0)]
+    errors = _test_rmses(spark, tables_dir, "main", plain)
+    rows = list(zip(MAIN_METHODS, [0.0] * len(plain) + [lam], errors + [best]))
     board = write_table(leaderboard(spark, rows), f"{out}/leaderboard")
     return board.select("rank", "method", "rmse").orderBy("rank")
 
@@ -475,13 +509,9 @@ def model_ladder_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exercise job: 80/20 hold-out dropping cold rows, five models by test RMSE."""
     out = run_dir(spark, "model_ladder_report")
     lam, best = _best(sweep_four_effect(spark, tables_dir))
-    rows = [
-        (LADDER_METHODS[0], 0.0, _test_rmse(spark, tables_dir, "exercise", [], 0.0)),
-        (LADDER_METHODS[1], 0.0, _test_rmse(spark, tables_dir, "exercise", [ITEM], 0.0)),
-        (LADDER_METHODS[2], 0.0, _test_rmse(spark, tables_dir, "exercise", [ITEM, USER], 0.0)),
-        (LADDER_METHODS[3], 3.0, _test_rmse(spark, tables_dir, "exercise", [ITEM], 3.0)),
-        (LADDER_METHODS[4], lam, best),
-    ]
+    models = [([], 0.0), ([ITEM], 0.0), ([ITEM, USER], 0.0), ([ITEM], 3.0)]
+    errors = _test_rmses(spark, tables_dir, "exercise", models)
+    rows = list(zip(LADDER_METHODS, [p for _, p in models] + [lam], errors + [best]))
     board = write_table(leaderboard(spark, rows), f"{out}/leaderboard")
     return board.select("rank", "method", "lambda", "rmse").orderBy("rank")
 
@@ -504,17 +534,13 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "model_leaderboard")
     lam_iu, best_iu = _best(sweep_item_user(spark, tables_dir))
     lam_iua, best_iua = _best(sweep_item_user_age(spark, tables_dir))
-    rows = [
-        (BOARD_METHODS[0], 0.0, _test_rmse(spark, tables_dir, "main", [], 0.0)),
-        (BOARD_METHODS[1], 0.0, _test_rmse(spark, tables_dir, "main", [ITEM], 0.0)),
-        (BOARD_METHODS[2], 0.0, _test_rmse(spark, tables_dir, "main", [USER], 0.0)),
-        (BOARD_METHODS[3], 0.0, _test_rmse(spark, tables_dir, "main", [ITEM, USER], 0.0)),
-        (BOARD_METHODS[4], 0.0, _test_rmse(spark, tables_dir, "main", [ITEM, USER, AGE], 0.0, AGE_LOOKUP)),
-        (BOARD_METHODS[5], 3.0, _test_rmse(spark, tables_dir, "main", [ITEM], 3.0)),
-        (BOARD_METHODS[6], lam_iu, best_iu),
-        (BOARD_METHODS[7], lam_iua, best_iua),
-        (BOARD_METHODS[8], 5.5, _test_rmse(spark, tables_dir, "main", [ITEM, USER, WEEK, GENRES], 5.5)),
+    models = [
+        ([], 0.0), ([ITEM], 0.0), ([USER], 0.0), ([ITEM, USER], 0.0), ([ITEM, USER, AGE], 0.0), ([ITEM], 3.0),
+        ([ITEM, USER, WEEK, GENRES], 5.5),
     ]
+    *errors, four = _test_rmses(spark, tables_dir, "main", models)
+    rows = [(method, lam, error) for method, (_, lam), error in zip(BOARD_METHODS, models, errors)]
+    rows += list(zip(BOARD_METHODS[len(rows):], (lam_iu, lam_iua, 5.5), (best_iu, best_iua, four)))
     board = write_table(leaderboard(spark, rows), f"{out}/leaderboard")
     return board.select("rank", "method", "lambda", "rmse").orderBy("rank")
 

@@ -73,21 +73,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return check_columns(df, TABLE_COLUMNS[name], name)
 
 
-def read_ratings(spark: SparkSession, tables_dir: str, with_position: bool = False) -> DataFrame:
-    """The rating history; optionally with ``row_file``/``row_index``, its physical position.
-
-    The position tells identical copies of a row apart deterministically, which an
-    exact draw needs when a group of copies straddles its cut.
-    """
-    df = spark.read.parquet(table_path(tables_dir, "ratings"))
-    checked = check_columns(df, RATINGS_COLUMNS, "ratings")
-    if not with_position:
-        return checked
-    return df.select(
-        *RATINGS_COLUMNS.keys(),
-        F.xxhash64(F.col("_metadata.file_path")).alias("row_file"),
-        F.col("_metadata.row_index").alias("row_index"),
-    )
+def read_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rating history."""
+    return check_columns(spark.read.parquet(table_path(tables_dir, "ratings")), RATINGS_COLUMNS, "ratings")
 
 
 def read_movies(spark: SparkSession, tables_dir: str) -> DataFrame:

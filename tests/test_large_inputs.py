@@ -68,11 +68,11 @@ def test_replaced_and_repeated_feeds(spark, small_tables, data_dir, scratch):
     tables = Path(scratch, "tables")
     tables.mkdir()
     for name in ("ratings", "movies", "movie_lines", "rating_lines"):
-        shutil.copy(f"{small_tables}/{name}.parquet", tables / f"{name}.parquet")
+        shutil.copyfile(f"{small_tables}/{name}.parquet", tables / f"{name}.parquet")
     first = [ingest.ingest_rating_lines(spark, str(tables)).count(), ingest.stream_rating_feed(spark, str(tables)).count()]
     again = ingest.stream_rating_feed(spark, str(tables)).count()  # resumes: nothing new, nothing twice
     assert first[0] == first[1] == again
-    shutil.copy(data_dir / "sf0.01" / "rating_lines.parquet", tables / "rating_lines.parquet")
+    shutil.copyfile(data_dir / "sf0.01" / "rating_lines.parquet", tables / "rating_lines.parquet")
     new = [ingest.ingest_rating_lines(spark, str(tables)).count(), ingest.stream_rating_feed(spark, str(tables)).count()]
     assert new[0] == new[1] > 5 * first[0]
 

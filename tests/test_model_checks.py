@@ -8,6 +8,10 @@ from math import sqrt
 
 import pytest
 
+from frames import Rows, spark_rows
+from ratingflow.operators import effects, split
+from ratingflow.operators.effects import fit_additive, predict_all
+from ratingflow.operators.split import stratified_draw
 from ratingflow.plans import modelling, profiling
 from ratingflow.plans.common import holdout_sides
 
@@ -75,3 +79,58 @@ def test_cross_validation_predicts_every_train_row_from_other_folds(spark, small
     (chosen,) = [r for r in found if r.chosen]
     assert chosen.cv_rmse == min(r.cv_rmse for r in found)
     assert [r for r in found if r.test_rmse is not None] == [chosen]
+
+
+def test_gains_of_the_ladder(spark, small_tables):
+    found = {r.method: r for r in modelling.model_gain_significance(spark, small_tables).collect()}
+    board = {r.method: r.rmse for r in modelling.main_model_report(spark, small_tables).collect()}
+    assert [(r.compared_to, r.method) for r in found.values()] == list(zip(modelling.GAIN_METHODS, modelling.GAIN_METHODS[1:]))
+    for r in found.values():
+        assert r.gain == pytest.approx(board[r.compared_to] ** 2 - board[r.method] ** 2, abs=1e-9)
+    train, test = holdout_sides(spark, small_tables, "main")
+    mu, means = train.agg({"rating": "avg"}).first()[0], {r[0]: r[1] for r in train.groupBy("item_id").avg("rating").collect()}
+    gains = [(r.user_id, (mu - r.rating) ** 2 - (means[r.item_id] - r.rating) ** 2) for r in test.collect()]
+    gain, users = sum(d for _, d in gains) / len(gains), defaultdict(float)
+    for user, d in gains:
+        users[user] += d - gain
+    se = sqrt(sum(s**2 for s in users.values())) / len(gains)
+    first = found["Movie Effect Model"]
+    assert tuple(first)[2:] == pytest.approx((len(gains), len(users), gain, se, gain / se))
+
+
+@pytest.mark.parametrize("broadcast", [64 << 20, 0])
+def test_models_scored_together(spark, scratch, monkeypatch, broadcast):
+    monkeypatch.setattr(effects, "MAX_BROADCAST_BYTES", broadcast)
+    monkeypatch.setattr(effects, "HEAVY_SHARE", 0.1)
+    rows = [(u if u % 4 else 8, u * 7 % 11 or None, u % 5 + 0.5, u) for u in range(300)]  # user 8 has a quarter of the rows
+    frame = spark.createDataFrame(rows, "user_id long, item_id long, rating double, extra int")
+    test = frame.union(spark.createDataFrame([(10**9, 3, 4.0, 0), (8, 10**9, 4.0, 1)], frame.schema)).withColumnRenamed("user_id", "account")
+    both = fit_additive(frame, [("item", "item_id"), ("user", "user_id")], 2.0, f"{scratch}/both")
+    user = fit_additive(frame, [("user", "user_id")], 1.0, f"{scratch}/user")
+    plain = {}
+    for r in rows:
+        plain.setdefault(r[1], []).append(r[2])
+    mu = sum(r[2] for r in rows) / len(rows)
+    item = {k: sum(x - mu for x in v) / (len(v) + 2) for k, v in plain.items()}
+    assert {r.item_id: r.b for r in both.effect_table("item").collect()} == pytest.approx(item)
+    left = [r[2] - mu - item[r[1]] for r in rows if r[0] == 8]
+    assert both.effect_table("user").where("user_id = 8").first().b == pytest.approx(sum(left) / (len(left) + 2))
+    lookup = {"user": "account"}
+    together = predict_all([(both, lookup), (user, lookup), (both.prefix(0), None)], test)
+    assert together.columns == test.columns + ["p0", "p1", "p2"]
+    one = user.predict(both.predict(test, lookup, output="p0"), lookup, output="p1").selectExpr("*", f"{mu}D AS p2")
+    assert spark_rows(together) == spark_rows(one)
+
+
+def test_draw_settles_alike_at_every_size(spark, scratch, monkeypatch):
+    rows = spark.range(40_000).selectExpr("id % 50 AS user_id", "id % 40 AS item_id", "0L AS ts", "CAST(id % 3 AS DOUBLE) + 1 AS rating")
+    rows = rows.union(spark.range(20_000).selectExpr("1L", "1L", "1L", "2D"))  # copies that the cut passes through
+    found = []
+    for direct in (10**6, 0):
+        monkeypatch.setattr(split, "DIRECT_ROWS", direct)
+        found.append(spark_rows(stratified_draw(rows, 0.3, 5, f"{scratch}/{direct}"))[1])
+    assert isinstance(found[0], Rows) and found[0] == found[1]
+    by = defaultdict(lambda: [0, 0])
+    for *_, stratum, drawn in found[0]:
+        by[stratum][drawn] += 1
+    assert all(drawn == -(-3 * (drawn + rest) // 10) for rest, drawn in by.values())
