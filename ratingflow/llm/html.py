@@ -7,8 +7,13 @@ with an ``article`` or ``main`` element; the scan itself doesn't need such marku
 that declare themselves to be something else (menus, adverts, forms, reader comments, ...)
 are left out before the scan, so one in the middle of an article doesn't end it.
 
+An article may begin or end with a list, a table or a few short lines, whose many tags cost more
+than their words earn. So the region found is widened to the whole content element it lies in or,
+on a page without one, to the whole element around it, if that consists mostly of the region.
+
 Defined results: a null or empty page, or one without words, gives an empty text. Unclosed
-tags, comments and scripts end with the page at the latest.
+tags, comments and scripts end with the page at the latest. Repeated rows give the same text
+each; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ from pyspark.sql import functions as F
 LABELLED_PAGES = 1000
 DEFAULT_TAG = -0.5  # of a tag that no labelled page has
 WORD_LIMITS = 0.5, 2.0
+# An element around the region belongs to the article if the region has at least this part of its words.
+MOSTLY = 0.6
 
 CONTENT = {"article", "main"}
 # Elements whose text is never part of an article.
@@ -85,14 +92,14 @@ def _is_boilerplate(tag: str, attributes: str, in_content: bool) -> bool:
     return False
 
 
-def scan(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """The page's parts in order: ("", text) or (tag, ""), whether boilerplate, whether in content."""
+def scan(page: str) -> Iterator[tuple[str, str, bool, bool, int]]:
+    """The page's parts in order: ("", text) or (tag, ""), whether boilerplate, whether in content, open elements."""
     skipped = content = 0
     stack: list[tuple[str, int, int]] = []  # open elements, with the two states before each
     for m in _TOKEN.finditer(_NO_TEXT.sub(" ", page)):
         text = m[7]
         if text is not None:
-            yield "", text, skipped > 0, content > 0
+            yield "", text, skipped > 0, content > 0, len(stack)
             continue
         tag = (m[2] or m[5] or "").lower()
         if not tag:
@@ -104,7 +111,7 @@ def scan(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                     _, skipped, content = stack[depth]
                     del stack[depth:]
                     break
-            yield "/" + tag, "", before > 0, content > 0
+            yield "/" + tag, "", before > 0, content > 0, len(stack)
             continue
         if tag in CONTENT:
             skipped = 0  # whatever was left open before it
@@ -113,7 +120,7 @@ def scan(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             stack.append((tag, skipped, content))
             skipped += _is_boilerplate(tag, m[3] or m[6] or "", inside)
             content += tag in CONTENT
-        yield tag, "", skipped > 0, inside
+        yield tag, "", skipped > 0, inside, len(stack)
 
 
 def learn_weights(pages: Iterable[str]) -> dict[str, float]:
@@ -123,7 +130,7 @@ def learn_weights(pages: Iterable[str]) -> dict[str, float]:
     """
     inside, outside = Counter(), Counter()
     for page in pages:
-        for tag, text, _, content in scan(page):
+        for tag, text, _, content, _ in scan(page):
             (inside if content else outside)[tag] += len(text.split()) if not tag else 1
     kinds = inside.keys() | outside.keys()
     a, b = sum(inside.values()) + len(kinds), sum(outside.values()) + len(kinds)
@@ -133,19 +140,43 @@ def learn_weights(pages: Iterable[str]) -> dict[str, float]:
     return weights
 
 
-def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """The text of the best region; blocks are joined by one space."""
-    parts = [(tag, unescape(text)) for tag, text, skipped, _ in scan(page or "") if not skipped]
-    word = weights.get("", 1.0)
+def best_region(scores: list[float]) -> tuple[int, int]:
+    """First and end of the contiguous stretch with the highest sum; the first one of equals, (0, 0) if none is positive."""
     best = total = 0.0
     start = first = last = 0
-    for i, (tag, text) in enumerate(parts):
+    for i, score in enumerate(scores):
         if total <= 0:
             total, start = 0.0, i
-        total += weights.get(tag, DEFAULT_TAG) if tag else word * len(text.split())
+        total += score
         if total > best:
             best, first, last = total, start, i + 1
-    return " ".join("".join(text if not tag or tag.lstrip("/") in INLINE else " " for tag, text in parts[first:last]).split())
+    return first, last
+
+
+def _stretch(inside: list[bool], first: int, last: int) -> tuple[int, int]:
+    """The region extended over all neighbours that are ``inside`` too."""
+    while first and inside[first - 1]:
+        first -= 1
+    while last < len(inside) and inside[last]:
+        last += 1
+    return first, last
+
+
+def main_text(page: str | None, weights: dict[str, float]) -> str:
+    """The text of the best region, or of the element around it; blocks are joined by one space."""
+    parts = [(tag, unescape(text), content, depth) for tag, text, skipped, content, depth in scan(page or "") if not skipped]
+    words = [0 if tag else len(text.split()) for tag, text, _, _ in parts]
+    word = weights.get("", 1.0)
+    first, last = best_region([weights.get(p[0], DEFAULT_TAG) if p[0] else word * n for p, n in zip(parts, words)])
+    content = [p[2] for p in parts]
+    if any(content[first:last]):
+        marked = [i for i in range(first, last) if content[i]]
+        first, last = _stretch(content, marked[0], marked[-1] + 1)
+    elif first < last and (depth := min(p[3] for p in parts[first:last])):
+        around = _stretch([p[3] >= depth for p in parts], first, last)
+        if sum(words[first:last]) >= MOSTLY * sum(words[slice(*around)]):
+            first, last = around
+    return " ".join("".join(p[1] if not p[0] or p[0].lstrip("/") in INLINE else " " for p in parts[first:last]).split())
 
 
 def extract_text(pages: DataFrame, weights: dict[str, float], html: str = "html", out: str = "text") -> DataFrame:
@@ -164,7 +195,11 @@ def extract_text(pages: DataFrame, weights: dict[str, float], html: str = "html"
 def labelled_pages(pages: DataFrame, html: str = "html", limit: int = LABELLED_PAGES) -> list[str]:
     """Up to ``limit`` pages that mark their content; the same ones whatever the partitions."""
     marked = pages.where(F.col(html).rlike("(?i)<(article|main)[ >]")).select(F.xxhash64(html).alias("order"), html)
-    return [row[1] for row in marked.orderBy("order", html).limit(limit).collect()]
+    # Hashes first, so that no task sends more pages than are used.
+    chosen = [row[0] for row in marked.select("order").orderBy("order").limit(limit).collect()]
+    if not chosen:
+        return []
+    return [row[1] for row in marked.where(F.col("order") <= chosen[-1]).orderBy("order", html).limit(limit).collect()]
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ shard so holds documents that resemble each other, and a reader that wants long
 few sources opens few shards.
 
 Medians are found on histograms of a 60-bit key, 15 bits at a time: 20 bits place a document
-along the dimension, 24 come from its text and 16 from its id. Ties on a dimension thus break
-by text, so equal texts stay together except where a split has to pass through a group of
-them, and even a group that holds a third of the corpus is split evenly.
+along the dimension, 25 come from its text and 15 from its id. Documents with equal texts get
+the same place in every dimension, so they share a shard. Only a group that takes more than a
+small part of a shard is split where a border passes through it, and even one that holds a
+third of the corpus is split evenly.
 
 Defined results: a null text has no bytes; a null in a dimension counts as 0; an empty table
 gives an empty result; repeated rows are placed like any others.
@@ -24,9 +25,11 @@ from pyspark.sql import functions as F
 from ratingflow.llm.ranking import buckets_for, number_rows
 from ratingflow.workspace import run_dir, write_table
 
-_CELL_BITS, _TEXT_BITS, _ID_BITS, _DIGIT_BITS = 20, 24, 16, 15
+_CELL_BITS, _TEXT_BITS, _ID_BITS, _DIGIT_BITS = 20, 25, 15, 15
 # A split may miss its share of the bytes by this part of them.
 PRECISION = 1e-5
+# Equal texts that take less than this part of a shard are never split.
+WHOLE_GROUP = 0.02
 
 
 def _code(value: str, bits: int) -> Column:
@@ -52,18 +55,27 @@ def kd_tree_shards(
     size = (F.octet_length(content) + 1).cast("long")
     rows = write_table(
         docs.select(
-            F.col(doc_id), size.alias("size"), F.crc32(content.cast("binary")).alias("text_crc32"),
+            F.col(doc_id), size.alias("size"), F.crc32(content.cast("binary")).alias("text_crc32"), F.xxhash64(content).alias("text_code"),
             *(F.coalesce(v.cast("double"), F.lit(0.0)).alias(k) for k, v in dimensions.items()), F.lit(0).alias("shard"),
         ),
         f"{base}/0",
     )
+    rows = _places_by_text(rows, list(dimensions), f"{base}/by_text")
     n_rows, total = rows.agg(F.count(F.lit(1)), F.sum("size")).first()
     wanted = {0: shards or max(1, math.ceil((total or 0) / target_bytes))}  # leaves below each node
     level = 0
     while n_rows and max(wanted.values()) > 1:
         level += 1
         rows, wanted = _split(rows, list(dimensions), doc_id, wanted, f"{base}/{level}")
-    return number_rows(rows, "shard", doc_id, "text_crc32", out="slot", buckets=buckets_for(n_rows))
+    return number_rows(rows.drop("text_code"), "shard", doc_id, "text_crc32", out="slot", buckets=buckets_for(n_rows))
+
+
+def _places_by_text(rows: DataFrame, dimensions: list[str], path: str) -> DataFrame:
+    """Give documents with equal texts the smallest of their values in each dimension."""
+    copies = rows.groupBy("text_code").agg(F.count(F.lit(1)).alias("copies"), *(F.min(d).alias(f"least_{d}") for d in dimensions))
+    copies = write_table(copies.where("copies > 1"), path)  # so that the join can split a large group
+    joined = rows.join(copies, "text_code", "left")
+    return joined.select(*(F.coalesce(f"least_{c}", c).alias(c) if c in dimensions else c for c in rows.columns))
 
 
 def _split(rows: DataFrame, dimensions: list[str], doc_id: str, wanted: dict[int, int], path: str) -> tuple[DataFrame, dict[int, int]]:
@@ -75,7 +87,7 @@ def _split(rows: DataFrame, dimensions: list[str], doc_id: str, wanted: dict[int
     spreads = rows.groupBy("shard").agg(
         F.sum("size").alias("bytes"), *(f(d).alias(f"{f.__name__}_{d}") for d in dimensions for f in (F.min, F.max))
     )
-    plans = []
+    plans, whole = [], {}
     for node in spreads.collect():
         leaves = wanted[node.shard]
         if leaves > 1:
@@ -83,12 +95,13 @@ def _split(rows: DataFrame, dimensions: list[str], doc_id: str, wanted: dict[int
             low, high = node[f"min_{widest}"], node[f"max_{widest}"]
             goal = node.bytes * (leaves // 2) // leaves
             plans.append((node.shard, dimensions.index(widest), low, (high - low) or 1.0, goal, node.bytes * PRECISION))
+            whole[node.shard] = node.bytes / leaves * WHOLE_GROUP
     plan = spark.createDataFrame(plans, "shard int, axis int, low double, width double, goal long, slack double")
     along = F.element_at(F.array(*dimensions), F.col("axis") + 1)
     cell = ((along - F.col("low")) / F.col("width") * ((1 << _CELL_BITS) - 1)).cast("long")
     key = (
         F.shiftleft(cell, _TEXT_BITS + _ID_BITS)
-        + F.shiftleft(_code("text_crc32", _TEXT_BITS), _ID_BITS)
+        + F.shiftleft(F.shiftrightunsigned("text_code", 64 - _TEXT_BITS), _ID_BITS)
         + _code(doc_id, _ID_BITS)
     )
     keyed = rows.join(F.broadcast(plan.select("shard", "axis", "low", "width")), "shard", "left").withColumn("key", key)
@@ -107,7 +120,8 @@ def _split(rows: DataFrame, dimensions: list[str], doc_id: str, wanted: dict[int
         found = median.select("shard", "digit", (F.col("goal") - F.col("before")).alias("goal"), "slack", "bytes").collect()
         open_nodes = []
         for node in found:
-            if bits and node.bytes > node.slack:
+            # Once only ids are left to split by, the rest are documents with equal texts.
+            if bits and node.bytes > max(node.slack, whole[node.shard] if bits == _ID_BITS else 0):
                 open_nodes.append((node.shard, node.digit, node.goal, node.slack))
             else:
                 border[node.shard] = (node.digit + (2 * node.goal > node.bytes)) << bits

@@ -8,6 +8,7 @@ tokenizer, and the ids of all others come from a table kept by the Python worker
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 from ratingflow.llm.texts import PrefixHash, Texts, _BYTE_VALUE, mix, slices
 
 # Known runs are forgotten beyond this number, which takes about 100 MB.
-MAX_KNOWN = 3_000_000
+MAX_KNOWN = 2_000_000
 # The tokenizer's own results take about a kilobyte per run, so it gets few at a time.
 LEARN_RUNS = 2_000
 
@@ -38,62 +39,84 @@ class Vocabulary:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # in a text they are ordinary text
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Of two that begin alike the tokenizer takes the longer one.
+        self.special = re.compile(b"|".join(re.escape(x.encode()) for x in sorted(special, key=len, reverse=True)) or b"(?!)")
+        self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self._forget()
 
     def _forget(self) -> None:
-        self.keys = np.zeros(0, np.uint64)
-        self.at = np.zeros(0, np.int64)  # of each key's ids in self.ids
-        self.length = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # sorted keys, where their ids begin, how many
+        self.ids = np.zeros(1 << 20, self.kind)
+        self.used = 0
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each key begin, -1 if it is unknown, and how many there are."""
+        at, length = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
+        for known, begin, size in self.tables:
+            place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            hit = known[place] == keys
+            at[hit], length[hit] = begin[place[hit]], size[place[hit]]
+        return at, length
 
     def _learn(self, keys: np.ndarray, runs: list[str]) -> None:
-        ids, lengths = [self.ids], []
+        lengths = []
         for i in range(0, len(runs), LEARN_RUNS):
             encoded = [e.ids for e in self.tokenizer.encode_batch(runs[i : i + LEARN_RUNS], add_special_tokens=False)]
             lengths += map(len, encoded)
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-        length = np.array(lengths, np.int64)
-        at = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate(ids)
-        order = np.argsort(all_keys := np.concatenate([self.keys, keys]))
-        self.keys = all_keys[order]
-        self.at = np.concatenate([self.at, at])[order]
-        self.length = np.concatenate([self.length, length])[order]
+            ids = np.fromiter(chain.from_iterable(encoded), self.kind)
+            if self.used + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), self.kind)])
+            self.ids[self.used : self.used + len(ids)] = ids
+            self.used += len(ids)
+        length = np.array(lengths, np.int32)
+        table = keys, self.used - length.sum() + np.cumsum(length) - length, length
+        # Tables double in size from the last to the first, so a run is moved few times.
+        while self.tables and 2 * len(table[0]) > len(self.tables[-1][0]):
+            table = [np.concatenate(x) for x in zip(self.tables.pop(), table)]
+            order = np.argsort(table[0])
+            table = tuple(x[order] for x in table)
+        self.tables.append(table)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text begins; n + 1 entries."""
-        starts, ends, codes = _runs(texts)
+        starts, ends, codes = _runs(texts, self._special_spans(texts))
         keys, first, number = np.unique(codes, return_index=True, return_inverse=True)
-        if len(self.keys) > MAX_KNOWN:
+        if sum(len(t[0]) for t in self.tables) > MAX_KNOWN:
             self._forget()
-        place = np.searchsorted(self.keys, keys)
-        known = np.zeros(len(keys), bool)
-        inside = place < len(self.keys)
-        known[inside] = self.keys[place[inside]] == keys[inside]
-        if not known.all():
-            new = first[~known]
+        at, length = self._find(keys)
+        new = first[at < 0]
+        if len(new):
             data = texts.data.tobytes()
-            self._learn(keys[~known], [data[i:j].decode() for i, j in zip(starts[new].tolist(), ends[new].tolist())])
-            place = np.searchsorted(self.keys, keys)
-        place = place[number]
-        length = self.length[place]
+            self._learn(keys[at < 0], [data[i:j].decode() for i, j in zip(starts[new].tolist(), ends[new].tolist())])
+            at, length = self._find(keys)
+        at, length = at[number], length[number]
         until = np.cumsum(length)
-        ids = self.ids[np.repeat(self.at[place] - (until - length), length) + np.arange(until[-1] if len(until) else 0)]
+        ids = self.ids[np.repeat(at - (until - length), length) + np.arange(until[-1] if len(until) else 0)]
         return ids, np.concatenate([[0], until])[np.searchsorted(starts, texts.bounds)]
 
+    def _special_spans(self, texts: Texts) -> np.ndarray:
+        """Start and end of the strings that the tokenizer keeps whole, such as its end-of-text mark."""
+        found = [m.span() for m in self.special.finditer(texts.data.tobytes())]
+        spans = np.array(found, np.int64).reshape(-1, 2)
+        text = np.searchsorted(texts.bounds, spans[:, 0], "right")
+        return spans[spans[:, 1] <= texts.bounds[np.minimum(text, len(texts))]]
 
-def _runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _runs(texts: Texts, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of every run that the tokenizer treats alone.
 
     Runs end at white space, and between ASCII letters or digits and ASCII marks. Runs of
-    ASCII alone are hashed in lower case.
+    ASCII alone are hashed in lower case. The spans ``whole`` are runs of their own.
     """
     n = len(texts.data)
     kind = np.full(n + 1, _SPACE, np.uint8)
     kind[:n] = _KIND[texts.data]
     cut = np.ones(n + 1, bool)
     cut[1:] = (kind[1:] != kind[:-1]) & (kind[1:] != _OTHER) & (kind[:-1] != _OTHER) | (kind[1:] == _SPACE) | (kind[:-1] == _SPACE)
+    for i, j in whole.tolist():
+        cut[i + 1 : j] = False
+    cut[whole] = True
     cut[texts.bounds] = True
     edges = np.flatnonzero(cut)
     solid = kind[edges[:-1]] != _SPACE

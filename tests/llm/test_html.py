@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import time
 
-from ratingflow.llm.html import extract_text, labelled_pages, learn_weights, main_text
+from ratingflow.llm.html import best_region, extract_text, labelled_pages, learn_weights, main_text
 
 WORDS = "It was a calm day, and the river ran slowly past the old mill. "
 MENU = "<nav><ul>" + "".join(f"<li><a href='/{i}'>Link {i}</a></li>" for i in range(9)) + "</ul></nav>"
@@ -77,3 +78,26 @@ def test_time_is_linear():
     for part in ("<", "<a '", "<!--", "<script>", "<div>", "</p>", '<a b="<'):
         main_text(part * 100_000, WEIGHTS)
     assert time.perf_counter() - start < 20
+
+
+def test_best_region_against_all_regions():
+    rng = random.Random(6)
+    for _ in range(300):
+        scores = [rng.choice([-3, -1, -0.5, 0, 1, 2]) for _ in range(rng.randrange(12))]
+        sums = {(i, j): sum(scores[i:j]) for i in range(len(scores)) for j in range(i, len(scores) + 1)} | {(0, 0): 0}
+        assert sums[best_region(scores)] == max(sums.values())
+
+
+def test_short_blocks_at_either_end():
+    items = "<ul><li>Two eggs</li><li>Milk</li></ul>"
+    table = "<table><tr><th>Day<th>Rain</tr><tr><td>Monday<td>3 mm</tr></table>"
+    short = "<p>One.</p><p>Two.</p><p>Three.</p>"
+    texts = {items: "Two eggs Milk", table: "Day Rain Monday 3 mm", short: "One. Two. Three."}
+    for element in ("article", "main", "div"):
+        for start, first in texts.items():
+            for end, last in texts.items():
+                page = (
+                    f"<body>{MENU}<{element}>{start}<p>{WORDS * 5}</p><aside>{WORDS}</aside><p>{WORDS * 5}</p>{end}</{element}>"
+                    f"<div id='comments'><p>{WORDS * 3}</p></div>{FOOTER}"
+                )
+                assert main_text(page, WEIGHTS) == f"{first} {WORDS * 10}{last}"

@@ -20,8 +20,8 @@ def test_ids_equal_the_tokenizers(documents):
     parts = ["Hello", "it's", "WE'LL", "naïve", "J̌a", "ÉTÉ", "x%%%y", "…,", "12ab", "日本語", "<|endoftext|>", "a b",
              "don''t", "'s", "\x1f", "ß", "ΑΣ", "c<d>", "≠", "😀!", "The", "the,"]
     texts = [None, "", " ", *parts] + [rng.choice([" ", "\n", "", "\t"]).join(rng.choices(parts, k=rng.randrange(40))) for _ in range(300)]
+    texts += ["word <|endoftext|>" * 200_000]
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     found = defaultdict(dict)
     for r in token_pieces(documents(texts), default_tokenizer(), 16, 1).collect():
         assert r.start == 16 * r.piece and len(r.ids) == 4 * r.length

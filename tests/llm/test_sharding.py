@@ -48,3 +48,18 @@ def test_splits_the_widest_dimension(spark):
 
 def test_no_rows(spark):
     assert placed(spark.createDataFrame([], "doc_id long, text string, kind string"), shards=8).count() == 0
+
+
+def test_equal_texts_share_a_shard(spark):
+    rng = random.Random(5)
+    rows = []
+    for group in range(5000):
+        text = f"{group} " * rng.randrange(1, 60)
+        rows += [(len(rows) + i, text, rng.choice("abcdefgh")) for i in range(rng.choice([1, 2, 6]))]
+    found = placed(spark.createDataFrame(rows, "doc_id long, text string, kind string"), shards=8).collect()
+    shards, sizes = defaultdict(set), defaultdict(int)
+    for r in found:
+        shards[rows[r.doc_id][1]].add(r.shard)
+        sizes[r.shard] += r.size
+    assert all(len(s) == 1 for s in shards.values())
+    assert max(sizes.values()) - min(sizes.values()) < 0.03 * sum(sizes.values()) / 8
