@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.time import utc_year
 from ratingflow.operators.effects import AdditiveModel, fit_additive
-from ratingflow.operators.features import feature_rows, film_dimension
+from ratingflow.operators.features import feature_rows, film_dimension, valid_ratings
 from ratingflow.operators.joins import broadcast_if_small
 from ratingflow.operators.nearest import snap
 from ratingflow.plans.modelling import effects_rows_sql, fit_sql
@@ -21,6 +21,7 @@ from ratingflow.sources.catalog import latest_films, upsert_catalog as merge_cat
 from ratingflow.sources.tables import (
     read_movie_lines, read_movies, read_rating_lines, read_ratings, read_table, table_path,
 )
+from ratingflow.sources.text import read_lines
 from ratingflow.streaming import feed as feed_stream
 from ratingflow.streaming import history as history_stream
 from ratingflow.workspace import input_version, job_dir, memoized, run_dir, write_table
@@ -106,6 +107,40 @@ def read_items_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(latest_films(parsed.where(F.col("valid"))), f"{out}/movies")
 
 
+def load_catalog_files(spark: SparkSession, path: str) -> DataFrame:
+    """The films of a catalog delivered as text files: the later file, then the later line wins.
+
+    Files count in the order of their paths. Lines without a numeric id are quarantined with their
+    file and place. One row per film, with where its title and genres come from.
+    """
+    out = run_dir(spark, "load_catalog_files")
+    parsed = write_table(feed.parse_movie_lines(read_lines(spark, path)), f"{out}/parsed", partition_by=["valid"])
+    write_table(parsed.where(~F.col("valid")).select("file_no", "position", "line"), f"{out}/rejected")
+    last = F.max(F.struct("file_no", "position", "title", "genres")).alias("last")
+    films = parsed.where(F.col("valid")).groupBy("item_id").agg(last)
+    return write_table(films.select("item_id", *(f"last.{c}" for c in ("title", "genres", "file_no", "position"))), f"{out}/movies")
+
+
+def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One rating per account and film from history, archived file and feed together: the latest.
+
+    Of ratings given at the same instant the highest counts. Copies count once, so the result
+    doesn't depend on the order of the sources or on how often one is read.
+    """
+    sources = [read_ratings(spark, tables_dir), read_ratings_text(spark, tables_dir), ingest_rating_lines(spark, tables_dir)]
+    every = None
+    for source in sources:
+        rows = valid_ratings(source).select("user_id", "item_id", "rating", "ts")
+        every = rows if every is None else every.unionByName(rows)
+    last = F.max(F.struct("ts", "rating"))
+    current = every.distinct().groupBy("user_id", "item_id").agg(
+        last.alias("last"), F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n_ratings")
+    )
+    return write_table(
+        current.select("user_id", "item_id", "last.rating", "last.ts", "first_ts", "n_ratings"), run_dir(spark, "current_ratings")
+    )
+
+
 def append_rating_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rating history with the validated feed merged in, each rating once."""
 
@@ -113,7 +148,7 @@ def append_rating_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = job_dir(spark, "append_rating_feed", tables_dir, "rating_lines", "ratings")
         history = read_ratings(spark, tables_dir)
         history_stream.append_feed_stream(spark, history, table_path(tables_dir, "rating_lines"), out)
-        return write_table(history_stream.merged_history(spark, history, out), run_dir(spark, "merged_history"))
+        return history_stream.merged_history(spark, history, out)
 
     return memoized(spark, ("append_rating_feed", input_version(spark, tables_dir)), build)
 

@@ -1,23 +1,45 @@
 """``::``-delimited text files: rating histories and catalog drops as delivered.
 
-Each file line becomes a row ``(line_no, line)``; ``line_no`` increases with the
-line's position (file by file, then within the file), which is all a catalog drop
-needs to let later lines win. The lines then go through the same validation as the
-feed tables (``sources.feed``), so a text file and a table of lines parse alike.
+Each line becomes a row with the number of its file, in the order of the files' paths, its place
+in the file, and ``line_no``, which counts on over all files. That is all a catalog drop needs to
+let later lines win. The lines then go through the same validation as the feed tables
+(``sources.feed``), so a text file and a table of lines parse alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratingflow.operators.joins import broadcast_if_small
 from ratingflow.sources import feed
+from ratingflow.workspace import run_dir, write_table
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files at ``path`` with an increasing ``line_no``."""
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"),
-                                        F.col("value").alias("line"))
+    """All lines of the text files at ``path``: line_no, file_no, position (all from 1) and line.
+
+    Only a line feed ends a line. Large files are read by several tasks: each counts its own
+    lines, and the blocks' sizes, one row per block, give where each begins. A file without lines
+    has no number.
+    """
+    text = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"),
+    )
+    text = write_table(text, run_dir(spark, "text_lines"))
+    blocks = text.groupBy("file", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    order = Window.orderBy("file", "block")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "file", "block", "first", F.dense_rank().over(Window.orderBy("file")).alias("file_no"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.coalesce(F.sum("n").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before_in_file"),
+    )
+    place = F.col("id") - F.col("first") + 1
+    return text.join(broadcast_if_small(blocks), ["file", "block"]).select(
+        (F.col("before") + place).alias("line_no"), "file_no", (F.col("before_in_file") + place).alias("position"), "line"
+    )
 
 
 def read_ratings_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingflow.workspace import list_files
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows as a new attempt of that batch."""
-    df.write.mode("errorifexists").parquet(f"{table}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(f"{table}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:

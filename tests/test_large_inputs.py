@@ -17,7 +17,10 @@ from ratingflow.operators.ranking import global_row_number
 from ratingflow.plans import ingest, profiling
 from ratingflow.sources.feed import event_lateness
 from ratingflow.functions.time import nearest_sunday_week, utc_year
+from ratingflow.sources.text import read_lines
 from ratingflow.streaming.batches import read_batches, write_batch
+from ratingflow.streaming.history import history_by_period, new_ratings, same_periods
+from ratingflow.workspace import session_conf
 
 
 @pytest.mark.parametrize("partitions", [8, 50])
@@ -107,3 +110,40 @@ def test_histograms_of_group_means(spark, small_tables):
         assert sum(r.n for r in rows) == len(means)
         for r in rows if len(rows) > 1 else []:
             assert r.n == sum(r.lo + 1e-9 < m <= r.hi + 1e-9 or (r.bin == 0 and m <= r.lo + 1e-9) for m in means)
+
+
+def test_lines_of_several_files_keep_their_order(spark, scratch):
+    folder = Path(scratch, "files")
+    folder.mkdir()
+    files = {f"part-{i:03}": [f"{i}::{k}\r" if k % 7 else "" for k in range(n)] for i, n in enumerate([3, 4000, 1, 900])}
+    for name, lines in reversed(files.items()):
+        (folder / name).write_bytes("".join(f"{x}\n" for x in lines).encode())
+    expected = [(f, p, line) for f, lines in enumerate(files.values(), 1) for p, line in enumerate(lines, 1)]
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):  # several tasks for each long file
+        found = sorted(map(tuple, read_lines(spark, str(folder)).collect()))
+    assert found == [(n, *row) for n, row in enumerate(expected, 1)]
+
+
+def test_current_ratings(spark, small_tables):
+    seen = {}
+    for rows in (spark.read.parquet(f"{small_tables}/ratings.parquet"), ingest.read_ratings_text(spark, small_tables), ingest.ingest_rating_lines(spark, small_tables)):
+        for r in rows.select("user_id", "item_id", "ts", "rating").collect():
+            if r.rating and r.rating in [i / 2 for i in range(1, 11)]:
+                seen.setdefault((r.user_id, r.item_id), set()).add((r.ts, r.rating))
+    expected = {(*key, max(x)[1], max(x)[0], min(x)[0], len(x)) for key, x in seen.items()}
+    found = ingest.current_ratings(spark, small_tables)
+    assert found.columns == ["user_id", "item_id", "rating", "ts", "first_ts", "n_ratings"]
+    assert {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
+
+
+def test_a_batch_reads_only_its_periods(spark, scratch):
+    day = 86400
+    history = spark.range(1000).selectExpr("id AS user_id", "1L AS item_id", "4D AS rating", f"id * {day} AS ts")
+    kept = history_by_period(history, f"{scratch}/job")
+    assert history_by_period(history.limit(0), f"{scratch}/job").count() == kept.count() == 1000  # written once
+    batch = spark.createDataFrame([(5, 1, 4.0, 5 * day), (7, 1, 4.0, 95 * day)], "user_id long, item_id long, rating double, ts long")
+    part = same_periods(kept, batch)
+    assert sorted({r.period for r in part.collect()}) == [0, 3] and part.count() == 60
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*period", plan)
+    assert [r.user_id for r in new_ratings(part.drop("period"), batch).collect()] == [7]
