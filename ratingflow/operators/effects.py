@@ -234,6 +234,39 @@ def fit_additive(train: DataFrame, effects: list[tuple[str, str]], lambdas: list
     return model
 
 
+def fit_by_cutoff(rows: DataFrame, effects: list[tuple[str, str]], period: str, cutoffs: list[int], means: list[float],
+                  lam: float, out_dir: str, label: str = "rating") -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Fit one model per cutoff on the rows whose ``period`` lies before it, all in one pass per effect.
+
+    ``means`` are the mean labels before each cutoff. The tables of the effects have the key, and
+    arrays n and b with one slot per cutoff; a key without rows before a cutoff has n = 0 and b = 0
+    there. Also returns ``rows`` with the arrays of all effects but the last, as n_<name> and b_<name>.
+    """
+    tables: dict[str, DataFrame] = {}
+    joined = rows
+    for name, key in effects:
+        if tables:
+            last, table = list(tables.items())[-1]
+            small = table.count() * (16 * len(cutoffs) + 32) <= MAX_BROADCAST_BYTES
+            values = table.select(F.col("key").alias(f"key_{last}"), F.col("n").alias(f"n_{last}"), F.col("b").alias(f"b_{last}"), "total")
+            heavy_from = HEAVY_SHARE * rows.count()
+            joined = join_effects(joined, dict(effects)[last], values, f"key_{last}", [f"n_{last}", f"b_{last}"], "total", heavy_from, small)
+        sums = [F.count(F.lit(1)).alias("total")]
+        for i, (cutoff, mean) in enumerate(zip(cutoffs, means)):
+            left = F.col(label) - F.lit(mean)
+            for done in tables:
+                left = left - F.col(f"b_{done}")[i]
+            before = F.col(period) < cutoff
+            sums += [F.count_if(before).alias(f"n{i}"), F.sum(F.when(before, left)).alias(f"s{i}")]
+        slots = range(len(cutoffs))
+        table = joined.groupBy(F.col(key).alias("key")).agg(*sums).select(
+            "key", "total", F.array(*(F.col(f"n{i}") for i in slots)).alias("n"),
+            F.array(*(F.coalesce(F.col(f"s{i}") / (F.col(f"n{i}") + F.lit(lam)), F.lit(0.0)) for i in slots)).alias("b"),
+        )
+        tables[name] = write_table(table, f"{out_dir}/{name}")
+    return joined, tables
+
+
 def _write_stage(agg: DataFrame, name: str, key: str, b: Column, index: int, out_dir: str) -> Stage:
     table = agg.select(F.col(key).alias(f"k_{index}"), F.col("n").alias(f"n_{index}"), b.alias(f"b_{index}"))
     written = write_table(table, f"{out_dir}/{name}")

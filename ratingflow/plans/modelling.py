@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions.hashing import draw_hash
-from ratingflow.operators.effects import AdditiveModel, evaluate, fit_additive, predict_all
+from ratingflow.operators.effects import AdditiveModel, evaluate, fit_additive, fit_by_cutoff, predict_all
 from ratingflow.operators.histograms import fixed_count_histogram
+from ratingflow.operators.joins import broadcast_if_small
 from ratingflow.operators.nearest import nearest_key_map, snap
 from ratingflow.operators.split import coverage_flags
 from ratingflow.operators.tuning import best_penalty, leaderboard
@@ -417,29 +418,40 @@ BACKTEST_LAMBDA = 5.5
 def backtest_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each year's ratings predicted by the film, user and age model of all earlier years.
 
-    The rows are written by year, so every fit reads only the years before its own.
+    The models of all years are fitted together: one pass per effect and one to score.
     """
     out = run_dir(spark, "backtest_by_year")
     rows = modelling_rows(spark, tables_dir).select("user_id", "item_id", "rating", "age", "rating_year")
-    rows = write_table(rows, f"{out}/rows", partition_by=["rating_year"])
-    years = sorted(r[0] for r in rows.select("rating_year").distinct().collect())
-    error = F.pow(F.col("prediction") - F.col("rating"), 2)
-    results = []
-    for year in years[1:]:
-        train, test = rows.where(F.col("rating_year") < year), rows.where(F.col("rating_year") == year)
-        model = fit_additive(train, [ITEM, USER, AGE], BACKTEST_LAMBDA, f"{out}/model_{year}")
-        scored = model.predict(snap(test, train, "age"), AGE_LOOKUP)
-        for name, key in (ITEM, USER):
-            known = model.effect_table(name).select(key, F.col("n").alias(f"n_{name}"))
-            scored = scored.join(known, key, "left")
-        found = scored.agg(
-            F.count(F.lit(1)), F.count_if(F.col("n_user").isNull()), F.count_if(F.col("n_item").isNull()),
-            F.sqrt(F.avg(F.pow(F.lit(model.mu) - F.col("rating"), 2))), F.sqrt(F.avg(error)),
-        ).first()
-        results.append((year, model.n_train, *found))
-    return spark.createDataFrame(
-        results,
-        "rating_year int, n_train bigint, n_test bigint, n_new_user bigint, n_new_item bigint, rmse_mean double, rmse double",
+    rows = write_table(rows, f"{out}/rows")
+    totals = sorted(map(tuple, rows.groupBy("rating_year").agg(F.sum("rating"), F.count(F.lit(1))).collect()))
+    years = [year for year, _, _ in totals[1:]]
+    n_train = [sum(n for _, _, n in totals[:i]) for i in range(1, len(totals))]
+    means = [sum(r for _, r, _ in totals[:i]) / n for i, n in enumerate(n_train, 1)]
+    schema = "rating_year int, n_train bigint, mean double, slot int"
+    models = spark.createDataFrame(list(zip(years, n_train, means, range(len(years)))), schema)
+    if not years:
+        return models.selectExpr("rating_year", "n_train", "0L AS n_test", "0L AS n_new_user", "0L AS n_new_item", "mean AS rmse_mean", "mean AS rmse")
+    joined, tables = fit_by_cutoff(rows, [ITEM, USER, AGE], "rating_year", years, means, BACKTEST_LAMBDA, f"{out}/models")
+
+    # Ages are few: each year's are looked up by the nearest age that its model knows.
+    known = tables["age"].select(F.col("key").alias("known"), F.arrays_zip("n", "b").alias("slots"))
+    known = known.select("known", F.posexplode("slots").alias("slot", "at")).where("at.n > 0").select("slot", "known", "at.b")
+    known = known.join(models.select("slot", "rating_year"), "slot").drop("slot")
+    ages = rows.where("age IS NOT NULL").select("rating_year", "age").distinct()
+    nearest = F.min(F.struct(F.abs(F.col("known") - F.col("age")), "known", "b")).alias("nearest")
+    ages = ages.join(known.where("known IS NOT NULL"), "rating_year").groupBy("rating_year", "age").agg(nearest)
+    ages = ages.select("rating_year", "age", "nearest.b").union(known.where("known IS NULL").select("rating_year", "known", "b"))
+    ages = ages.toDF("of_year", "of_age", "b_age")
+
+    scored = joined.join(F.broadcast(models), "rating_year")
+    scored = scored.join(broadcast_if_small(ages), (F.col("rating_year") == F.col("of_year")) & F.col("age").eqNullSafe(F.col("of_age")), "left")
+    effect = {name: F.col(f"b_{name}")[F.col("slot")] for name in ("item", "user")}
+    prediction = F.col("mean") + effect["item"] + effect["user"] + F.coalesce("b_age", F.lit(0.0))
+    return scored.groupBy("rating_year", "n_train").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        *(F.count_if(F.col(f"n_{name}")[F.col("slot")] == 0).alias(f"n_new_{name}") for name in ("user", "item")),
+        F.sqrt(F.avg(F.pow(F.col("mean") - F.col("rating"), 2))).alias("rmse_mean"),
+        F.sqrt(F.avg(F.pow(prediction - F.col("rating"), 2))).alias("rmse"),
     )
 
 
