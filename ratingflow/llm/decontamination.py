@@ -12,7 +12,7 @@ document, so neither its size nor the corpus' is limited.
 
 Defined results: null and empty texts contain nothing, and items without a word are in no
 document. Repeated documents and items give repeated findings. A very short item may be
-ordinary language: it is reported, but no reason to drop a document.
+ordinary language: it is reported, but no reason to drop a document. An empty table gives an empty result.
 """
 
 from __future__ import annotations

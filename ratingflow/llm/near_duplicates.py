@@ -17,7 +17,7 @@ component of similar pairs and no link is lost. Equal texts are compared once.
 
 Defined results: texts without a word (null, empty, blank) are alone in their classes; texts
 of one to four words have a single shingle. Rows that repeat an id are one document. A null
-id has a null class.
+id has a null class. An empty table gives an empty result.
 """
 
 from __future__ import annotations

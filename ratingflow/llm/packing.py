@@ -8,7 +8,8 @@ last. The plan's size depends on the sequence length, not on the corpus. Documen
 their places by their number among those of equal length.
 
 Defined results: a null text is empty and holds just the end token; only documents longer
-than a sequence are cut; documents of equal length are interchangeable.
+than a sequence are cut; documents of equal length are interchangeable. Repeated rows are packed
+like any others; an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ included; windows are judged on the input, not on what earlier cuts leave.
 
 Defined results: a null text stays null and has no words; a text shorter than one window
 keeps all its words; repeated rows are repeated texts, so their windows go. Two different
-windows share a 64-bit hash with a chance of about n^2 / 2^65 over n windows in the corpus.
+windows share a 64-bit hash with a chance of about n^2 / 2^65 over n windows in the corpus. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations

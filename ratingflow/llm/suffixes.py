@@ -16,6 +16,7 @@ occurs elsewhere is sorted.
 
 Defined results: a null text has no bytes; texts shorter than a window stay whole; what is
 left may end within a character, so it is returned as bytes. Repeated rows are repeated text.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations

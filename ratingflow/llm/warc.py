@@ -9,7 +9,8 @@ Pages with equal payloads are stored once: the page with the smallest id is a re
 others are revisits that refer to it. An archive of a lost task is never listed in the index.
 
 Defined results: a null html is an empty payload; a null URL is left out of the record; a
-null id is always a response; rows that repeat an id and payload are all responses.
+null id is always a response; rows that repeat an id and payload are all responses. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
