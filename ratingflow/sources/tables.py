@@ -9,7 +9,6 @@ metadata before any row is read; a mismatch fails with the column's name.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RATINGS_COLUMNS = {
