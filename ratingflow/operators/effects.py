@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,8 +88,11 @@ class AdditiveModel:
     label: str = "rating"
 
     # ------------------------------------------------------------------ lookup
-    def _attach(self, df: DataFrame, lookup: dict[str, str] | None) -> DataFrame:
-        """Join every effect table to ``df``: large tables first, while rows are narrow."""
+    def _attach(self, df: DataFrame, lookup: dict[str, str] | None, counted: tuple[str, ...] = ()) -> DataFrame:
+        """Join every effect table to ``df``: large tables first, while rows are narrow.
+
+        Effects named in ``counted`` bring their number of train rows, too.
+        """
         lookup = lookup or {}
         width = 8 * len(self.lambdas) + 32
         order = sorted(self.stages, key=lambda s: s.rows * width <= MAX_BROADCAST_BYTES)
@@ -97,7 +100,8 @@ class AdditiveModel:
         for st in order:
             column = lookup.get(st.name, st.key)
             small = st.rows * width <= MAX_BROADCAST_BYTES
-            out = join_effects(out, column, st.table, st.k, [st.b], st.n, HEAVY_SHARE * self.n_train, small)
+            values = [st.b, st.n] if st.name in counted else [st.b]
+            out = join_effects(out, column, st.table, st.k, values, st.n, HEAVY_SHARE * self.n_train, small)
         return out
 
     def _slot_predictions(self, cold_start: str) -> list[Column]:
@@ -111,19 +115,22 @@ class AdditiveModel:
         return preds
 
     def predict(self, df: DataFrame, lookup: dict[str, str] | None = None, cold_start: str = "zero",
-                slot: int = 0, output: str = "prediction") -> DataFrame:
+                slot: int = 0, output: str = "prediction", support: dict[str, str] | None = None) -> DataFrame:
         """Add ``output``: mu plus the row's effects at penalty slot ``slot``.
 
         ``lookup`` maps an effect name to the column of ``df`` used to look it up
         (e.g. a snapped age). A missing effect counts 0 (``cold_start="zero"``) or
-        makes the prediction null (``"null"``). Predictions are not clipped.
+        makes the prediction null (``"null"``). Predictions are not clipped. ``support`` maps an
+        effect name to a column to add: how many train rows the row's key has, 0 if it is new.
         """
         if cold_start not in ("zero", "null"):
             raise ValueError("cold_start must be 'zero' or 'null'")
         one = self.at(slot)
-        joined = one._attach(df, lookup)
+        support = support or {}
+        joined = one._attach(df, lookup, tuple(support))
         pred = one._slot_predictions(cold_start)[0]
-        return joined.withColumn(output, pred).drop(*[st.b for st in self.stages])
+        counts = {support[st.name]: F.coalesce(st.n, F.lit(0)) for st in self.stages if st.name in support}
+        return joined.withColumns({output: pred} | counts).drop(*[c for st in self.stages for c in (st.b, st.n)])
 
     def rmse_curve(self, df: DataFrame, lookup: dict[str, str] | None = None) -> DataFrame:
         """``(lambda, rmse)`` over the rows of ``df`` for every fitted penalty, one pass."""
@@ -234,6 +241,23 @@ def fit_additive(train: DataFrame, effects: list[tuple[str, str]], lambdas: list
     return model
 
 
+def write_settings(model: AdditiveModel, out_dir: str) -> None:
+    """Write what scoring needs besides the effect tables, beside them: the model is then complete."""
+    spark = model.stages[0].table.sparkSession
+    settings = [(model.mu, model.lambdas[0], model.n_train)]
+    write_table(spark.createDataFrame(settings, "mu double, lambda double, n_train bigint"), f"{out_dir}/settings")
+
+
+def read_additive(spark: SparkSession, out_dir: str, effects: list[tuple[str, str]], label: str = "rating") -> AdditiveModel:
+    """The model of one penalty that ``fit_additive`` and ``write_settings`` left in ``out_dir``."""
+    mu, lam, n_train = spark.read.parquet(f"{out_dir}/settings").first()
+    stages = []
+    for j, (name, key) in enumerate(effects):
+        table = spark.read.parquet(f"{out_dir}/{name}")
+        stages.append(Stage(name=name, key=key, table=table, rows=table.count(), index=j))
+    return AdditiveModel(mu, n_train, [lam], stages, label)
+
+
 def fit_by_cutoff(rows: DataFrame, effects: list[tuple[str, str]], period: str, cutoffs: list[int], means: list[float],
                   lam: float, out_dir: str, label: str = "rating") -> tuple[DataFrame, dict[str, DataFrame]]:
     """Fit one model per cutoff on the rows whose ``period`` lies before it, all in one pass per effect.

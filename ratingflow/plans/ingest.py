@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions.time import utc_year
-from ratingflow.operators.effects import AdditiveModel, fit_additive
+from ratingflow.operators.effects import AdditiveModel, fit_additive, write_settings
 from ratingflow.operators.features import feature_rows, film_dimension, valid_ratings
 from ratingflow.operators.joins import broadcast_if_small
 from ratingflow.operators.nearest import snap
@@ -24,6 +24,7 @@ from ratingflow.sources.tables import (
 from ratingflow.sources.text import read_lines
 from ratingflow.streaming import feed as feed_stream
 from ratingflow.streaming import history as history_stream
+from ratingflow.streaming import scoring
 from ratingflow.workspace import input_version, job_dir, memoized, run_dir, write_table
 
 # Penalty of the nightly model: the tuned value of the film, user and age model.
@@ -176,6 +177,15 @@ def stream_late_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_stream.weekly_lateness(spark, out)
 
 
+def stream_model_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error, by day of arrival, of the model fitted on the history before the feed began."""
+    out = job_dir(spark, "stream_model_error", tables_dir, "rating_lines", "ratings", "movies")
+    movies = read_movies(spark, tables_dir)
+    model = scoring.model_before_feed(feature_rows(read_ratings(spark, tables_dir), movies), NIGHTLY_EFFECTS, NIGHTLY_LAMBDA, out)
+    scoring.score_feed_stream(spark, model, film_dimension(movies), table_path(tables_dir, "rating_lines"), out)
+    return scoring.daily_error(spark, out)
+
+
 # ------------------------------------------------------------------ refit
 
 def nightly_model(spark: SparkSession, tables_dir: str) -> AdditiveModel:
@@ -187,9 +197,7 @@ def nightly_model(spark: SparkSession, tables_dir: str) -> AdditiveModel:
         train = feature_rows(history, catalog)
         out = run_dir(spark, "nightly_refit")
         model = fit_additive(train, NIGHTLY_EFFECTS, NIGHTLY_LAMBDA, out)
-        # With the effect tables beside it, this is all that scoring needs.
-        settings = [(model.mu, NIGHTLY_LAMBDA, model.n_train)]
-        write_table(spark.createDataFrame(settings, "mu double, lambda double, n_train bigint"), f"{out}/settings")
+        write_settings(model, out)
         return model
 
     return memoized(spark, ("nightly_model", input_version(spark, tables_dir)), build)
@@ -316,33 +324,49 @@ UPSERT_CATALOG_SQL = f"""WITH {MOVIE_PARSE_SQL.strip()}, latest AS (
 SELECT item_id, title, genres FROM movies WHERE item_id NOT IN (SELECT item_id FROM latest)
 UNION ALL SELECT item_id, title, genres FROM latest"""
 
-NIGHTLY_TRAIN_SQL = f"""{FEED_PARSE_SQL.strip()}, {MOVIE_PARSE_SQL.strip()},
-history AS ({APPEND_RATING_FEED_SQL.replace("WITH " + FEED_PARSE_SQL.strip(), "")}),
-catalog AS ({UPSERT_CATALOG_SQL.replace("WITH " + MOVIE_PARSE_SQL.strip() + ",", "WITH")}),
-{films_sql("catalog").strip()},
+def _fit_sql_on(history: str, catalog: str) -> str:
+    """CTEs of the film, user and age model fitted on the table ``history``."""
+    return f"""{films_sql(catalog).strip()},
 train AS (
   SELECT h.user_id, h.item_id, h.rating,
          CAST(year(DATE '1970-01-01' + CAST(floor(h.ts / 86400) AS INTEGER)) - f.release_year AS INTEGER) AS age
-  FROM history h LEFT JOIN film_years f USING (item_id)
+  FROM {history} h LEFT JOIN film_years f USING (item_id)
   WHERE h.rating IN {VALID_RATING_LIST}
 ),
 lams AS (SELECT CAST(5.5 AS DOUBLE) AS lam),
 {fit_sql(["item", "user", "age"])}"""
 
+
+NIGHTLY_TRAIN_SQL = f"""{FEED_PARSE_SQL.strip()}, {MOVIE_PARSE_SQL.strip()},
+history AS ({APPEND_RATING_FEED_SQL.replace("WITH " + FEED_PARSE_SQL.strip(), "")}),
+catalog AS ({UPSERT_CATALOG_SQL.replace("WITH " + MOVIE_PARSE_SQL.strip() + ",", "WITH")}),
+{_fit_sql_on("history", "catalog")}"""
+
 NIGHTLY_REFIT_SQL = f"WITH {NIGHTLY_TRAIN_SQL} {effects_rows_sql(['item', 'user', 'age'])}"
 
-SCORE_NEW_RATINGS_SQL = f"""WITH {NIGHTLY_TRAIN_SQL},
-new_rows AS (
-  SELECT k.line_id, k.user_id, k.item_id, k.rating,
+# CTEs ending in ``scored``: the feed's ratings with the fitted model's predictions.
+_SCORED_FEED_SQL = """new_rows AS (
+  SELECT k.line_id, k.arrived_at, k.user_id, k.item_id, k.rating,
          CAST(year(DATE '1970-01-01' + CAST(floor(k.ts / 86400) AS INTEGER)) - f.release_year AS INTEGER) AS age
   FROM kept k LEFT JOIN film_years f USING (item_id)
 ),
 fitted_ages AS (SELECT DISTINCT k AS age FROM e3 WHERE k IS NOT NULL),
 snap AS (SELECT a.age, first(t.age ORDER BY abs(t.age - a.age), t.age) AS snapped_age
-         FROM (SELECT DISTINCT age FROM new_rows WHERE age IS NOT NULL) a CROSS JOIN fitted_ages t GROUP BY a.age)
-SELECT n.line_id, n.user_id, n.item_id, n.rating,
-       mu.mu + coalesce(e1.b, 0) + coalesce(e2.b, 0) + coalesce(e3.b, 0) AS prediction
-FROM new_rows n LEFT JOIN snap USING (age) CROSS JOIN mu
-LEFT JOIN e1 ON e1.k = n.item_id
-LEFT JOIN e2 ON e2.k = n.user_id
-LEFT JOIN e3 ON e3.k IS NOT DISTINCT FROM snap.snapped_age"""
+         FROM (SELECT DISTINCT age FROM new_rows WHERE age IS NOT NULL) a CROSS JOIN fitted_ages t GROUP BY a.age),
+scored AS (
+  SELECT n.*, e1.k IS NULL AS new_item, e2.k IS NULL AS new_user,
+         mu.mu + coalesce(e1.b, 0) + coalesce(e2.b, 0) + coalesce(e3.b, 0) AS prediction
+  FROM new_rows n LEFT JOIN snap USING (age) CROSS JOIN mu
+  LEFT JOIN e1 ON e1.k = n.item_id
+  LEFT JOIN e2 ON e2.k = n.user_id
+  LEFT JOIN e3 ON e3.k IS NOT DISTINCT FROM snap.snapped_age
+)"""
+
+SCORE_NEW_RATINGS_SQL = f"""WITH {NIGHTLY_TRAIN_SQL}, {_SCORED_FEED_SQL}
+SELECT line_id, user_id, item_id, rating, prediction FROM scored"""
+
+STREAM_MODEL_ERROR_SQL = f"""WITH {FEED_PARSE_SQL.strip()}, {_fit_sql_on("ratings", "movies")}, {_SCORED_FEED_SQL}
+SELECT DATE '1970-01-01' + CAST(floor(epoch_us(arrived_at) / 86400000000) AS INTEGER) AS day, count(*) AS n,
+       count(*) FILTER (WHERE new_user) AS n_new_user, count(*) FILTER (WHERE new_item) AS n_new_item,
+       avg(prediction - rating) AS bias, sqrt(avg((prediction - rating) ** 2)) AS rmse
+FROM scored GROUP BY 1"""

@@ -136,16 +136,21 @@ def item_stats(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- lateness
 
-def lateness_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None,
-                    available_now: bool = True):
-    """Earliest line per four values, kept as streaming state (update mode)."""
+def first_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The earliest line of each valid rating (its four values), kept as streaming state."""
     parsed = parse_rating_lines(read_feed_stream(spark, source, max_files_per_trigger))
-    first = (
+    return (
         parsed.where(F.col("valid"))
         .groupBy("user_id", "item_id", "rating", "ts")
         .agg(F.min(F.struct("line_id", "arrived_at")).alias("first"))
     )
 
+
+def lateness_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None,
+                    available_now: bool = True):
+    """Earliest line per four values, kept as streaming state (update mode)."""
+    first = first_arrivals(spark, source, max_files_per_trigger)
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/first", batch_id)
 

@@ -49,7 +49,7 @@ ODD_JOBS = {"enrich_ratings", "prepare_features", "parse_titles", "unparsed_titl
             "holdout_split", "holdout_split_4key", "holdout_split_drop", "model_item_user_age",
             "sweep_item_user_age", "predict_ratings", "ingest_rating_lines", "feed_quality_by_batch",
             "ingest_movie_lines", "upsert_catalog", "append_rating_feed", "stream_late_ratings",
-            "score_new_ratings"}
+            "score_new_ratings", "stream_model_error"}
 
 
 @pytest.mark.parametrize("job,sql", [p for p in PAIRS if p.id in ODD_JOBS])

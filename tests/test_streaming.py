@@ -11,9 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingflow.sources import feed
-from ratingflow.sources.tables import read_rating_lines, read_ratings
+from ratingflow.operators.features import feature_rows, film_dimension
+from ratingflow.sources.tables import read_movies, read_rating_lines, read_ratings
 from ratingflow.streaming import feed as feed_stream
 from ratingflow.streaming import history as history_stream
+from ratingflow.streaming import scoring
 from ratingflow.streaming.batches import read_batches, write_batch
 
 
@@ -95,3 +97,27 @@ def test_rerun_batch_counts_once(spark, scratch):
     write_batch(df, f"{scratch}/t", 0)  # the same batch replayed after a failure
     write_batch(df, f"{scratch}/t", 1)
     assert read_batches(spark, f"{scratch}/t", "k bigint, v double").count() == 2
+
+
+def test_model_error_follows_the_feed_across_restarts(spark, small_tables, scratch):
+    lines = read_rating_lines(spark, small_tables)
+    movies, effects = read_movies(spark, small_tables), [("item", "item_id"), ("user", "user_id"), ("age", "age")]
+    train = feature_rows(read_ratings(spark, small_tables), movies)
+
+    def errors(folders, watched, out):
+        for folder, rows in folders:
+            _stage(spark, [folder], watched)
+            model = scoring.model_before_feed(rows, effects, 5.5, out)
+            scoring.score_feed_stream(spark, model, film_dimension(movies), watched, out, max_files_per_trigger=1)
+        return {r.day: r for r in scoring.daily_error(spark, out).collect()}
+
+    # The latest lines arrive first, and after the first run the history no longer matters.
+    files = _write_parts(lines, f"{scratch}/parts", 3, reverse=True)
+    later = train.where("rating > 4")
+    found = errors([(files[0], train), (files[1], later), (files[2], later)], f"{scratch}/feed", f"{scratch}/out")
+    lines.write.parquet(f"{scratch}/whole")
+    whole = errors([(f"{scratch}/whole", train)], f"{scratch}/once", f"{scratch}/out_once")
+    assert found.keys() == whole.keys() and len(found) > 1
+    for day, row in found.items():
+        assert row[:4] == whole[day][:4]
+        assert row[4:] == pytest.approx(whole[day][4:])
