@@ -605,14 +605,14 @@ def _sides_sql(p: str, seed: int, keys: list[str], cold: str) -> str:
 )"""
 
 
-_MAIN = _sides_sql("0.1", 1, ["user_id", "item_id"], "train")
+MAIN_SIDES = _sides_sql("0.1", 1, ["user_id", "item_id"], "train")
 _FOUR_KEY = _sides_sql("0.1", 1, ["user_id", "item_id", "week", "genres"], "train")
 _EXERCISE = _sides_sql("0.2", 755, ["user_id", "item_id", "week", "genres"], "drop")
 
 _GRID = "lams AS (SELECT i * 0.25 AS lam FROM range(41) t(i))"
 
 
-def _fixed(lam: float) -> str:
+def fixed_penalty_sql(lam: float) -> str:
     return f"lams AS (SELECT CAST({lam} AS DOUBLE) AS lam)"
 
 
@@ -672,7 +672,7 @@ def effects_rows_sql(effects: list[str], where: str = "") -> str:
 
 
 def _model_sql(split: str, effects: list[str], lam: float) -> str:
-    return f"WITH {split.strip()}, {_fixed(lam)}, {fit_sql(effects)} {effects_rows_sql(effects)}"
+    return f"WITH {split.strip()}, {fixed_penalty_sql(lam)}, {fit_sql(effects)} {effects_rows_sql(effects)}"
 
 
 def _sweep_sql(split: str, effects: list[str], snapped: bool = False) -> str:
@@ -684,7 +684,7 @@ def _best_sql(split: str, effects: list[str], snapped: bool = False) -> str:
             "best AS (SELECT \"lambda\", rmse FROM curve ORDER BY rmse, \"lambda\" LIMIT 1)")
 
 
-HOLDOUT_SPLIT_SQL = f"""WITH {_MAIN.strip()}
+HOLDOUT_SPLIT_SQL = f"""WITH {MAIN_SIDES.strip()}
 SELECT user_id, item_id, rating, ts, title, genres, side = 'test' AS is_test FROM sides"""
 
 HOLDOUT_SPLIT_4KEY_SQL = f"""WITH {_FOUR_KEY.strip()}
@@ -693,10 +693,10 @@ SELECT user_id, item_id, rating, ts, title, genres, week, side = 'test' AS is_te
 HOLDOUT_SPLIT_DROP_SQL = f"""WITH {_EXERCISE.strip()}
 SELECT user_id, item_id, rating, ts, title, genres, week, side FROM sides"""
 
-STRATIFIED_SPLIT_SQL = f"""WITH {_MAIN.strip()}
+STRATIFIED_SPLIT_SQL = f"""WITH {MAIN_SIDES.strip()}
 SELECT user_id, item_id, rating, ts, stratum, drawn FROM marked"""
 
-COLD_TEST_ROWS_SQL = f"""WITH {_MAIN.strip()}, flags AS (
+COLD_TEST_ROWS_SQL = f"""WITH {MAIN_SIDES.strip()}, flags AS (
   SELECT m.user_id, m.item_id, m.rating, m.ts,
          NOT EXISTS (SELECT 1 FROM undrawn u WHERE u.user_id = m.user_id) AS cold_user,
          NOT EXISTS (SELECT 1 FROM undrawn u WHERE u.item_id = m.item_id) AS cold_item
@@ -704,62 +704,62 @@ COLD_TEST_ROWS_SQL = f"""WITH {_MAIN.strip()}, flags AS (
 )
 SELECT * FROM flags WHERE cold_user OR cold_item"""
 
-WARM_TEST_ROWS_SQL = f"""WITH {_MAIN.strip()}
+WARM_TEST_ROWS_SQL = f"""WITH {MAIN_SIDES.strip()}
 SELECT user_id, item_id, rating, ts FROM test"""
 
-MODEL_MEAN_SQL = f"""WITH {_MAIN.strip()}
+MODEL_MEAN_SQL = f"""WITH {MAIN_SIDES.strip()}
 SELECT 'mu' AS effect, CAST(NULL AS VARCHAR) AS key_value, avg(rating) AS b, count(*) AS n FROM train"""
 
-MODEL_ITEM_SQL = _model_sql(_MAIN, ["item"], 0.0)
-MODEL_USER_SQL = _model_sql(_MAIN, ["user"], 0.0)
-MODEL_ITEM_USER_SQL = _model_sql(_MAIN, ["item", "user"], 0.0)
-MODEL_ITEM_USER_AGE_SQL = _model_sql(_MAIN, ["item", "user", "age"], 0.0)
+MODEL_ITEM_SQL = _model_sql(MAIN_SIDES, ["item"], 0.0)
+MODEL_USER_SQL = _model_sql(MAIN_SIDES, ["user"], 0.0)
+MODEL_ITEM_USER_SQL = _model_sql(MAIN_SIDES, ["item", "user"], 0.0)
+MODEL_ITEM_USER_AGE_SQL = _model_sql(MAIN_SIDES, ["item", "user", "age"], 0.0)
 MODEL_REG_ITEM_SQL = _model_sql(_EXERCISE, ["item"], 3.0)
 MODEL_REG_FOUR_EFFECT_SQL = _model_sql(_FOUR_KEY, ["item", "user", "week", "genres"], 5.5)
 
-SWEEP_ITEM_USER_SQL = _sweep_sql(_MAIN, ["item", "user"])
-SWEEP_ITEM_USER_AGE_SQL = _sweep_sql(_MAIN, ["item", "user", "age"], snapped=True)
+SWEEP_ITEM_USER_SQL = _sweep_sql(MAIN_SIDES, ["item", "user"])
+SWEEP_ITEM_USER_AGE_SQL = _sweep_sql(MAIN_SIDES, ["item", "user", "age"], snapped=True)
 SWEEP_FOUR_EFFECT_SQL = _sweep_sql(_EXERCISE, ["item", "user", "week", "genres"])
 
-BEST_LAMBDA_SQL = _best_sql(_MAIN, ["item", "user", "age"], snapped=True) + " SELECT * FROM best"
+BEST_LAMBDA_SQL = _best_sql(MAIN_SIDES, ["item", "user", "age"], snapped=True) + " SELECT * FROM best"
 
 MODEL_REG_ITEM_USER_SQL = (
-    _best_sql(_MAIN, ["item", "user"])
+    _best_sql(MAIN_SIDES, ["item", "user"])
     + " " + effects_rows_sql(["item", "user"], "WHERE lam = (SELECT \"lambda\" FROM best)")
     + " UNION ALL SELECT 'lambda', NULL, \"lambda\", NULL FROM best"
 )
 
 MODEL_REG_ITEM_USER_AGE_SQL = (
-    _best_sql(_MAIN, ["item", "user", "age"], snapped=True)
+    _best_sql(MAIN_SIDES, ["item", "user", "age"], snapped=True)
     + " " + effects_rows_sql(["item", "user", "age"], "WHERE lam = (SELECT \"lambda\" FROM best)")
     + " UNION ALL SELECT 'lambda', NULL, \"lambda\", NULL FROM best"
 )
 
-NEAREST_KEY_JOIN_SQL = f"""WITH {_MAIN.strip()},
+NEAREST_KEY_JOIN_SQL = f"""WITH {MAIN_SIDES.strip()},
 test_ages AS (SELECT DISTINCT age FROM test WHERE age IS NOT NULL),
 train_ages AS (SELECT DISTINCT age FROM train WHERE age IS NOT NULL)
 SELECT a.age, first(t.age ORDER BY abs(t.age - a.age), t.age) AS snapped_age
 FROM test_ages a CROSS JOIN train_ages t GROUP BY a.age"""
 
 PREDICT_RATINGS_SQL = (
-    _best_sql(_MAIN, ["item", "user", "age"], snapped=True)
+    _best_sql(MAIN_SIDES, ["item", "user", "age"], snapped=True)
     + " SELECT user_id, item_id, ts, rating, age, snapped_age, prediction FROM scored"
     " WHERE lam = (SELECT \"lambda\" FROM best)"
 )
 
 EVALUATE_PREDICTIONS_SQL = (
-    _best_sql(_MAIN, ["item", "user", "age"], snapped=True)
+    _best_sql(MAIN_SIDES, ["item", "user", "age"], snapped=True)
     + " SELECT count(*) AS n, count(*) - count(prediction) AS n_missing,"
     " sqrt(avg(pow(prediction - rating, 2))) AS rmse, avg(abs(prediction - rating)) AS mae"
     " FROM scored WHERE lam = (SELECT \"lambda\" FROM best)"
 )
 
-TOP_ITEM_EFFECTS_SQL = f"""WITH {_MAIN.strip()}, {_fixed(0.0)}, {fit_sql(["item"])}
+TOP_ITEM_EFFECTS_SQL = f"""WITH {MAIN_SIDES.strip()}, {fixed_penalty_sql(0.0)}, {fit_sql(["item"])}
 SELECT CAST(row_number() OVER (ORDER BY e1.b DESC, e1.k) AS INTEGER) AS rank, e1.k AS item_id, m.title, e1.b, e1.n
 FROM e1 LEFT JOIN movies m ON m.item_id = e1.k
 ORDER BY rank LIMIT 10"""
 
-FOUR_EFFECT_REPORT_SQL = f"""WITH {_FOUR_KEY.strip()}, {_fixed(5.5)},
+FOUR_EFFECT_REPORT_SQL = f"""WITH {_FOUR_KEY.strip()}, {fixed_penalty_sql(5.5)},
 {fit_sql(["item", "user", "week", "genres"])}, {_score_sql(["item", "user", "week", "genres"])}
 SELECT (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n_test,
        (SELECT mu FROM mu) AS mu, (SELECT rmse FROM curve) AS rmse"""
@@ -769,7 +769,7 @@ def _rmse_at(split: str, effects: list[str], lam: float, snapped: bool = False)
     if not effects:
         return (f"(WITH {split.strip()}, mu AS (SELECT avg(rating) AS mu FROM train) "
                 "SELECT sqrt(avg(pow(mu.mu - rating, 2))) FROM test CROSS JOIN mu)")
-    return (f"(WITH {split.strip()}, {_fixed(lam)}, {fit_sql(effects)}, {_score_sql(effects, snapped)} "
+    return (f"(WITH {split.strip()}, {fixed_penalty_sql(lam)}, {fit_sql(effects)}, {_score_sql(effects, snapped)} "
             "SELECT rmse FROM curve)")
 
 
@@ -778,13 +778,13 @@ def _best_of(split: str, effects: list[str], snapped: bool = False) -> str:
 
 
 MAIN_MODEL_REPORT_SQL = f"""
-SELECT 1 AS rank, 'Just the average' AS method, {_rmse_at(_MAIN, [], 0.0)} AS rmse
-UNION ALL SELECT 2, 'Movie Effect Model', {_rmse_at(_MAIN, ["item"], 0.0)}
-UNION ALL SELECT 3, 'User Effect Model', {_rmse_at(_MAIN, ["user"], 0.0)}
-UNION ALL SELECT 4, 'Movie + User Effects Model', {_rmse_at(_MAIN, ["item", "user"], 0.0)}
-UNION ALL SELECT 5, 'Movie + User + Age Effects Model', {_rmse_at(_MAIN, ["item", "user", "age"], 0.0, True)}
+SELECT 1 AS rank, 'Just the average' AS method, {_rmse_at(MAIN_SIDES, [], 0.0)} AS rmse
+UNION ALL SELECT 2, 'Movie Effect Model', {_rmse_at(MAIN_SIDES, ["item"], 0.0)}
+UNION ALL SELECT 3, 'User Effect Model', {_rmse_at(MAIN_SIDES, ["user"], 0.0)}
+UNION ALL SELECT 4, 'Movie + User Effects Model', {_rmse_at(MAIN_SIDES, ["item", "user"], 0.0)}
+UNION ALL SELECT 5, 'Movie + User + Age Effects Model', {_rmse_at(MAIN_SIDES, ["item", "user", "age"], 0.0, True)}
 UNION ALL SELECT 6, 'Regularized Movie + User + age Effect Model',
-  {_best_of(_MAIN, ["item", "user", "age"], True)}.rmse
+  {_best_of(MAIN_SIDES, ["item", "user", "age"], True)}.rmse
 """
 
 MODEL_LADDER_REPORT_SQL = f"""
@@ -798,19 +798,19 @@ UNION ALL SELECT 5, 'Regularized Movie + User + time + genre Effect Model',
 """
 
 MODEL_LEADERBOARD_SQL = f"""
-SELECT 1 AS rank, 'Just the average' AS method, 0.0 AS "lambda", {_rmse_at(_MAIN, [], 0.0)} AS rmse
-UNION ALL SELECT 2, 'Movie Effect Model', 0.0, {_rmse_at(_MAIN, ["item"], 0.0)}
-UNION ALL SELECT 3, 'User Effect Model', 0.0, {_rmse_at(_MAIN, ["user"], 0.0)}
-UNION ALL SELECT 4, 'Movie + User Effects Model', 0.0, {_rmse_at(_MAIN, ["item", "user"], 0.0)}
-UNION ALL SELECT 5, 'Movie + User + Age Effects Model', 0.0, {_rmse_at(_MAIN, ["item", "user", "age"], 0.0, True)}
-UNION ALL SELECT 6, 'Regularized Movie Effect Model', 3.0, {_rmse_at(_MAIN, ["item"], 3.0)}
+SELECT 1 AS rank, 'Just the average' AS method, 0.0 AS "lambda", {_rmse_at(MAIN_SIDES, [], 0.0)} AS rmse
+UNION ALL SELECT 2, 'Movie Effect Model', 0.0, {_rmse_at(MAIN_SIDES, ["item"], 0.0)}
+UNION ALL SELECT 3, 'User Effect Model', 0.0, {_rmse_at(MAIN_SIDES, ["user"], 0.0)}
+UNION ALL SELECT 4, 'Movie + User Effects Model', 0.0, {_rmse_at(MAIN_SIDES, ["item", "user"], 0.0)}
+UNION ALL SELECT 5, 'Movie + User + Age Effects Model', 0.0, {_rmse_at(MAIN_SIDES, ["item", "user", "age"], 0.0, True)}
+UNION ALL SELECT 6, 'Regularized Movie Effect Model', 3.0, {_rmse_at(MAIN_SIDES, ["item"], 3.0)}
 UNION ALL SELECT 7, 'Regularized Movie + User Effect Model',
-  {_best_of(_MAIN, ["item", "user"])}.lam, {_best_of(_MAIN, ["item", "user"])}.rmse
+  {_best_of(MAIN_SIDES, ["item", "user"])}.lam, {_best_of(MAIN_SIDES, ["item", "user"])}.rmse
 UNION ALL SELECT 8, 'Regularized Movie + User + age Effect Model',
-  {_best_of(_MAIN, ["item", "user", "age"], True)}.lam, {_best_of(_MAIN, ["item", "user", "age"], True)}.rmse
+  {_best_of(MAIN_SIDES, ["item", "user", "age"], True)}.lam, {_best_of(MAIN_SIDES, ["item", "user", "age"], True)}.rmse
 UNION ALL SELECT 9, 'Regularized Movie + User + time + genre Effect Model', 5.5,
-  {_rmse_at(_MAIN, ["item", "user", "week", "genres"], 5.5)}
+  {_rmse_at(MAIN_SIDES, ["item", "user", "week", "genres"], 5.5)}
 """
 
-EFFECT_HISTOGRAM_SQL = f"""WITH {_MAIN.strip()}, {_fixed(0.0)}, {fit_sql(["item"])}
+EFFECT_HISTOGRAM_SQL = f"""WITH {MAIN_SIDES.strip()}, {fixed_penalty_sql(0.0)}, {fit_sql(["item"])}
 {bins_sql("SELECT b AS x FROM e1", 10)}"""

@@ -1,4 +1,4 @@
-"""Recommendation jobs: unrated films for every account, and films liked together.
+"""Recommendation jobs: unrated films for every account, films liked together, and how good they are.
 
 Every job takes ``(spark, tables_dir)``, writes its table into a fresh run folder and returns a
 DataFrame reading it.
@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratingflow.functions.genres import HEADLINE_GENRES, genre_flag
 from ratingflow.operators.cooccurrence import common_partners
 from ratingflow.operators.factors import fit_factors, inner_product
 from ratingflow.operators.features import film_dimension
@@ -18,9 +19,10 @@ from ratingflow.operators.joins import broadcast_if_small
 from ratingflow.operators.nearest import snap
 from ratingflow.operators.ranking import global_row_number
 from ratingflow.operators.recommend import top_unrated
+from ratingflow.operators.trees import add_tree_outputs, fit_trees
 from ratingflow.plans.ingest import NIGHTLY_TRAIN_SQL, append_rating_feed, nightly_model, upsert_catalog
 from ratingflow.plans.common import holdout_sides
-from ratingflow.plans.modelling import ITEM, USER, fitted
+from ratingflow.plans.modelling import ITEM, MAIN_SIDES, USER, fit_sql, fitted, fixed_penalty_sql
 from ratingflow.sources.tables import read_ratings
 from ratingflow.workspace import run_dir, write_table
 
@@ -33,6 +35,10 @@ DAMPING = 5.5
 BASELINE_LAMBDA = 5.5
 # Less penalty fits noise: on ratings without common tastes it raises the hold-out error by 3 %.
 FACTOR_RANK, FACTOR_PENALTY = 8, 0.15
+# Stands for an unknown age or release year, so that trees can tell it from all known ones.
+UNKNOWN = -10_000
+TREE_INPUTS = ["age", "release_year", "ts", "user_support", "film_support", *HEADLINE_GENRES]
+MOST_RATED, EFFECTS, ALSO_LIKED = "Most rated", "Film and user model", "Also liked"
 
 
 def recommend_films(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,6 +90,80 @@ def factor_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(scored.select("user_id", "item_id", "ts", "rating", prediction.alias("prediction")), f"{out}/predictions")
 
 
+def tree_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hold-out scored by film and user effects plus trees fitted on what these leave unexplained.
+
+    The trees see the film's age, year and genres, the time of the rating, and how often its user
+    and film were rated in train. They don't see the effects: these contain the very ratings that the
+    trees are to predict, which would make them look better in train than they are.
+    """
+    out = run_dir(spark, "tree_models")
+    train, test = holdout_sides(spark, tables_dir, "main")
+    baseline = fitted(spark, tables_dir, "main", [ITEM, USER], [BASELINE_LAMBDA])
+
+    def described(rows: DataFrame) -> DataFrame:
+        rows = rows.select(
+            "user_id", "item_id", "ts", "rating", *(F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in ("age", "release_year")),
+            *(genre_flag("genres", text).alias(name) for name, text in HEADLINE_GENRES.items()),
+        )
+        return baseline.predict(rows, output="baseline", support={"user": "user_support", "item": "film_support"})
+
+    residual = (F.col("rating") - F.col("baseline")).alias("residual")
+    models = fit_trees(described(train).select(*TREE_INPUTS, residual), TREE_INPUTS, "residual", out)
+    scored = add_tree_outputs(described(test), TREE_INPUTS, models)
+    predictions = [(F.col("baseline") + F.col(c)).alias(c) for c in ("boosted", "forest")]
+    return write_table(scored.select("user_id", "item_id", "ts", "rating", *predictions), f"{out}/predictions")
+
+
+def recommendation_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the films that users like in the hold-out, how many three ways of recommending offer them.
+
+    Every method fills a list of ten films that the user hasn't rated in train: the most rated
+    films, those with the largest film effect, or those most liked by accounts with common likes.
+    """
+    out = run_dir(spark, "recommendation_quality")
+    train, test = holdout_sides(spark, tables_dir, "main")
+    pair = ["user_id", "item_id"]
+    targets = test.where(F.col("rating").isin(LIKED)).select(*pair).distinct()
+    targets = write_table(targets.join(train.select(*pair), pair, "left_anti"), f"{out}/targets")
+    users = write_table(targets.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_targets")), f"{out}/users")
+    rated = write_table(train.select(*pair).join(users, "user_id", "left_semi").distinct(), f"{out}/rated")
+
+    films = fitted(spark, tables_dir, "main", [ITEM, USER], [BASELINE_LAMBDA]).effect_table("item")
+    offers = []
+    for method, score in ((MOST_RATED, "n"), (EFFECTS, "b")):
+        # Both order the films alike for every user.
+        places = global_row_number(films.select("item_id", score), [F.desc(F.round(score, 6)), F.asc("item_id")], "place")
+        places = write_table(places.select("item_id", "place"), f"{out}/places_{score}")
+        runs = top_unrated(rated, places, LIST_LENGTH).select("user_id", F.explode(F.sequence("begin", "end")).alias("place"))
+        offers.append(runs.join(broadcast_if_small(places), "place").select(F.lit(method).alias("method"), *pair))
+
+    likes = train.where(F.col("rating").isin(LIKED)).select(*pair)
+    partners = write_table(common_partners(likes, LIST_LENGTH, DAMPING), f"{out}/partners")
+    partners = broadcast_if_small(partners.select("item_id", "other_item_id", "score"))
+    appeal = likes.join(users, "user_id", "left_semi").distinct().join(partners, "item_id")
+    appeal = appeal.groupBy("user_id", F.col("other_item_id").alias("item_id")).agg(F.sum("score").alias("appeal"))
+    best = Window.partitionBy("user_id").orderBy(F.desc(F.round("appeal", 6)), F.asc("item_id"))
+    listed = appeal.join(rated, pair, "left_anti").withColumn("place", F.row_number().over(best)).where(F.col("place") <= LIST_LENGTH)
+    offers.append(listed.select(F.lit(ALSO_LIKED).alias("method"), *pair))
+    offers = write_table(offers[0].unionByName(offers[1]).unionByName(offers[2]), f"{out}/offers")
+
+    found = offers.join(targets.withColumn("hit", F.lit(1)), pair, "left")
+    found = found.groupBy("method", "user_id").agg(F.count(F.lit(1)).alias("n_offered"), F.count("hit").alias("hits"))
+    methods = [MOST_RATED, EFFECTS, ALSO_LIKED]
+    # A user to whom a method offers nothing counts, too.
+    every = users.withColumn("method", F.explode(F.array(*map(F.lit, methods)))).join(found, ["method", "user_id"], "left")
+    totals = every.na.fill(0, ["n_offered", "hits"]).groupBy("method").agg(
+        F.count(F.lit(1)).alias("n_users"), *(F.sum(c).alias(c) for c in ("n_targets", "n_offered", "hits")),
+        F.avg(F.col("hits") / F.col("n_targets")).alias("recall"),
+    )
+    variety = offers.groupBy("method").agg(F.countDistinct("item_id").alias("n_films"))
+    report = spark.createDataFrame([(m,) for m in methods], "method string").join(totals, "method", "left").join(variety, "method", "left")
+    report = report.na.fill(0, ["n_users", "n_targets", "n_offered", "hits", "n_films"])
+    columns = ["method", "n_users", "n_targets", "n_offered", "hits", "recall", "n_films"]
+    return write_table(report.select(*columns), f"{out}/report")
+
+
 # ----------------------------------------------------------- reference SQL
 # DuckDB statements stating what the jobs above return, by way of all pairs.
 
@@ -108,8 +188,9 @@ SELECT o.user_id, CAST(o.rank AS INTEGER) AS rank, o.item_id, o.title, mu.mu + o
 FROM offers o CROSS JOIN mu LEFT JOIN e2 ON e2.k = o.user_id
 WHERE o.rank <= {LIST_LENGTH}"""
 
-ALSO_LIKED_FILMS_SQL = f"""WITH likes AS (
-  SELECT DISTINCT user_id, item_id FROM ratings WHERE rating IN (4, 4.5, 5)
+def _also_liked_sql(ratings: str) -> str:
+    return f"""WITH likes AS (
+  SELECT DISTINCT user_id, item_id FROM {ratings} WHERE rating IN (4, 4.5, 5)
 ), sizes AS (SELECT item_id, count(*) AS n FROM likes GROUP BY item_id),
 pairs AS (
   SELECT a.item_id, b.item_id AS other_item_id, count(*) AS n_both
@@ -121,3 +202,32 @@ pairs AS (
   SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY round(score, 6) DESC, other_item_id) AS rank FROM scored
 )
 SELECT item_id, CAST(rank AS INTEGER) AS rank, other_item_id, n_both, score FROM ranked WHERE rank <= {LIST_LENGTH}"""
+
+
+ALSO_LIKED_FILMS_SQL = _also_liked_sql("ratings")
+
+RECOMMENDATION_QUALITY_SQL = f"""WITH {MAIN_SIDES.strip()}, {fixed_penalty_sql(BASELINE_LAMBDA)}, {fit_sql(["item", "user"])},
+rated AS (SELECT DISTINCT user_id, item_id FROM train),
+targets AS (SELECT user_id, item_id FROM test WHERE rating IN (4, 4.5, 5) EXCEPT SELECT user_id, item_id FROM rated),
+users AS (SELECT user_id, count(*) AS n_targets FROM targets GROUP BY user_id),
+partners AS ({_also_liked_sql("train")}),
+scores AS (
+  SELECT '{MOST_RATED}' AS method, user_id, k AS item_id, CAST(n AS DOUBLE) AS score FROM users CROSS JOIN e1
+  UNION ALL SELECT '{EFFECTS}', user_id, k, b FROM users CROSS JOIN e1
+  UNION ALL SELECT '{ALSO_LIKED}', user_id, other_item_id, sum(score)
+  FROM (SELECT DISTINCT user_id, item_id FROM train WHERE rating IN (4, 4.5, 5)) JOIN users USING (user_id) JOIN partners USING (item_id)
+  GROUP BY user_id, other_item_id
+), offers AS (
+  SELECT method, user_id, item_id FROM scores ANTI JOIN rated USING (user_id, item_id)
+  QUALIFY row_number() OVER (PARTITION BY method, user_id ORDER BY round(score, 6) DESC, item_id) <= {LIST_LENGTH}
+), methods AS (SELECT unnest(['{MOST_RATED}', '{EFFECTS}', '{ALSO_LIKED}']) AS method),
+found AS (
+  SELECT o.method, o.user_id, count(*) AS n_offered, count(t.user_id) AS hits
+  FROM offers o LEFT JOIN targets t USING (user_id, item_id) GROUP BY ALL
+)
+SELECT m.method, count(u.user_id) AS n_users, CAST(coalesce(sum(u.n_targets), 0) AS BIGINT) AS n_targets,
+       CAST(coalesce(sum(f.n_offered), 0) AS BIGINT) AS n_offered, CAST(coalesce(sum(f.hits), 0) AS BIGINT) AS hits,
+       avg(coalesce(f.hits, 0) / u.n_targets) AS recall,
+       (SELECT count(DISTINCT item_id) FROM offers o WHERE o.method = m.method) AS n_films
+FROM methods m LEFT JOIN users u ON true LEFT JOIN found f ON f.method = m.method AND f.user_id = u.user_id
+GROUP BY m.method"""

@@ -14,10 +14,11 @@ from ratingflow.operators import cooccurrence
 from ratingflow.operators.cooccurrence import common_partners
 from ratingflow.operators.factors import fit_factors, inner_product
 from ratingflow.operators.recommend import top_unrated
+from ratingflow.operators.trees import add_tree_outputs, fit_trees
 from ratingflow.plans import modelling, recommending
 
 
-@pytest.mark.parametrize("job", ["recommend_films", "also_liked_films"])
+@pytest.mark.parametrize("job", ["recommend_films", "also_liked_films", "recommendation_quality"])
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_matches_reference(spark, data_dir, job, tables):
     folder = str(data_dir / tables)
@@ -81,13 +82,27 @@ def test_factors_recover_common_tastes(spark, scratch):
         assert r.p == 0 if r.user_id == 5 else abs(r.p - taste["u", r.user_id - 10**12] * taste["f", r.item_id]) < 0.5
 
 
-def test_factor_model_is_near_the_baseline(spark, small_tables):
-    found = recommending.factor_model_predictions(spark, small_tables)
-    assert found.columns == ["user_id", "item_id", "ts", "rating", "prediction"]
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job, outputs", [("factor_model_predictions", ["prediction"]), ("tree_model_predictions", ["boosted", "forest"])])
+def test_learned_models_are_near_the_baseline(spark, data_dir, job, outputs, tables):
+    folder = str(data_dir / tables)
+    found = getattr(recommending, job)(spark, folder)
+    assert found.columns == ["user_id", "item_id", "ts", "rating", *outputs]
     rows = found.collect()
-    test = modelling.holdout_split(spark, small_tables).where("is_test").select("user_id", "item_id", "ts", "rating").collect()
+    test = modelling.holdout_split(spark, folder).where("is_test").select("user_id", "item_id", "ts", "rating").collect()
     assert Counter(r[:4] for r in rows) == Counter(map(tuple, test))
-    assert len({(r.user_id, r.item_id, r.prediction) for r in rows}) == len({(r.user_id, r.item_id) for r in rows})
-    error = sqrt(sum((r.prediction - r.rating) ** 2 for r in rows) / len(rows))
-    board = {r.method: r.rmse for r in modelling.model_leaderboard(spark, small_tables).collect()}
-    assert error <= 1.02 * board["Regularized Movie + User Effect Model"]
+    board = {r.method: r.rmse for r in modelling.model_leaderboard(spark, folder).collect()}
+    for output in outputs:
+        assert len({(*r[:3], r[output]) for r in rows}) == len({r[:3] for r in rows})
+        error = sqrt(sum((r[output] - r.rating) ** 2 for r in rows) / len(rows))
+        assert error <= 1.02 * board["Regularized Movie + User Effect Model"]
+
+
+def test_trees_find_what_depends_on_several_inputs(spark, scratch):
+    rng = random.Random(4)
+    rows = [(rng.randrange(10), rng.randrange(2), 0.0) for _ in range(4000)]
+    rows = [(a, b, float(a > 4) if b else 0.0) for a, b, _ in rows]
+    frame = spark.createDataFrame(rows, "a int, b int, value double")
+    models = fit_trees(frame, ["a", "b"], "value", f"{scratch}/trees")
+    for r in add_tree_outputs(frame, ["a", "b"], models).distinct().collect():
+        assert abs(r.boosted - r.value) < 0.1 and abs(r.forest - r.value) < 0.4
