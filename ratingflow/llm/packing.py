@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.llm.ranking import number_rows
+from ratingflow.llm.repeats import unused_name
 from ratingflow.llm.tokens import token_pieces
 from ratingflow.workspace import run_dir, write_table
 
@@ -80,21 +81,25 @@ def plan_bins(counts: np.ndarray, capacity: int) -> list[tuple[int, int, int, in
 def pack(pieces: DataFrame, *identity: str, capacity: int = SEQUENCE_TOKENS, length: str = "length") -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, in as few sequences of ``capacity`` as possible.
 
-    ``identity`` names the columns that tell pieces apart.
+    ``identity`` names the columns that tell pieces apart. Columns of ``pieces`` that are called
+    sequence_id or offset are replaced; all others stay.
     """
     spark = pieces.sparkSession
+    columns = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    number, run = unused_name(pieces, "number"), unused_name(pieces, "run")
     pieces = write_table(pieces, run_dir(spark, "pieces"))
     counts = np.zeros(capacity + 1, np.int64)
     for row in pieces.groupBy(length).count().collect():  # at most one row per possible length
         counts[row[0]] = row[1]
     # A piece may carry its ids, so buckets are measured in tokens rather than rows.
     buckets = F.lit(counts * np.arange(capacity + 1) // BUCKET_TOKENS + 1)
-    numbered = number_rows(pieces, length, *identity, out="number", buckets=F.get(buckets, F.col(length).cast("int")))
+    numbered = number_rows(pieces, length, *identity, out=number, buckets=F.get(buckets, F.col(length).cast("int")))
     plan = spark.createDataFrame(plan_bins(counts, capacity), "size long, begin long, until long, first long, offset long")
-    place = (F.col(length) == F.col("size")) & (F.col("number") >= F.col("begin")) & (F.col("number") < F.col("until"))
+    at = F.col(run)
+    place = (F.col(length) == at["size"]) & (F.col(number) >= at["begin"]) & (F.col(number) < at["until"])
     # The plan's size is bounded by the sequence length.
-    placed = numbered.join(F.broadcast(plan), place)
-    return placed.select(*pieces.columns, (F.col("first") + F.col("number") - F.col("begin")).alias("sequence_id"), "offset")
+    placed = numbered.join(F.broadcast(plan.select(F.struct("*").alias(run))), place)
+    return placed.select(*columns, (at["first"] + F.col(number) - at["begin"]).alias("sequence_id"), at["offset"].alias("offset"))
 
 
 def default_tokenizer() -> str:

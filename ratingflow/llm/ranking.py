@@ -25,11 +25,11 @@ def number_rows(df: DataFrame, group: str, *identity: Column | str, out: str, bu
     table is still numbered by many tasks. ``df`` is read twice and has to give the same
     rows both times.
     """
-    bucket, before = unused_name(df, "bucket"), unused_name(df, "before")
+    bucket, before, size = (unused_name(df, c) for c in ("bucket", "before", "size"))
     dealt = df.withColumn(bucket, F.pmod(F.xxhash64(*identity), F.lit(buckets)).cast("int"))
     earlier = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = dealt.groupBy(group, bucket).agg(F.count(F.lit(1)).alias("size"))
-    begins = sizes.select(group, bucket, F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias(before))
+    sizes = dealt.groupBy(group, bucket).agg(F.count(F.lit(1)).alias(size))
+    begins = sizes.select(group, bucket, F.coalesce(F.sum(size).over(earlier), F.lit(0)).alias(before))
     place = F.row_number().over(Window.partitionBy(group, bucket).orderBy(*identity))
     return (
         dealt.withColumn(out, place).join(begins, [group, bucket])

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingflow.llm.ranking import buckets_for, number_rows
+from ratingflow.llm.repeats import unused_name
 from ratingflow.workspace import run_dir, write_table
 
 _CELL_BITS, _TEXT_BITS, _ID_BITS, _DIGIT_BITS = 20, 25, 15, 15
@@ -47,27 +48,32 @@ def kd_tree_shards(
     """Place every document in a shard of about ``target_bytes``, or in one of ``shards`` equal ones.
 
     ``dimensions`` maps names to numbers from 0 to 1. Returns doc_id, size (bytes of the text,
-    and one), text_crc32, the dimensions, shard, and slot (the place in the shard, from 0).
+    and one), text_crc32, the dimensions, shard, and slot (the place in the shard, from 0). An id or
+    dimension that has the name of another of these columns gets an underscore behind it.
     """
     spark = docs.sparkSession
+    names = [f"dimension_{i}" for i in range(len(dimensions))]
     base = run_dir(spark, "shards")
     content = F.coalesce(F.col(text), F.lit(""))
     size = (F.octet_length(content) + 1).cast("long")
     rows = write_table(
         docs.select(
-            F.col(doc_id), size.alias("size"), F.crc32(content.cast("binary")).alias("text_crc32"), F.xxhash64(content).alias("text_code"),
-            *(F.coalesce(v.cast("double"), F.lit(0.0)).alias(k) for k, v in dimensions.items()), F.lit(0).alias("shard"),
+            F.col(doc_id).alias("id"), size.alias("size"), F.crc32(content.cast("binary")).alias("text_crc32"), F.xxhash64(content).alias("text_code"),
+            *(F.coalesce(v.cast("double"), F.lit(0.0)).alias(k) for k, v in zip(names, dimensions.values())), F.lit(0).alias("shard"),
         ),
         f"{base}/0",
     )
-    rows = _places_by_text(rows, list(dimensions), f"{base}/by_text")
+    rows = _places_by_text(rows, names, f"{base}/by_text")
     n_rows, total = rows.agg(F.count(F.lit(1)), F.sum("size")).first()
     wanted = {0: shards or max(1, math.ceil((total or 0) / target_bytes))}  # leaves below each node
     level = 0
     while n_rows and max(wanted.values()) > 1:
         level += 1
-        rows, wanted = _split(rows, list(dimensions), doc_id, wanted, f"{base}/{level}")
-    return number_rows(rows.drop("text_code"), "shard", doc_id, "text_crc32", out="slot", buckets=buckets_for(n_rows))
+        rows, wanted = _split(rows, names, wanted, f"{base}/{level}")
+    placed = number_rows(rows.drop("text_code"), "shard", "id", "text_crc32", out="slot", buckets=buckets_for(n_rows))
+    for inner, name in {"id": doc_id, **dict(zip(names, dimensions))}.items():
+        placed = placed.withColumnRenamed(inner, unused_name(placed.drop(inner), name))
+    return placed
 
 
 def _places_by_text(rows: DataFrame, dimensions: list[str], path: str) -> DataFrame:
@@ -78,7 +84,7 @@ def _places_by_text(rows: DataFrame, dimensions: list[str], path: str) -> DataFr
     return joined.select(*(F.coalesce(f"least_{c}", c).alias(c) if c in dimensions else c for c in rows.columns))
 
 
-def _split(rows: DataFrame, dimensions: list[str], doc_id: str, wanted: dict[int, int], path: str) -> tuple[DataFrame, dict[int, int]]:
+def _split(rows: DataFrame, dimensions: list[str], wanted: dict[int, int], path: str) -> tuple[DataFrame, dict[int, int]]:
     """Split every node that still has several leaves; a node's number is its first leaf's.
 
     The driver holds a few numbers per node, and there are no more nodes than shards.
@@ -102,7 +108,7 @@ def _split(rows: DataFrame, dimensions: list[str], doc_id: str, wanted: dict[int
     key = (
         F.shiftleft(cell, _TEXT_BITS + _ID_BITS)
         + F.shiftleft(F.shiftrightunsigned("text_code", 64 - _TEXT_BITS), _ID_BITS)
-        + _code(doc_id, _ID_BITS)
+        + _code("id", _ID_BITS)
     )
     keyed = rows.join(F.broadcast(plan.select("shard", "axis", "low", "width")), "shard", "left").withColumn("key", key)
 

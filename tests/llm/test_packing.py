@@ -55,3 +55,13 @@ def test_two_documents_replace_the_smallest():
 
 def test_no_rows(spark):
     assert pack(spark.createDataFrame([], "id long, length long"), "id").count() == 0
+
+
+def test_columns_with_clashing_names(spark):
+    names = ["id", "size", "begin", "until", "first", "number", "run", "bucket", "before", "Offset", "sequence_id"]
+    pieces = spark.createDataFrame([tuple([i] + [i % 5 + 1] * 10) for i in range(50)], ", ".join(f"{n} long" for n in names))
+    packed = pack(pieces, "id", capacity=10, length="size")
+    assert packed.columns == names[:-2] + ["sequence_id", "offset"]
+    rows = packed.collect()
+    assert sorted(tuple(r)[:9] for r in rows) == sorted(tuple(r)[:9] for r in pieces.collect())
+    assert len({(r.sequence_id, r.offset + i) for r in rows for i in range(r["size"])}) == 150

@@ -63,3 +63,11 @@ def test_equal_texts_share_a_shard(spark):
         sizes[r.shard] += r.size
     assert all(len(s) == 1 for s in shards.values())
     assert max(sizes.values()) - min(sizes.values()) < 0.03 * sum(sizes.values()) / 8
+
+
+def test_clashing_names(spark):
+    docs = spark.range(200).selectExpr("id AS size", "repeat('x', int(id)) AS text")
+    names = ["width", "low", "key", "shard", "id", "copies", "dimension_0"]
+    found = kd_tree_shards(docs, {n: F.col("size") / (200 + i) for i, n in enumerate(names)}, "size", "text", shards=4)
+    assert found.columns == ["size_", "size", "text_crc32", "width", "low", "key", "shard_", "id", "copies", "dimension_0", "shard", "slot"]
+    assert sorted((r["size_"], r["size"]) for r in found.collect()) == [(i, i + 1) for i in range(200)]
