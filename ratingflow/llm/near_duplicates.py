@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingflow.llm.components import connected_components
@@ -144,9 +144,9 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _in_company(bands: DataFrame) -> DataFrame:
-    """The rows (id, band) whose band has several documents."""
-    shared = bands.groupBy("band").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x <> y").select("band")
-    return bands.join(shared, "band", "left_semi")
+    """The rows (id, band) whose band has several documents, with the band's first one as ``leader``."""
+    shared = bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader <> last")
+    return bands.join(shared.drop("last"), "band")
 
 
 def _comparable(texts: DataFrame) -> DataFrame:
@@ -213,6 +213,32 @@ def _links_within(rows: pa.Table) -> pa.Table:
     return pairs.filter(pa.compute.not_equal(pairs["a"], pairs["b"])).group_by(["a", "b"]).aggregate([])
 
 
+def block_pairs(rows: DataFrame) -> DataFrame:
+    """Deal the texts (family, class, id, text) to blocks and send each to the pairs of blocks it takes part in.
+
+    A class too large for one block gets blocks of its own, which are never compared with each
+    other: their texts are in one class already. The other classes of a family share blocks.
+    So the work grows with the product of a large class and its relatives, not with its square.
+    """
+    weight = F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES)
+    classes = rows.groupBy("family", "class").agg(weight.alias("weight")).withColumn("own", F.expr("IF(weight > 1, class, NULL)"))
+    before = Window.partitionBy("family").orderBy("own").rowsBetween(Window.unboundedPreceding, -1)
+    dealt = classes.groupBy("family", "own").agg(F.ceil(F.sum("weight")).cast("int").alias("blocks")).select(
+        F.col("family").alias("of"), F.col("own").alias("whose"), "blocks",
+        F.coalesce(F.sum("blocks").over(before), F.lit(0)).cast("int").alias("start"),
+        F.sum("blocks").over(Window.partitionBy("family")).cast("int").alias("all"),
+    )
+    classes = classes.join(dealt, (F.col("family") == F.col("of")) & F.col("own").eqNullSafe(F.col("whose")))
+    classes = classes.withColumn("skipped", F.expr("IF(own IS NULL, 0, blocks)")).where("all > skipped")
+    placed = rows.join(classes.select("family", "class", "start", "blocks", "skipped", "all"), ["family", "class"])
+    placed = placed.withColumn("block", F.expr("start + CAST(pmod(xxhash64(id), blocks) AS int)"))
+    placed = placed.withColumn("other", F.explode(F.expr("sequence(0, all - skipped - 1)")))
+    placed = placed.withColumn("other", F.expr("IF(other < start, other, other + skipped)"))
+    return placed.select(
+        "class", "family", "text", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
+    )
+
+
 def _links_between_classes(texts: DataFrame, unsettled: DataFrame, id_type: str) -> DataFrame:
     """Pairs of classes (a, b) with a similar pair of texts, among ``unsettled`` (band, id, class).
 
@@ -224,13 +250,7 @@ def _links_between_classes(texts: DataFrame, unsettled: DataFrame, id_type: str)
     members = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
     rows = texts.join(members, "id").join(unsettled.select("id", "class").distinct(), "id")
     rows = write_table(rows.select("id", "class", "family", "text"), run_dir(texts.sparkSession, "families"))
-    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES)
-    dealt = rows.join(rows.groupBy("family").agg(F.ceil(blocks).cast("int").alias("blocks")), "family")
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "class", "family", "text", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
-    )
-    return paired.groupBy("family", "first", "second").applyInArrow(_links_within, f"a {id_type}, b {id_type}")
+    return block_pairs(rows).groupBy("family", "first", "second").applyInArrow(_links_within, f"a {id_type}, b {id_type}")
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -244,12 +264,10 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     # One document stands for all copies of its text.
     firsts = sketches.groupBy("copy").agg(F.min("id").alias("first"))
     bands = sketches.groupBy("copy").agg(F.min(F.struct("id", "bands")).alias("x")).select("x.id", F.explode("x.bands").alias("band"))
-    members = write_table(_in_company(bands), f"{base}/members")
+    members = write_table(_in_company(bands).drop("leader"), f"{base}/members")
     candidates = members.select("id").distinct()
     texts = write_table(docs.join(candidates, "id", "left_semi").dropDuplicates(["id"]), f"{base}/texts")
-    members = _in_company(members.join(_comparable(texts), "id", "left_semi"))
-    leaders = members.groupBy("band").agg(F.min("id").alias("leader"))
-    members = write_table(members.join(leaders, "band"), f"{base}/led")
+    members = write_table(_in_company(members.join(_comparable(texts), "id", "left_semi")), f"{base}/led")
 
     def similar(pairs: DataFrame) -> DataFrame:
         left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))

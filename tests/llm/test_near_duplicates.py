@@ -6,11 +6,14 @@ The texts are made up for the test.
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from ratingflow.llm import near_duplicates
 from ratingflow.llm.components import connected_components
 from ratingflow.llm.near_duplicates import near_duplicate_classes, shingles, signatures
 from ratingflow.llm.texts import slices
@@ -35,7 +38,9 @@ def shingle_set(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_matches_all_pairs(documents):
+@pytest.mark.parametrize("block_texts", [near_duplicates.BLOCK_TEXTS, 2])
+def test_matches_all_pairs(documents, monkeypatch, block_texts):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
     rng = random.Random(5)
     texts = [None, "", " ", "one two", "one two", "one  two", "one two three"]
     for _ in range(12):
@@ -58,6 +63,22 @@ def test_matches_all_pairs(documents):
     assert len(found) == len(texts)
 
 
+def test_large_class_is_not_compared_with_itself(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 10)
+    classes = [1] * 200 + [2] * 30 + list(range(3, 12)) + [500, 501]
+    rows = [(i, c, 7 if c < 500 else 8, f"text {i}") for i, c in enumerate(classes)]
+    sent = near_duplicates.block_pairs(spark.createDataFrame(rows, "id long, class long, family long, text string")).collect()
+    tasks = defaultdict(list)
+    for r in sent:
+        tasks[r.family, r.first, r.second].append(r)
+    met = {frozenset((a.text, b.text)) for task in tasks.values() for a, b in combinations(task, 2)}
+    for a, b in combinations(rows, 2):
+        if a[1] != b[1] and a[2] == b[2]:
+            assert frozenset((a[3], b[3])) in met
+    # The 20 blocks of the largest class meet the 3 of the second and the one that the small classes share.
+    assert Counter(r["class"] for r in sent)[1] == 200 * 4
+
+
 def test_lines_repeated_more_often(documents):
     rng = random.Random(3)
     texts = []
