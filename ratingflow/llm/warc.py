@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import uuid
 import zlib
@@ -34,6 +35,8 @@ from ratingflow.workspace import run_dir, write_table
 ARCHIVE_BYTES = 256 << 20
 # Records this near to each other are fetched together, up to the size of one request.
 MAX_GAP, MAX_REQUEST = 64 << 10, 8 << 20
+# Archive bytes read by one task: at most, and at least while there are idle cores.
+MOST_READ, LEAST_READ = 64 << 20, 1 << 20
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -157,7 +160,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 )
 
     places = index.select("page_id", "refers_to", "file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, schema)
+    size = places.agg(F.sum("length")).first()[0] or 0
+    # By the size of the archives: the index itself is so small that Spark would read it in one task.
+    tasks = max(1, math.ceil(size / MOST_READ), min(index.sparkSession.sparkContext.defaultParallelism, size // LEAST_READ))
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, schema)
 
 
 def requests(places: list[dict]) -> Iterator[tuple[int, int]]:

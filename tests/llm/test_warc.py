@@ -34,6 +34,15 @@ def test_round_trip(spark, scratch):
     assert whole.count(b"\r\nWARC-Record-ID: ") == len(html)
 
 
+def test_large_archives_are_read_by_many_tasks(spark, scratch):
+    pages = spark.range(40).selectExpr(
+        "id AS page_id", "'u' AS url", "concat_ws('', transform(sequence(1, 4000), i -> sha2(concat(id, '-', i), 256))) AS html"
+    )
+    records = read_records(write_archives(pages, scratch), scratch)
+    tasks = {r.task for r in records.select(F.spark_partition_id().alias("task")).collect()}
+    assert len(tasks) >= min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_requests_join_near_records():
     at = lambda file, offset, length: {"file": file, "offset": offset, "length": length}
     places = [at("a", 0, 10), at("a", 10, 10), at("a", 21 + MAX_GAP, 10), at("b", 0, MAX_REQUEST), at("b", MAX_REQUEST, 1)]
