@@ -240,13 +240,12 @@ def block_pairs(rows: DataFrame) -> DataFrame:
 
 
 def _links_between_classes(texts: DataFrame, unsettled: DataFrame, id_type: str) -> DataFrame:
-    """Pairs of classes (a, b) with a similar pair of texts, among ``unsettled`` (band, id, class).
+    """Pairs of classes (a, b) with a similar pair of texts, among ``unsettled`` (id, leader, class).
 
     Texts that share bands, directly or through others, form a family. A family is dealt to
     blocks of bounded size, and a task compares two blocks; only links leave it, never pairs.
     """
-    leaders = unsettled.groupBy("band").agg(F.min("id").alias("b"))
-    families = connected_components(unsettled.select("band", F.col("id").alias("a")).join(leaders, "band").select("a", "b"))
+    families = connected_components(unsettled.select(F.col("id").alias("a"), F.col("leader").alias("b")))
     members = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
     rows = texts.join(members, "id").join(unsettled.select("id", "class").distinct(), "id")
     rows = write_table(rows.select("id", "class", "family", "text"), run_dir(texts.sparkSession, "families"))
@@ -280,7 +279,7 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     # Bands that span several classes: compare what their first documents didn't settle.
     placed = members.join(classes, members["id"] == classes["node"], "left").select(
-        "band", "id", F.coalesce("component", "id").alias("class")
+        "band", "id", "leader", F.coalesce("component", "id").alias("class")
     )
     open_bands = placed.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x <> y").select("band")
     unsettled = write_table(placed.join(open_bands, "band", "left_semi"), f"{base}/unsettled")
