@@ -7,13 +7,15 @@ from hashlib import md5
 from math import sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import Rows, spark_rows
 from ratingflow.operators import effects, split
-from ratingflow.operators.effects import fit_additive, predict_all
+from ratingflow.operators.effects import fit_additive, join_effects, predict_all
 from ratingflow.operators.split import stratified_draw
 from ratingflow.plans import modelling, profiling
 from ratingflow.plans.common import holdout_sides
+from ratingflow.workspace import session_conf
 
 
 def test_errors_by_support_add_up_to_the_report(spark, small_tables):
@@ -134,3 +136,44 @@ def test_draw_settles_alike_at_every_size(spark, scratch, monkeypatch):
     for *_, stratum, drawn in found[0]:
         by[stratum][drawn] += 1
     assert all(drawn == -(-3 * (drawn + rest) // 10) for rest, drawn in by.values())
+
+
+def test_rows_of_a_heavy_key_are_dealt_out(spark):
+    rows = spark.range(0, 5000, 1, 1).selectExpr("IF(id % 5 = 0, id, 7) AS user_id", "id")  # one file, mostly of account 7
+    table = rows.groupBy("user_id").agg(F.count("id").alias("n")).withColumn("b", F.col("n") * 2)
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = join_effects(rows, "user_id", table.withColumnRenamed("user_id", "k"), "k", ["b"], "n", 1000, False)
+        tasks = found.withColumn("task", F.spark_partition_id()).collect()
+    assert len(tasks) == 5000 and {r.b for r in tasks} == {2, 8000}
+    sizes = defaultdict(int)
+    for r in tasks:
+        sizes[r.task] += 1
+    assert max(sizes.values()) < 1000
+
+
+def test_sums_of_many_penalties_meet_counts_instead_of_rows(spark, scratch, monkeypatch):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 1, id % 40) AS user_id", "id % 17 AS item_id", "IF(id % 7 = 0, null, id % 5) AS age", "CAST(id * 31 % 10 AS DOUBLE) AS rating")
+    effects_in_order, grid, found = [("item", "item_id"), ("user", "user_id"), ("age", "age")], [0.0, 2.0, 5.5], []
+    for limit, many in ((1 << 27, 10_000), (0, 10_000), (0, 0)):
+        monkeypatch.setattr(effects, "MAX_BROADCAST_BYTES", limit)
+        monkeypatch.setattr(effects, "MANY_KEYS", many)
+        model = fit_additive(rows, effects_in_order, grid, f"{scratch}/{limit}_{many}")
+        tables = [{r[0]: r[1:] for r in model.effect_table(name, slot).collect()} for name, _ in effects_in_order for slot in range(3)]
+        found.append((tables, [r.rmse for r in model.rmse_curve(rows).orderBy("lambda").collect()]))
+    for tables, curve in found[1:]:
+        assert curve == pytest.approx(found[0][1])
+        for one, other in zip(tables, found[0][0]):
+            assert one.keys() == other.keys()
+            assert all(one[k] == pytest.approx(other[k], abs=1e-9) for k in one)
+    joined = model._attach(rows, None)
+    # A film's effect at all penalties comes from two numbers, so it doesn't widen the rows.
+    assert "b_0" not in joined.columns and {"gap_0", "n_0"} <= set(joined.columns)
+
+
+@pytest.mark.parametrize("limit", [1 << 27, 0])
+def test_backtest_with_tables_of_any_size(spark, small_tables, monkeypatch, limit):
+    monkeypatch.setattr(effects, "MAX_BROADCAST_BYTES", limit)
+    rows = profiling.prepare_features(spark, small_tables).collect()
+    found = {r.rating_year: tuple(r)[1:] for r in modelling.backtest_by_year(spark, small_tables).collect()}
+    for year in (min(found), max(found)):
+        assert found[year] == pytest.approx(expected_backtest(rows, year))
