@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from frames import Rows, spark_rows
 from ratingflow.operators import effects, split
 from ratingflow.operators.effects import fit_additive, join_effects, predict_all
-from ratingflow.operators.split import stratified_draw
+from ratingflow.operators.split import coverage_flags, stratified_draw
 from ratingflow.plans import modelling, profiling
 from ratingflow.plans.common import holdout_sides
 from ratingflow.workspace import session_conf
@@ -177,3 +177,12 @@ def test_backtest_with_tables_of_any_size(spark, small_tables, monkeypatch, limi
     found = {r.rating_year: tuple(r)[1:] for r in modelling.backtest_by_year(spark, small_tables).collect()}
     for year in (min(found), max(found)):
         assert found[year] == pytest.approx(expected_backtest(rows, year))
+
+
+def test_coverage_is_found_without_shuffling_rows(spark):
+    rows = [(1, None, True), (1, 5, False), (2, 5, True), (None, None, False), (None, 6, True)]
+    marked = spark.createDataFrame(rows, "user_id long, week int, drawn boolean")
+    flagged = coverage_flags(marked, ["user_id", "week"])
+    found = {tuple(r) for r in flagged.collect()}
+    assert found == {(1, None, True, True, True), (2, 5, True, False, True), (None, 6, True, True, False)}
+    assert "Exchange hashpartitioning" not in flagged._jdf.queryExecution().executedPlan().toString()
