@@ -194,8 +194,10 @@ def nightly_model(spark: SparkSession, tables_dir: str) -> AdditiveModel:
     def build():
         history = append_rating_feed(spark, tables_dir)
         catalog = upsert_catalog(spark, tables_dir)
-        train = feature_rows(history, catalog)
         out = run_dir(spark, "nightly_refit")
+        # Written with their ages, so the catalog is joined once; an account's rows are together.
+        train = feature_rows(history, catalog).select("user_id", "item_id", "age", "rating")
+        train = write_table(train.hint("rebalance", "user_id"), f"{out}/train")
         model = fit_additive(train, NIGHTLY_EFFECTS, NIGHTLY_LAMBDA, out)
         write_settings(model, out)
         return model

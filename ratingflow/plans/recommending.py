@@ -21,7 +21,7 @@ from ratingflow.operators.ranking import global_row_number
 from ratingflow.operators.recommend import top_unrated
 from ratingflow.operators.trees import add_tree_outputs, fit_trees
 from ratingflow.plans.ingest import NIGHTLY_TRAIN_SQL, append_rating_feed, nightly_model, upsert_catalog
-from ratingflow.plans.common import holdout_sides
+from ratingflow.plans.common import holdout_sides, model_sides
 from ratingflow.plans.modelling import ITEM, MAIN_SIDES, USER, fit_sql, fitted, fixed_penalty_sql
 from ratingflow.sources.tables import read_ratings
 from ratingflow.workspace import run_dir, write_table
@@ -78,7 +78,7 @@ def factor_model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     A user or film without a vector is predicted by the effects alone.
     """
     out = run_dir(spark, "factor_model")
-    train, test = holdout_sides(spark, tables_dir, "main")
+    train, test = model_sides(spark, tables_dir, "main")
     baseline = fitted(spark, tables_dir, "main", [ITEM, USER], [BASELINE_LAMBDA])
     residuals = baseline.predict(train, output="baseline").select(
         "user_id", "item_id", (F.col("rating") - F.col("baseline")).alias("residual")
@@ -122,7 +122,7 @@ def recommendation_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     films, those with the largest film effect, or those most liked by accounts with common likes.
     """
     out = run_dir(spark, "recommendation_quality")
-    train, test = holdout_sides(spark, tables_dir, "main")
+    train, test = model_sides(spark, tables_dir, "main")
     pair = ["user_id", "item_id"]
     targets = test.where(F.col("rating").isin(LIKED)).select(*pair).distinct()
     targets = write_table(targets.join(train.select(*pair), pair, "left_anti"), f"{out}/targets")

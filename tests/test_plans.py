@@ -44,3 +44,7 @@ def test_global_rank_does_not_window_the_whole_table(spark, small_tables):
     assert "ReadSchema: struct<_part:int>" in below
     assert "title" not in below
     assert "Window [row_number()" not in plan
+
+
+def test_models_dont_join_the_catalog_to_all_ratings(spark, small_tables):
+    assert "Join" not in _plan(modelling.model_mean(spark, small_tables))
