@@ -14,7 +14,7 @@ from ratingflow.operators import cooccurrence
 from ratingflow.operators.cooccurrence import common_partners
 from ratingflow.operators.factors import fit_factors, inner_product
 from ratingflow.operators.recommend import top_unrated
-from ratingflow.operators.trees import add_tree_outputs, fit_trees
+from ratingflow.operators.trees import SUMMED_ROWS, add_tree_outputs, fit_trees
 from ratingflow.plans import modelling, recommending
 
 
@@ -106,3 +106,12 @@ def test_trees_find_what_depends_on_several_inputs(spark, scratch):
     models = fit_trees(frame, ["a", "b"], "value", f"{scratch}/trees")
     for r in add_tree_outputs(frame, ["a", "b"], models).distinct().collect():
         assert abs(r.boosted - r.value) < 0.1 and abs(r.forest - r.value) < 0.4
+
+
+def test_trees_are_grown_on_summed_rows(spark, scratch):
+    rows = spark.range(20_000).selectExpr("id % 7 AS a", "id AS b", "CAST(id % 2 AS double) AS value")
+    fit_trees(rows, ["a", "b"], "value", f"{scratch}/trees")
+    grown_on = spark.read.parquet(f"{scratch}/trees/inputs")
+    weights = [r.weight for r in grown_on.collect()]
+    assert len(weights) < 1000 and max(weights) <= SUMMED_ROWS
+    assert abs(sum(weights) - 20_000) < 1e-6
