@@ -23,6 +23,8 @@ from ratingflow.workspace import run_dir, write_table
 BLOCK_FILMS = 2048
 # Pairs counted at a time.
 STEP_PAIRS = 1 << 22
+# Bytes of lists that a task puts together before it passes them on.
+SEND_BYTES = 32 << 20
 # Scores are compared in steps of a millionth.
 SCORE_STEPS = 1_000_000
 
@@ -30,6 +32,14 @@ _PART = "block long, kind int, left binary, right binary"
 _PARTNER = "film long, other long, n_both long, points long"
 
 
+def _lines(out: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+    block, left, right = zip(*out)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(block, pa.int64()), pa.array([2] * len(block), pa.int32()), pa.array(left, pa.binary()), pa.array(right, pa.binary())],
+        ["block", "kind", "left", "right"],
+    )
+
+
 def _lists(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.RecordBatch]:
     """Each account's films (film numbers), sent to every block of the matrix where it has a pair.
 
@@ -44,17 +54,18 @@ def _lists(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.Reco
         for side in range(n_blocks):
             at = film % n_blocks == side
             sides.append(account[at] * BLOCK_FILMS + film[at] // n_blocks)
-        out = []
+        out, size = [], 0
         for i, left in enumerate(sides):
             for j, right in enumerate(sides[i:], i):
                 if len(left) and len(right):
                     out.append((i * n_blocks + j, left.tobytes(), right.tobytes()))
+                    size += left.nbytes + right.nbytes
+                if size >= SEND_BYTES:
+                    # All blocks together need as many copies of the lists as the matrix has blocks on a side.
+                    yield _lines(out)
+                    out, size = [], 0
         if out:
-            block, left, right = zip(*out)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(block, pa.int64()), pa.array([2] * len(block), pa.int32()), pa.array(left, pa.binary()), pa.array(right, pa.binary())],
-                ["block", "kind", "left", "right"],
-            )
+            yield _lines(out)
 
 
 def count_pairs(counts: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 from math import sqrt
 
+import pyarrow as pa
 import pytest
 
 from frames import diff, duck, duck_rows, spark_rows
@@ -68,6 +69,14 @@ def test_common_partners(spark, monkeypatch, block):
     assert common_partners(frame.limit(0), 4, 2).count() == 0
 
 
+def test_lists_are_passed_on_in_small_parts(monkeypatch):
+    monkeypatch.setattr(cooccurrence, "SEND_BYTES", 10_000, raising=False)
+    lists = pa.RecordBatch.from_arrays([pa.array([list(range(u, 4000, 7)) for u in range(7)], pa.list_(pa.int64()))], ["films"])
+    sent = list(cooccurrence._lists(iter([lists]), 40))
+    assert sum(b.num_rows for b in sent) == 40 * 41 // 2
+    assert max(b.nbytes for b in sent) < 15_000
+
+
 def test_factors_recover_common_tastes(spark, scratch):
     rng = random.Random(3)
     taste = {**{("u", u): rng.choice([-1, 1]) for u in range(80)}, **{("f", f): rng.choice([-1, 1]) for f in range(60)}}
