@@ -13,6 +13,7 @@ from ratingflow.functions.time import utc_year
 from ratingflow.operators.effects import AdditiveModel, fit_additive, write_settings
 from ratingflow.operators.features import feature_rows, film_dimension, valid_ratings
 from ratingflow.operators.joins import broadcast_if_small
+from ratingflow.operators.latest import latest_ratings
 from ratingflow.operators.nearest import snap
 from ratingflow.plans.modelling import effects_rows_sql, fit_sql
 from ratingflow.plans.profiling import VALID_RATING_LIST, WEEK_OF_TS, WHITE_SPACE_CLASS, films_sql
@@ -33,6 +34,10 @@ NIGHTLY_EFFECTS = [("item", "item_id"), ("user", "user_id"), ("age", "age")]
 
 
 # ------------------------------------------------------------------- batch
+def _write_parsed(lines: DataFrame, path: str) -> DataFrame:
+    """Write parsed lines by their validity. Only rejected ones keep their text: the others' values tell it all."""
+    return write_table(lines.withColumn("line", F.when(~F.col("valid"), F.col("line"))), path, partition_by=["valid"])
+
 
 def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ratings from the raw feed: validated, replays dropped; bad lines quarantined."""
@@ -41,7 +46,7 @@ def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = run_dir(spark, "ingest_rating_lines")
         lines = read_rating_lines(spark, tables_dir)
         # Parse every line once; both outputs read the parsed table split by validity.
-        parsed = write_table(feed.parse_rating_lines(lines), f"{out}/parsed", partition_by=["valid"])
+        parsed = _write_parsed(feed.parse_rating_lines(lines), f"{out}/parsed")
         write_table(parsed.where(~F.col("valid")).select(*feed.REJECTED_FEED_COLUMNS), f"{out}/rejected")
         return write_table(feed.drop_replays(parsed.where(F.col("valid"))), f"{out}/ratings")
 
@@ -65,7 +70,7 @@ def ingest_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     def build():
         out = run_dir(spark, "ingest_movie_lines")
         lines = read_movie_lines(spark, tables_dir)
-        parsed = write_table(feed.parse_movie_lines(lines), f"{out}/parsed", partition_by=["valid"])
+        parsed = _write_parsed(feed.parse_movie_lines(lines), f"{out}/parsed")
         write_table(parsed.where(~F.col("valid")).select("line_no", "line"), f"{out}/rejected")
         return write_table(parsed.where(F.col("valid")).select("line_no", "item_id", "title", "genres"),
                            f"{out}/movies")
@@ -94,7 +99,7 @@ def read_ratings_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ratings of the archived history file, repeated lines kept; bad lines quarantined."""
     out = run_dir(spark, "read_ratings_text")
     lines = read_table(spark, tables_dir, "history_lines")
-    parsed = write_table(feed.parse_history_lines(lines), f"{out}/parsed", partition_by=["valid"])
+    parsed = _write_parsed(feed.parse_history_lines(lines), f"{out}/parsed")
     write_table(parsed.where(~F.col("valid")).select("line_no", "line"), f"{out}/rejected")
     return write_table(parsed.where(F.col("valid")).select("user_id", "item_id", "rating", "ts"), f"{out}/ratings")
 
@@ -103,7 +108,7 @@ def read_items_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The films of the archived catalog file, the later line winning; bad lines quarantined."""
     out = run_dir(spark, "read_items_text")
     lines = read_table(spark, tables_dir, "catalog_lines")
-    parsed = write_table(feed.parse_movie_lines(lines), f"{out}/parsed", partition_by=["valid"])
+    parsed = _write_parsed(feed.parse_movie_lines(lines), f"{out}/parsed")
     write_table(parsed.where(~F.col("valid")).select("line_no", "line"), f"{out}/rejected")
     return write_table(latest_films(parsed.where(F.col("valid"))), f"{out}/movies")
 
@@ -115,7 +120,7 @@ def load_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     file and place. One row per film, with where its title and genres come from.
     """
     out = run_dir(spark, "load_catalog_files")
-    parsed = write_table(feed.parse_movie_lines(read_lines(spark, path)), f"{out}/parsed", partition_by=["valid"])
+    parsed = _write_parsed(feed.parse_movie_lines(read_lines(spark, path)), f"{out}/parsed")
     write_table(parsed.where(~F.col("valid")).select("file_no", "position", "line"), f"{out}/rejected")
     last = F.max(F.struct("file_no", "position", "title", "genres")).alias("last")
     films = parsed.where(F.col("valid")).groupBy("item_id").agg(last)
@@ -133,13 +138,7 @@ def current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     for source in sources:
         rows = valid_ratings(source).select("user_id", "item_id", "rating", "ts")
         every = rows if every is None else every.unionByName(rows)
-    last = F.max(F.struct("ts", "rating"))
-    current = every.distinct().groupBy("user_id", "item_id").agg(
-        last.alias("last"), F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n_ratings")
-    )
-    return write_table(
-        current.select("user_id", "item_id", "last.rating", "last.ts", "first_ts", "n_ratings"), run_dir(spark, "current_ratings")
-    )
+    return write_table(latest_ratings(every), run_dir(spark, "current_ratings"))
 
 
 def append_rating_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingflow.operators.effects import fit_additive
+from ratingflow.operators.latest import latest_ratings
 from ratingflow.operators.nearest import nearest_key_map
 from ratingflow.operators.ranking import global_row_number
 from ratingflow.plans import ingest, profiling
@@ -136,6 +137,17 @@ def test_current_ratings(spark, small_tables):
     assert {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
 
 
+@pytest.mark.parametrize("copies", [0, 5000])
+def test_ratings_of_a_pair_are_shuffled_once(spark, copies):
+    rows = [(u, i, u % 10 / 2 + 0.5, t) for u in range(40) for i in range(40) for t in range((u + i) % 3 + 1)]
+    expected = {(u, i, u % 10 / 2 + 0.5, (u + i) % 3, 0, (u + i) % 3 + 1) for u in range(40) for i in range(40)}
+    rows += rows[:1] * copies
+    latest = latest_ratings(spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long"))
+    shuffles = latest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles == (2 if copies else 1)  # a pair with most of the rows loses its copies first
+    assert sorted(map(tuple, latest.collect())) == sorted(expected)
+
+
 def test_a_batch_reads_only_its_periods(spark, scratch):
     day = 86400
     history = spark.range(1000).selectExpr("id AS user_id", "1L AS item_id", "4D AS rating", f"id * {day} AS ts")
