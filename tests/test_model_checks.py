@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from hashlib import md5
 from math import sqrt
@@ -14,7 +15,7 @@ from ratingflow.operators import effects, split
 from ratingflow.operators.effects import fit_additive, join_effects, predict_all
 from ratingflow.operators.split import coverage_flags, stratified_draw
 from ratingflow.plans import modelling, profiling
-from ratingflow.plans.common import holdout_sides
+from ratingflow.plans.common import holdout_sides, model_sides
 from ratingflow.workspace import session_conf
 
 
@@ -186,3 +187,22 @@ def test_coverage_is_found_without_shuffling_rows(spark):
     found = {tuple(r) for r in flagged.collect()}
     assert found == {(1, None, True, True, True), (2, 5, True, False, True), (None, 6, True, True, False)}
     assert "Exchange hashpartitioning" not in flagged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_are_shuffled_and_written_as_numbers(spark, small_tables, scratch, monkeypatch):
+    rows = [(u, i, (u * i) % 9 / 2 + 0.5, [None, "Drama", "Comedy|Drama", ""][i % 4]) for u in range(9) for i in range(12)]
+    train = spark.createDataFrame(rows, "user_id long, item_id long, rating double, genres string")
+    keys = [("item", "item_id"), ("user", "user_id"), ("genres", "genres")]
+    usual = fit_additive(train, keys, [0.0, 2.0], f"{scratch}/usual")
+    monkeypatch.setattr(effects, "MAX_BROADCAST_BYTES", 0)
+    large = fit_additive(train, keys, [0.0, 2.0], f"{scratch}/large")
+    for slot in (0, 1):
+        found, expected = ({r.genres: (r.b, r.n) for r in m.effect_table("genres", slot).collect()} for m in (large, usual))
+        assert set(found) == {None, "Drama", "Comedy|Drama", ""}
+        assert all(found[g] == pytest.approx(expected[g]) for g in found)
+    sums = effects._sums_left(train, "genres", "rating", [usual.mu] * 2, usual.stages[:2], [0.0, 2.0])
+    assert re.search(r"hashpartitioning\(other#\d+L, key#\d+L", sums._jdf.queryExecution().executedPlan().toString())
+
+    side = model_sides(spark, small_tables, "exercise")[0]
+    written = {spark.read.parquet(f).schema["genres"].dataType.typeName() for f in side.inputFiles() if "/sides/" in f}
+    assert side.schema["genres"].dataType.typeName() == "string" and written == {"long"}
