@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import Rows, spark_rows
+from ratingflow import workspace
 from ratingflow.operators import effects, split
 from ratingflow.operators.effects import fit_additive, join_effects, predict_all
 from ratingflow.operators.split import coverage_flags, stratified_draw
 from ratingflow.plans import modelling, profiling
 from ratingflow.plans.common import holdout_sides, model_sides
-from ratingflow.workspace import session_conf
+from ratingflow.workspace import run_dir, session_conf
 
 
 def test_errors_by_support_add_up_to_the_report(spark, small_tables):
@@ -206,3 +207,12 @@ def test_texts_are_shuffled_and_written_as_numbers(spark, small_tables, scratch,
     side = model_sides(spark, small_tables, "exercise")[0]
     written = {spark.read.parquet(f).schema["genres"].dataType.typeName() for f in side.inputFiles() if "/sides/" in f}
     assert side.schema["genres"].dataType.typeName() == "string" and written == {"long"}
+
+
+def test_tasks_get_fewer_bytes_of_short_rows(spark, monkeypatch):
+    sizes = {}
+    monkeypatch.setattr(workspace, "write_table", lambda df, path: sizes.update({k: spark.conf.get(k) for k in workspace.NARROW_ROWS}))
+    before = {k: spark.conf.get(k) for k in workspace.NARROW_ROWS}
+    workspace.write_narrow(spark.range(1), "unused")
+    assert sizes == workspace.NARROW_ROWS
+    assert {k: spark.conf.get(k) for k in workspace.NARROW_ROWS} == before
