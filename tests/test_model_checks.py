@@ -209,6 +209,22 @@ def test_texts_are_shuffled_and_written_as_numbers(spark, small_tables, scratch,
     assert side.schema["genres"].dataType.typeName() == "string" and written == {"long"}
 
 
+def test_hold_out_is_scored_without_texts_that_no_model_needs(spark, small_tables, monkeypatch):
+    columns = []
+    monkeypatch.setattr(modelling, "predict_all", lambda models, rows: columns.extend(rows.columns) or predict_all(models, rows))
+    modelling._test_rmses(spark, small_tables, "main", [([modelling.ITEM, modelling.USER, modelling.WEEK, modelling.GENRES], 5.5)])
+    assert sorted(columns) == ["genres", "item_id", "rating", "user_id", "week"]
+
+
+def test_film_effects_of_many_penalties_are_written_as_two_numbers(spark, small_tables):
+    train, _ = model_sides(spark, small_tables, "main")
+    out = run_dir(spark, "two_numbers")
+    model = fit_additive(train, [("item", "item_id")], [0.0, 5.5], out)
+    assert spark.read.parquet(f"{out}/item").columns == ["k_0", "n_0", "gap_0"]
+    single = fit_additive(train, [("item", "item_id")], 5.5, f"{out}/single")
+    assert sorted(model.effect_table("item", 1).collect()) == sorted(single.effect_table("item").collect())
+
+
 def test_tasks_get_fewer_bytes_of_short_rows(spark, monkeypatch):
     sizes = {}
     monkeypatch.setattr(workspace, "write_table", lambda df, path: sizes.update({k: spark.conf.get(k) for k in workspace.NARROW_ROWS}))
